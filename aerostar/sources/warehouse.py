@@ -35,20 +35,20 @@ class MissingTablesError(FileNotFoundError):
     """Raised when a warehouse lacks some of its four tables."""
 
 
-def _fs(spark: SparkSession, path: str):
+def hadoop_fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
+    fs, p = hadoop_fs(spark, path)
     return fs.exists(p)
 
 
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly under a folder; empty when it does not exist."""
-    fs, p = _fs(spark, path)
+    fs, p = hadoop_fs(spark, path)
     if not fs.exists(p):
         return []
     return sorted(status.getPath().getName() for status in fs.listStatus(p))
@@ -56,7 +56,7 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
 
 def data_files(spark: SparkSession, path: str) -> list[str]:
     """Parquet data files under a folder, at any depth; hidden and marker files excluded."""
-    fs, p = _fs(spark, path)
+    fs, p = hadoop_fs(spark, path)
     if not fs.exists(p):
         return []
     found = []
@@ -70,7 +70,7 @@ def data_files(spark: SparkSession, path: str) -> list[str]:
 
 def mark(spark: SparkSession, path: str) -> None:
     """Create an empty marker file; an existing marker is left as it is."""
-    fs, p = _fs(spark, path)
+    fs, p = hadoop_fs(spark, path)
     if not fs.exists(p):
         fs.create(p, False).close()
 
