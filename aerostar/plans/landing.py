@@ -26,7 +26,7 @@ from aerostar.operators.clean import cleaned_rows
 from aerostar.operators.star import Star, build_star
 from aerostar.schema import DELAY_CAUSE_COLUMNS, KEPT_COLUMNS, NULL_TOKENS, TEXT_COLUMNS, ZERO_IF_MISSING
 from aerostar.sources.landed import read_landed, read_table
-from aerostar.sources.warehouse import committed_builds, landing_digest, read_star, write_star
+from aerostar.sources.warehouse import committed_run, landing_digest, read_star, write_star
 
 
 def _code_version() -> str:
@@ -60,7 +60,7 @@ def warehouse_root_for(spark: SparkSession, input_dir: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/aerostar/warehouse/{key}"
 
 
-def build_id_for(archive_members: DataFrame) -> str:
+def build_key_for(archive_members: DataFrame) -> str:
     return f"{landing_digest(archive_members)}-{CODE_VERSION}"
 
 
@@ -68,11 +68,12 @@ def warehouse_star(spark: SparkSession, input_dir: str, root: str | None = None)
     """The stored star of a landing folder, built and committed first if it is not there yet."""
     root = root or warehouse_root_for(spark, input_dir)
     flight_rows, archive_members = read_landed(spark, input_dir)
-    build_id = build_id_for(archive_members)
-    if build_id not in committed_builds(spark, root):
+    build_key = build_key_for(archive_members)
+    run = committed_run(spark, root, build_key)
+    if run is None:
         star = build_star(cleaned_rows(flight_rows, archive_members), with_flight_key=True)
-        write_star(star, root, build_id)
-    return read_star(spark, root, build_id)
+        run = write_star(star, root, build_key)
+    return read_star(spark, root, run)
 
 
 def panel_selections(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from aerostar.config import scratch_folder
 from aerostar.operators import checks, summaries
 from aerostar.operators.clean import cleaned_rows, parse_kept_fields, require_kept_columns
 from aerostar.operators.star import Star, build_star, fact_candidates
-from aerostar.plans.landing import STAR_SQL, build_id_for, warehouse_star
+from aerostar.plans.landing import STAR_SQL, build_key_for, warehouse_star
 from aerostar.plans.modeling import CHECK_FOREIGN_KEYS_SQL, CHECK_UNIQUE_KEYS_SQL
 from aerostar.schema import FIRST_MONTH, LAST_MONTH, MAX_LENGTHS, TABLE_COMMENTS, TABLE_NAMES
 from aerostar.sources import warehouse as store
@@ -36,22 +36,22 @@ class LoadCheckError(RuntimeError):
 class LoadResult:
     checks: DataFrame
     passed: bool
-    build_id: str | None
+    run: str | None
 
 
-def register_tables(spark: SparkSession, root: str, build_id: str, database: str) -> None:
+def register_tables(spark: SparkSession, root: str, run: str, database: str) -> None:
     """Describe each stored table in the session catalog, with its comment, as an external table."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     for name in TABLE_NAMES:
         qualified = f"{database}.{name}"
         spark.sql(f"DROP TABLE IF EXISTS {qualified}")
-        spark.catalog.createTable(qualified, path=store.table_path(root, build_id, name), source="parquet",
+        spark.catalog.createTable(qualified, path=store.table_path(root, run, name), source="parquet",
                                   description=TABLE_COMMENTS[name])
         if name == "fact_flight":
             spark.catalog.recoverPartitions(qualified)
 
 
-def load_star(star: Star, root: str, build_id: str, first: str = FIRST_MONTH, last: str = LAST_MONTH,
+def load_star(star: Star, root: str, build_key: str, first: str = FIRST_MONTH, last: str = LAST_MONTH,
               database: str | None = None) -> LoadResult:
     """Check a built star and write it only when every check passes.
 
@@ -63,10 +63,10 @@ def load_star(star: Star, root: str, build_id: str, first: str = FIRST_MONTH, la
     failed = report.where(~F.col("passed")).count()
     if failed:
         return LoadResult(report, False, None)
-    store.write_star(star, root, build_id)
+    run = store.write_star(star, root, build_key)
     if database:
-        register_tables(star.fact.sparkSession, root, build_id, database)
-    return LoadResult(report, True, build_id)
+        register_tables(star.fact.sparkSession, root, run, database)
+    return LoadResult(report, True, run)
 
 
 def load_warehouse(spark: SparkSession, input_dir: str, root: str | None = None) -> DataFrame:
@@ -76,7 +76,7 @@ def load_warehouse(spark: SparkSession, input_dir: str, root: str | None = None)
     """
     flight_rows, archive_members = read_landed(spark, input_dir)
     star = build_star(cleaned_rows(flight_rows, archive_members), with_flight_key=True)
-    result = load_star(star, root or scratch_folder(spark, "warehouse"), build_id_for(archive_members))
+    result = load_star(star, root or scratch_folder(spark, "warehouse"), build_key_for(archive_members))
     return result.checks
 
 
@@ -96,7 +96,7 @@ def run_full_refresh(spark: SparkSession, input_dir: str, root: str, first: str
     parsed = parse_kept_fields(counted_lines(flight_rows, archive_members)).checkpoint(eager=True)
     cleaned = parsed.where(F.col("FlightDate").isNotNull())
     star = build_star(cleaned, with_flight_key=True)
-    result = load_star(star, root, build_id_for(archive_members), first, last, database)
+    result = load_star(star, root, build_key_for(archive_members), first, last, database)
     counted = parsed.count()
     cleaned_n = cleaned.count()
     facts = fact_candidates(cleaned).count()

@@ -280,21 +280,21 @@ SELECT CAST(m AS DATE) AS month_start
 FROM generate_series(DATE '{FIRST_MONTH}', DATE '{LAST_MONTH}', INTERVAL 1 MONTH) AS s(m)
 WHERE CAST(m AS DATE) NOT IN (SELECT flight_month FROM fact) ORDER BY 1"""
 
-def _missing_sql(c: str) -> str:
+def missing_sql(c: str) -> str:
     tokens = ", ".join("'" + t.replace("'", "''") + "'" for t in NULL_TOKENS)
     return f"({c} IS NULL OR {c} IN ({tokens}))"
 
 
-_INVALID_DATE_SQL = (f"({_missing_sql('FlightDate')} OR NOT regexp_full_match(FlightDate, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')"
+INVALID_DATE_SQL = (f"({missing_sql('FlightDate')} OR NOT regexp_full_match(FlightDate, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')"
                      " OR TRY_CAST(FlightDate AS DATE) IS NULL)")
 
 REJECTED_FLIGHT_ROWS_SQL = STAR_SQL + f"""
 SELECT member_id, line_no, flight_date_text, reason FROM (
   SELECT member_id, line_no, FlightDate AS flight_date_text,
-    CASE WHEN {_INVALID_DATE_SQL} THEN 'invalid_date'
-         WHEN {_missing_sql('IATA_Code_Marketing_Airline')} THEN 'missing_airline_code'
-         WHEN {_missing_sql('Origin')} THEN 'missing_origin'
-         WHEN {_missing_sql('Dest')} THEN 'missing_dest' END AS reason
+    CASE WHEN {INVALID_DATE_SQL} THEN 'invalid_date'
+         WHEN {missing_sql('IATA_Code_Marketing_Airline')} THEN 'missing_airline_code'
+         WHEN {missing_sql('Origin')} THEN 'missing_origin'
+         WHEN {missing_sql('Dest')} THEN 'missing_dest' END AS reason
   FROM lines) WHERE reason IS NOT NULL"""
 
 REPEATED_FLIGHT_LINES_SQL = STAR_SQL + """

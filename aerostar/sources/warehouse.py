@@ -2,18 +2,20 @@
 
 Layout under a warehouse root::
 
-    <root>/<build_id>/dim_date/            one Parquet file
-    <root>/<build_id>/dim_airline/         one Parquet file
-    <root>/<build_id>/dim_airport/         one Parquet file
-    <root>/<build_id>/fact_flight/flight_month=YYYY-MM-01/...
-    <root>/_commits/<build_id>             empty marker, created last
-
-A build becomes visible only when its marker exists, and readers always take
-the newest committed build, so they see the previous star or the new one,
-never a mix. The build id is derived from the landing state, so a build that
-stopped part-way is restarted into the same folders (Spark's overwrite
-replaces its partial output), and a second build of the same input finds its
-commit and writes nothing.
+    <root>/<run>/dim_date/                 one Parquet file
+    <root>/<run>/dim_airline/              one Parquet file
+    <root>/<run>/dim_airport/              one Parquet file
+    <root>/<run>/fact_flight/flight_month=YYYY-MM-01/...
+    <root>/_commits/<run>@<build_key>      empty marker, created last
+
+Every write attempt gets a fresh run folder (its name starts with a UTC time
+stamp, so names sort by age) and becomes visible only when its marker exists.
+Readers take the newest committed run, so they see the previous star or the
+new one, never a mix. The build key names the landing state a star was built
+from: writing a star whose key is already committed is a no-op, and an
+attempt that stopped part-way is simply followed by a new attempt. The
+library never deletes anything; an interrupted attempt's folder stays behind,
+unreferenced, for a retention job to remove.
 
 All file-system calls go through Hadoop's ``FileSystem``, so the same code
 works on local disk, HDFS or object stores.
@@ -24,6 +26,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aerostar.config import new_run_id
 from aerostar.operators.star import Star
 from aerostar.schema import TABLE_NAMES
 
@@ -75,18 +78,33 @@ def mark(spark: SparkSession, path: str) -> None:
         fs.create(p, False).close()
 
 
+def commits(spark: SparkSession, root: str) -> list[tuple[str, str]]:
+    """Committed (run, build_key) pairs, oldest first."""
+    pairs = []
+    for name in list_names(spark, f"{root.rstrip('/')}/{COMMITS}"):
+        run, _, key = name.partition("@")
+        pairs.append((run, key))
+    return pairs
+
+
 def committed_builds(spark: SparkSession, root: str) -> list[str]:
-    return list_names(spark, f"{root.rstrip('/')}/{COMMITS}")
+    """Build keys with a committed run."""
+    return [key for _, key in commits(spark, root)]
+
+
+def committed_run(spark: SparkSession, root: str, build_key: str | None = None) -> str | None:
+    """The newest committed run (of one build key, if given), or None."""
+    runs = [run for run, key in commits(spark, root) if build_key is None or key == build_key]
+    return runs[-1] if runs else None
 
 
 def current_build(spark: SparkSession, root: str) -> str | None:
-    """The newest committed build id, or None for an empty warehouse."""
-    builds = committed_builds(spark, root)
-    return builds[-1] if builds else None
+    """The newest committed run, or None for an empty warehouse."""
+    return committed_run(spark, root)
 
 
-def table_path(root: str, build_id: str, table: str) -> str:
-    return f"{root.rstrip('/')}/{build_id}/{table}"
+def table_path(root: str, run: str, table: str) -> str:
+    return f"{root.rstrip('/')}/{run}/{table}"
 
 
 def write_dimension(df: DataFrame, path: str) -> None:
@@ -117,34 +135,42 @@ def write_fact(fact: DataFrame, path: str, arrange: bool = True, max_records_per
     )
 
 
-def write_star(star: Star, root: str, build_id: str, arrange_fact: bool = False) -> str:
-    """Write the four tables of a build, dimensions first, then commit it.
+def write_tables(star: Star, root: str, run: str, tables: tuple[str, ...] = TABLE_NAMES) -> None:
+    """Write some of a star's tables into a run folder, dimensions before the fact, without committing."""
+    frames = star.tables()
+    for name in DIMENSIONS:
+        if name in tables:
+            write_dimension(frames[name], table_path(root, run, name))
+    if "fact_flight" in tables:
+        write_fact(frames["fact_flight"], table_path(root, run, "fact_flight"), arrange=False)
+
 
-    Returns the build id. If that build is already committed nothing is
-    written, so rerunning a finished build is a no-op.
+def write_star(star: Star, root: str, build_key: str) -> str:
+    """Write the four tables into a fresh run folder, dimensions first, then commit; returns the run.
+
+    If a run of the same build key is already committed nothing is written and
+    that run is returned, so rerunning a finished build changes nothing.
     """
     spark = star.fact.sparkSession
-    if build_id in committed_builds(spark, root):
-        return build_id
-    tables = star.tables()
-    for name in DIMENSIONS:
-        write_dimension(tables[name], table_path(root, build_id, name))
-    write_fact(tables["fact_flight"], table_path(root, build_id, "fact_flight"), arrange=arrange_fact)
-    mark(spark, f"{root.rstrip('/')}/{COMMITS}/{build_id}")
-    return build_id
+    done = committed_run(spark, root, build_key)
+    if done is not None:
+        return done
+    run = new_run_id()
+    write_tables(star, root, run)
+    mark(spark, f"{root.rstrip('/')}/{COMMITS}/{run}@{build_key}")
+    return run
 
 
-def read_star(spark: SparkSession, root: str, build_id: str | None = None) -> Star:
-    """The committed star under ``root`` (the newest build unless one is named).
+def read_star(spark: SparkSession, root: str, run: str | None = None) -> Star:
+    """The committed star under ``root`` (the newest run unless one is named).
 
     Fails, naming every absent table, when any of the four is missing.
     """
-    build_id = build_id or current_build(spark, root)
-    absent = [t for t in TABLE_NAMES
-              if build_id is None or not path_exists(spark, table_path(root, build_id, t))]
+    run = run or current_build(spark, root)
+    absent = [t for t in TABLE_NAMES if run is None or not path_exists(spark, table_path(root, run, t))]
     if absent:
         raise MissingTablesError("warehouse lacks tables: " + ", ".join(absent))
-    read = {t: spark.read.parquet(table_path(root, build_id, t)) for t in TABLE_NAMES}
+    read = {t: spark.read.parquet(table_path(root, run, t)) for t in TABLE_NAMES}
     fact = read["fact_flight"]
     fact = fact.withColumn("flight_month", F.col("flight_month").cast("date"))
     return Star(read["dim_date"], read["dim_airline"], read["dim_airport"], fact)
