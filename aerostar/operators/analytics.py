@@ -267,3 +267,49 @@ def distinct_aircraft_approx(cleaned_with_tail: DataFrame, relative_error: float
              F.approx_count_distinct("Tail_Number", relative_error).alias("aircraft_estimate"))
         .orderBy("airline_code", "flight_month")
     )
+
+
+# Arrival within this many minutes of schedule counts as on time.
+ON_TIME_MINUTES = 15
+
+
+def on_time_performance(star: Star) -> DataFrame:
+    """Per month and airline name: flights, on-time arrivals and on-time share.
+
+    A flight is on time when it was neither cancelled nor diverted and arrived
+    less than 15 minutes after schedule.
+    """
+    on_time = (F.col("cancelled") == 0) & (F.col("diverted") == 0) & (F.col("arr_delay") < ON_TIME_MINUTES)
+    per_key = star.fact.groupBy("flight_month", "airline_key").agg(
+        F.count(F.lit(1)).alias("flights"), F.count_if(on_time).alias("on_time_flights")
+    )
+    named = with_airline_name(per_key, star.dim_airline)
+    return (
+        named.groupBy("flight_month", "airline_name")
+        .agg(F.sum("flights").cast("long").alias("flights"), F.sum("on_time_flights").cast("long").alias("on_time_flights"))
+        .withColumn("on_time_pct", (F.col("on_time_flights") * 100).cast("double") / F.col("flights").cast("double"))
+        .orderBy("flight_month", "airline_name")
+    )
+
+
+def airport_taxi_times(star: Star) -> DataFrame:
+    """Per airport: mean taxi-out minutes of its departures and mean taxi-in minutes of its arrivals.
+
+    Flights that did not complete the leg (cancelled for taxi-out and
+    taxi-in, diverted for taxi-in) are left out, since their times were
+    never measured.
+    """
+    departures = star.fact.where(F.col("cancelled") == 0).groupBy(F.col("origin_key").alias("airport_key")).agg(
+        F.count(F.lit(1)).alias("departures"), exact_mean("taxi_out").alias("avg_taxi_out"))
+    arrivals = star.fact.where((F.col("cancelled") == 0) & (F.col("diverted") == 0)).groupBy(
+        F.col("dest_key").alias("airport_key")).agg(
+        F.count(F.lit(1)).alias("arrivals"), exact_mean("taxi_in").alias("avg_taxi_in"))
+    both = departures.join(arrivals, "airport_key", "full_outer")
+    named = lookup_join(both, star.dim_airport.select("airport_key", "airport_code"), "airport_key")
+    return named.select(
+        "airport_code",
+        F.coalesce("departures", F.lit(0)).cast("long").alias("departures"),
+        "avg_taxi_out",
+        F.coalesce("arrivals", F.lit(0)).cast("long").alias("arrivals"),
+        "avg_taxi_in",
+    ).orderBy("airport_code")

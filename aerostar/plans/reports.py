@@ -139,6 +139,16 @@ def distinct_aircraft_approx(spark: SparkSession, input_dir: str) -> DataFrame:
     return analytics.distinct_aircraft_approx(landed_cleaned(spark, input_dir, extra_text=("Tail_Number",)))
 
 
+def on_time_performance(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Per month and airline name: flights, on-time arrivals (under 15 minutes late) and their share."""
+    return analytics.on_time_performance(warehouse_star(spark, input_dir))
+
+
+def airport_taxi_times(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Per airport: mean taxi-out of departures and mean taxi-in of arrivals."""
+    return analytics.airport_taxi_times(warehouse_star(spark, input_dir))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL over the landing tables.
 
@@ -260,3 +270,21 @@ SELECT o.airport_code AS origin_code, d.airport_code AS dest_code, COUNT(*) AS f
   {_mean('f.arr_delay')} AS avg_arr_delay, COUNT_IF(f.cancelled = 1) AS cancellations
 FROM fact f JOIN dim_airport o ON f.origin_key = o.airport_key JOIN dim_airport d ON f.dest_key = d.airport_key
 GROUP BY 1, 2 ORDER BY 1, 2"""
+
+
+ON_TIME_PERFORMANCE_SQL = STAR_SQL + """
+SELECT flight_month, airline_name, COUNT(*) AS flights,
+  COUNT_IF(cancelled = 0 AND diverted = 0 AND arr_delay < 15) AS on_time_flights,
+  CAST(100 * COUNT_IF(cancelled = 0 AND diverted = 0 AND arr_delay < 15) AS DOUBLE) / COUNT(*) AS on_time_pct
+FROM fact JOIN dim_airline USING (airline_key)
+GROUP BY flight_month, airline_name ORDER BY flight_month, airline_name"""
+
+AIRPORT_TAXI_TIMES_SQL = STAR_SQL + f""",
+dep AS (SELECT origin_key AS airport_key, COUNT(*) AS departures, {_mean('taxi_out')} AS avg_taxi_out
+        FROM fact WHERE cancelled = 0 GROUP BY 1),
+arr AS (SELECT dest_key AS airport_key, COUNT(*) AS arrivals, {_mean('taxi_in')} AS avg_taxi_in
+        FROM fact WHERE cancelled = 0 AND diverted = 0 GROUP BY 1)
+SELECT a.airport_code, CAST(COALESCE(dep.departures, 0) AS BIGINT) AS departures, dep.avg_taxi_out,
+  CAST(COALESCE(arr.arrivals, 0) AS BIGINT) AS arrivals, arr.avg_taxi_in
+FROM dep FULL OUTER JOIN arr USING (airport_key) JOIN dim_airport a USING (airport_key)
+ORDER BY 1"""

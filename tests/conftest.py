@@ -1,75 +1,20 @@
-"""Shared fixtures: one local Spark session, the test tables, and a DuckDB connection over them."""
+"""Shared fixtures: one local Spark session for the whole run."""
 
 from __future__ import annotations
 
-import math
-import os
 import sys
-import tempfile
-from decimal import Decimal
 from pathlib import Path
 
-import duckdb
 import pytest
-from pyspark.sql import SparkSession
 
-sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
-
-LANDING_TABLES = ("flight_rows", "archive_members", "panel_selections")
-
-
-def data_dir(name: str) -> str:
-    """A folder of test tables under TEST_DATA_DIR (sf0.001, sf0.01, sf0.1 or odd)."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+HERE = Path(__file__).resolve().parent
+for entry in (str(HERE.parent), str(HERE)):
+    if entry not in sys.path:
+        sys.path.insert(0, entry)
 
 
 @pytest.fixture(scope="session")
 def spark():
-    session = (
-        SparkSession.builder.master("local[*]")
-        .appName("aerostar-tests")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .getOrCreate()
-    )
-    session.sparkContext.setLogLevel("ERROR")
-    if session.sparkContext.getCheckpointDir() is None and session.conf.get("spark.checkpoint.dir", None) is None:
-        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="aerostar-test-checkpoints-"))
-    yield session
-
-
-def duck_over(folder: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
-    for t in LANDING_TABLES:
-        path = os.path.join(folder, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con
-
-
-def normalize(value):
-    if isinstance(value, float):
-        return "nan" if math.isnan(value) else round(value, 9)
-    if isinstance(value, Decimal):
-        return float(value)
-    return value
-
-
-def rows_of(df) -> list[tuple]:
-    return [tuple(normalize(v) for v in r) for r in df.collect()]
-
-
-def sort_key(row: tuple):
-    return tuple((v is None, type(v).__name__, str(v)) for v in row)
-
+    from support import local_session
 
-def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
-    """Equal as multisets of rows."""
-    a, e = sorted(actual, key=sort_key), sorted(expected, key=sort_key)
-    if a != e:
-        missing = [r for r in e if r not in a][:5]
-        extra = [r for r in a if r not in e][:5]
-        raise AssertionError(f"{len(a)} rows vs {len(e)} expected; missing {missing}; unexpected {extra}")
+    return local_session()

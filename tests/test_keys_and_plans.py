@@ -11,7 +11,7 @@ from aerostar.operators.keys import number_large
 from aerostar.operators.star import Star
 from aerostar.plans import landing as landing_jobs
 from aerostar.plans import slices
-from conftest import data_dir
+from support import data_dir
 
 
 def plan_text(df) -> str:

@@ -6,7 +6,7 @@ import importlib
 
 import pytest
 
-from conftest import assert_same_rows, data_dir, duck_over, rows_of
+from support import assert_same_rows, data_dir, duck_over, normalize, rows_of
 
 MODULES = ("reports", "slices", "modeling", "quality", "dashboards", "maintenance")
 # Jobs whose function name differs from their SQL constant's name.
@@ -44,6 +44,4 @@ def test_job_matches_reference_sql(spark, folder, job, sql):
 
 
 def rows_of_duck(relation):
-    from conftest import normalize
-
     return [tuple(normalize(v) for v in r) for r in relation.fetchall()]
