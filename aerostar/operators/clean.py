@@ -23,7 +23,7 @@ from aerostar.schema import (
 from aerostar.sources.landed import counted_lines, latest_members
 
 # Columns that travel with each cleaned line to keep its source order and origin.
-LINEAGE_COLUMNS = ("member_id", "line_no", "member_path", "archive_name")
+LINEAGE_COLUMNS = ("member_id", "line_no", "member_path", "archive_name", "member_rank")
 
 
 class MissingColumnsError(ValueError):

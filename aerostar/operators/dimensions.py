@@ -1,12 +1,20 @@
 """Date, airline and airport dimensions.
 
-All three come from one pass over the cleaned rows: each row offers its date,
-its airline and its two airports as tagged occurrences, and one grouped
-aggregation with map-side partial aggregation reduces them to one row per
-date or code. Winners are picked by explicit source order with ``min_by`` /
-``max_by``, never by arrival order, so the result does not depend on how the
-input is split. The reduced table is written to the checkpoint folder once
-and split into the three dimensions, each numbered by a small window.
+Each cleaned line offers its date, its airline and its two airports as
+tagged occurrences, each with its source order packed into one long. Two
+passes build all three dimensions, both plain hash aggregations or broadcast
+joins, so no pass sorts the lines:
+
+1. one grouped aggregation reduces the occurrences to one row per date or
+   code with its first and last source order (map-side partial aggregation
+   ships only a few rows per code and task);
+2. a broadcast semi-join against that small table picks out the occurrences
+   at those positions, which carry the attributes that win: an airline's
+   name from its last line, an airport's place from its first occurrence.
+
+Winners are chosen by explicit source order, never by arrival order, so the
+result does not depend on how the input is split. The small tables are
+staged once in the checkpoint folder and numbered by small windows.
 """
 
 from __future__ import annotations
@@ -17,12 +25,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerostar.functions.calendar import calendar_parts
+from aerostar.operators.joins import lookup_join
 from aerostar.operators.keys import number_small
 from aerostar.schema import DIM_AIRLINE_COLUMNS, DIM_AIRPORT_COLUMNS, DIM_DATE_COLUMNS
 from aerostar.sources.landed import source_order
 
 
-
 @dataclass(frozen=True)
 class Dimensions:
     dim_date: DataFrame
@@ -57,60 +65,68 @@ def dimension_occurrences(cleaned: DataFrame) -> DataFrame:
         _occurrence("airport", c("Dest"), no_date, no_text, c("DestCityName"), c("DestState"),
                     c("DestStateName"), source_order(1)),
     )
-    return cleaned.select(F.inline(occurrences)).where(
-        (F.col("kind") == "date") | F.col("code").isNotNull()
-    )
+    return cleaned.select(F.inline(occurrences)).where((F.col("kind") == "date") | F.col("code").isNotNull())
 
 
-def reduce_occurrences(occurrences: DataFrame) -> DataFrame:
-    """One row per date or code: first and last occurrence and the attributes they carry."""
+def first_and_last(occurrences: DataFrame) -> DataFrame:
+    """One row per date or code with the source order of its first and last occurrence."""
     return occurrences.groupBy("kind", "code", "calendar_date").agg(
-        F.min("seen").alias("first_seen"),
-        F.max_by("name", "seen").alias("last_name"),
-        F.min_by(F.struct("city", "state_code", "state_name"), "seen").alias("first_place"),
+        F.min("seen").alias("first_seen"), F.max("seen").alias("last_seen")
+    )
+
+
+def winning_attributes(occurrences: DataFrame, reduced: DataFrame) -> DataFrame:
+    """Per airline, the name on its last line; per airport, the place of its first occurrence."""
+    target = reduced.where(F.col("kind") != "date").select(
+        "kind", "code", F.when(F.col("kind") == "airline", F.col("last_seen")).otherwise(F.col("first_seen")).alias("seen")
+    )
+    winners = lookup_join(
+        occurrences.where(F.col("kind") != "date"), target, ["kind", "code", "seen"], "left_semi"
     )
+    # Occurrences at one position are copies of one line, so any of them will do.
+    return winners.select("kind", "code", "name", "city", "state_code", "state_name").dropDuplicates(["kind", "code"])
 
 
 def dim_date_from(dates: DataFrame) -> DataFrame:
     """Date dimension from one row per distinct date in ``calendar_date``."""
     numbered = number_small(dates.select("calendar_date"), ["calendar_date"], "date_key")
-    d = F.col("calendar_date")
-    return numbered.select("date_key", "calendar_date", *calendar_parts(d)).select(*DIM_DATE_COLUMNS)
+    return numbered.select("date_key", "calendar_date", *calendar_parts(F.col("calendar_date"))).select(
+        *DIM_DATE_COLUMNS)
 
 
-def split_dimensions(reduced: DataFrame) -> Dimensions:
-    """The three numbered dimensions from the reduced occurrence table."""
-    dates = reduced.where(F.col("kind") == "date")
-    airlines = reduced.where(F.col("kind") == "airline")
-    airports = reduced.where(F.col("kind") == "airport")
+def split_dimensions(reduced: DataFrame, attributes: DataFrame) -> Dimensions:
+    """The three numbered dimensions from the reduced table and the winning attributes."""
+    with_attributes = lookup_join(reduced.where(F.col("kind") != "date"), attributes, ["kind", "code"], "left")
+    airlines = with_attributes.where(F.col("kind") == "airline")
+    airports = with_attributes.where(F.col("kind") == "airport")
     dim_airline = number_small(airlines, ["first_seen"], "airline_key").select(
-        "airline_key", F.col("code").alias("airline_code"), F.col("last_name").alias("airline_name")
+        "airline_key", F.col("code").alias("airline_code"), F.col("name").alias("airline_name")
     )
     dim_airport = number_small(airports, ["first_seen"], "airport_key").select(
-        "airport_key",
-        F.col("code").alias("airport_code"),
-        F.col("first_place.city").alias("city"),
-        F.col("first_place.state_code").alias("state_code"),
-        F.col("first_place.state_name").alias("state_name"),
+        "airport_key", F.col("code").alias("airport_code"), "city", "state_code", "state_name"
     )
     return Dimensions(
-        dim_date=dim_date_from(dates),
+        dim_date=dim_date_from(reduced.where(F.col("kind") == "date")),
         dim_airline=dim_airline.select(*DIM_AIRLINE_COLUMNS),
         dim_airport=dim_airport.select(*DIM_AIRPORT_COLUMNS),
     )
 
 
 def build_dimensions(cleaned: DataFrame, materialize: bool = True) -> Dimensions:
-    """Date, airline and airport dimensions from cleaned rows in one aggregation pass.
+    """Date, airline and airport dimensions from cleaned rows.
 
-    With ``materialize`` the reduced table (one row per date or code) is written
-    to the checkpoint folder, so the dimensions are computed once however often
-    they are joined, and their sizes can be checked cheaply.
+    With ``materialize`` the small intermediate tables are staged in the
+    checkpoint folder, so the dimensions are computed once however often they
+    are joined, and their sizes can be checked cheaply.
     """
-    reduced = reduce_occurrences(dimension_occurrences(cleaned))
+    occurrences = dimension_occurrences(cleaned)
+    reduced = first_and_last(occurrences)
     if materialize:
         reduced = reduced.checkpoint(eager=True)
-    return split_dimensions(reduced)
+    attributes = winning_attributes(occurrences, reduced)
+    if materialize:
+        attributes = attributes.checkpoint(eager=True)
+    return split_dimensions(reduced, attributes)
 
 
 def dim_date(cleaned: DataFrame) -> DataFrame:
@@ -139,27 +155,26 @@ def airline_pairs(cleaned: DataFrame) -> DataFrame:
     return number_small(pairs, ["first_seen"], "pair_key").select("pair_key", "airline_code", "airline_name")
 
 
+# Origins stack before destinations: the role sits above every source order.
+_STACK_ROLE_SHIFT = 61
+
+
 def airport_union(cleaned: DataFrame) -> DataFrame:
     """Airports from all origins stacked before all destinations; the first row per code wins."""
 
     def role(r: int, code: str, city: str, state: str, state_name: str) -> DataFrame:
-        stacked = F.struct(F.lit(r).alias("role"), source_order().alias("order"))
+        position = F.shiftleft(F.lit(r).cast("long"), _STACK_ROLE_SHIFT) + source_order()
         return cleaned.select(
-            F.col(code).alias("airport_code"),
-            F.struct(F.col(city).alias("city"), F.col(state).alias("state_code"),
-                     F.col(state_name).alias("state_name")).alias("place"),
-            stacked.alias("stack_position"),
+            F.col(code).alias("airport_code"), F.col(city).alias("city"), F.col(state).alias("state_code"),
+            F.col(state_name).alias("state_name"), position.alias("stack_position"),
         )
 
     stack = role(0, "Origin", "OriginCityName", "OriginState", "OriginStateName").unionByName(
         role(1, "Dest", "DestCityName", "DestState", "DestStateName")
-    )
-    firsts = (
-        stack.where(F.col("airport_code").isNotNull())
-        .groupBy("airport_code")
-        .agg(F.min("stack_position").alias("first_position"),
-             F.min_by("place", "stack_position").alias("place"))
-    )
-    return number_small(firsts, ["first_position"], "airport_key").select(
-        "airport_key", "airport_code", "place.city", "place.state_code", "place.state_name"
+    ).where(F.col("airport_code").isNotNull())
+    firsts = stack.groupBy("airport_code").agg(F.min("stack_position").alias("stack_position"))
+    places = lookup_join(stack, firsts, ["airport_code", "stack_position"], "left_semi").dropDuplicates(
+        ["airport_code"])
+    return number_small(places, ["stack_position"], "airport_key").select(
+        "airport_key", "airport_code", "city", "state_code", "state_name"
     )

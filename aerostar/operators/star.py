@@ -20,7 +20,7 @@ from aerostar.operators.keys import number_large
 from aerostar.schema import FACT_TYPES, MEASURE_NAMES
 
 # Order in which fact keys are numbered: month, then source order.
-FACT_KEY_ORDER = ["flight_month", "member_path", "line_no", "member_id"]
+FACT_KEY_ORDER = ["flight_month", "member_rank", "line_no"]
 
 
 @dataclass(frozen=True)
@@ -68,7 +68,7 @@ def build_fact(cleaned: DataFrame, dims: Dimensions, keep_lineage: bool = False)
     for table, on in ((dates, "FlightDate"), (airlines, "IATA_Code_Marketing_Airline"),
                       (origins, "Origin"), (dests, "Dest")):
         keyed = lookup_join(keyed, table, on, "inner")
-    lineage = [c for c in ("member_id", "line_no", "member_path", "archive_name")
+    lineage = [c for c in ("member_id", "line_no", "member_path", "archive_name", "member_rank")
                if keep_lineage and c in keyed.columns]
     return keyed.select(
         *lineage,

@@ -31,7 +31,9 @@ def _as_timestamp(cutoff: str | dt.datetime) -> dt.datetime:
 
 
 def member_lines(flight_rows: DataFrame, members: DataFrame) -> DataFrame:
-    return lookup_join(flight_rows, members.select("member_id", "archive_name", "member_path"), "member_id")
+    """Lines of the given members, with each member's path, archive and (when known) rank."""
+    lineage = [c for c in ("member_id", "archive_name", "member_path", "member_rank") if c in members.columns]
+    return lookup_join(flight_rows, members.select(*lineage), "member_id")
 
 
 def extend_dimension(existing: DataFrame, candidates: DataFrame, code: str, key: str, order: str) -> DataFrame:
@@ -69,8 +71,8 @@ def apply_redeliveries(
     latest_after = latest_members(archive_members).checkpoint(eager=True)
     arrived = latest_after.where(F.col("landed_at") > F.lit(cutoff))
     superseded = latest_before.join(latest_after.select("member_id"), "member_id", "left_anti")
-    movers = arrived.select("member_id", "archive_name", "member_path").unionByName(
-        superseded.select("member_id", "archive_name", "member_path"))
+    movers = arrived.select("member_id", "archive_name", "member_path", "member_rank").unionByName(
+        superseded.select("member_id", "archive_name", "member_path", "member_rank"))
     touched_rows = fact_candidates(clean_lines(member_lines(flight_rows, movers)))
     touched = sorted(r[0] for r in touched_rows.select(F.trunc("FlightDate", "month")).distinct().collect())
     if not touched:

@@ -8,7 +8,7 @@ revised lines; only the latest delivery of each member path counts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aerostar.operators.joins import lookup_join
@@ -27,24 +27,31 @@ def read_landed(spark: SparkSession, input_dir: str) -> tuple[DataFrame, DataFra
     return read_table(spark, input_dir, FLIGHT_ROWS), read_table(spark, input_dir, ARCHIVE_MEMBERS)
 
 
+# Source order packs into one long: member rank, line number and the origin/destination role.
+MEMBER_RANK_BITS = 27
+LINE_NO_BITS = 33
+ROLE_BITS = 1
+
+
 def latest_members(archive_members: DataFrame) -> DataFrame:
     """The latest delivery of each (archive_name, member_path): greatest landed_at, then member_id.
 
-    One partial aggregation over the member list; no window over all members.
+    Each is numbered by ``member_rank``: 1.. in member path order (by code
+    point), then member id, which is the source order of their lines. The
+    member list is small (one row per delivered file), so the numbering
+    window runs over a bounded table; the two reductions are plain hash
+    aggregations.
     """
-    latest = archive_members.groupBy("archive_name", "member_path").agg(
-        F.max(F.struct("landed_at", "member_id")).alias("latest")
-    )
-    return latest.select(
-        F.col("latest.member_id").alias("member_id"),
-        "archive_name",
-        "member_path",
-        F.col("latest.landed_at").alias("landed_at"),
-    )
+    newest = archive_members.groupBy("archive_name", "member_path").agg(F.max("landed_at").alias("landed_at"))
+    at_newest = archive_members.select("member_id", "archive_name", "member_path", "landed_at").join(
+        newest, ["archive_name", "member_path", "landed_at"])
+    latest = at_newest.groupBy("archive_name", "member_path", "landed_at").agg(F.max("member_id").alias("member_id"))
+    rank = F.row_number().over(Window.orderBy("member_path", "member_id"))
+    return latest.select("member_id", "archive_name", "member_path", "landed_at", rank.alias("member_rank"))
 
 
 def counted_lines(flight_rows: DataFrame, archive_members: DataFrame) -> DataFrame:
-    """Lines of the latest delivery of each member, with that member's path and archive.
+    """Lines of the latest delivery of each member, with that member's path, archive and rank.
 
     Lines of superseded or unknown members are dropped. Repeated lines stay.
     The member list is joined by broadcast when its size is within the limit.
@@ -53,12 +60,14 @@ def counted_lines(flight_rows: DataFrame, archive_members: DataFrame) -> DataFra
     return lookup_join(flight_rows, members, "member_id", "inner")
 
 
-def source_order(role: int | None = None):
-    """Source order of a line: member path by code point, then line number, then member id.
+def source_order(role: int = 0) -> Column:
+    """Source order of a line as one long: member rank, then line number, then ``role``.
 
     ``role`` orders the origin (0) before the destination (1) of one line.
+    A member rank or line number too large for its bits stops the job rather
+    than mis-order lines.
     """
-    fields = [F.col("member_path"), F.col("line_no"), F.col("member_id")]
-    if role is not None:
-        fields.append(F.lit(role).alias("role"))
-    return F.struct(*fields)
+    rank, line = F.col("member_rank").cast("long"), F.col("line_no").cast("long")
+    fits = rank.between(0, (1 << MEMBER_RANK_BITS) - 1) & line.between(0, (1 << LINE_NO_BITS) - 1)
+    packed = F.shiftleft(rank, LINE_NO_BITS + ROLE_BITS) + F.shiftleft(line, ROLE_BITS) + F.lit(role).cast("long")
+    return F.when(fits, packed).otherwise(F.raise_error(F.lit("member rank or line number out of range")))

@@ -55,8 +55,9 @@ def test_fact_lookups_are_broadcast_and_stay_in_the_jvm(spark):
     star = landing_jobs.lazy_star(spark, data_dir("sf0.001"), with_flight_key=False)
     plan = plan_text(star.fact)
     # The latest-delivery member list, then the date, airline, origin and destination lookups.
-    assert plan.count("BroadcastHashJoin") == 5
-    assert "SortMergeJoin" not in plan
+    assert plan.count("BroadcastHashJoin") >= 5
+    assert "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
+    assert "SortAggregate" not in plan
     assert "Python" not in plan and "ArrowEvalPython" not in plan
 
 
