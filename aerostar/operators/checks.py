@@ -24,22 +24,38 @@ def _long(pairs: list[tuple[str, Column]], name_col: str = "constraint_name") ->
     ]))
 
 
+FOREIGN_KEYS = (
+    ("fk_date", "date_key", "dim_date", "date_key"),
+    ("fk_airline", "airline_key", "dim_airline", "airline_key"),
+    ("fk_origin", "origin_key", "dim_airport", "airport_key"),
+    ("fk_dest", "dest_key", "dim_airport", "airport_key"),
+)
+
+
+def with_reference_markers(star: Star, fact: DataFrame | None = None) -> DataFrame:
+    """The fact with one marker column per foreign key, null where the key has no dimension row.
+
+    Each dimension is looked up by a size-checked broadcast join; repeated
+    dimension keys are dropped first so the left joins stay one-to-one.
+    """
+    probe = star.fact if fact is None else fact
+    tables = star.tables()
+    for name, key, table, dim_key in FOREIGN_KEYS:
+        keys = tables[table].select(F.col(dim_key).alias(key)).distinct().withColumn(f"_{name}", F.lit(True))
+        probe = lookup_join(probe, keys, key, "left")
+    return probe
+
+
+def _missing_reference(name: str) -> Column:
+    return F.count_if(F.col(f"_{name}").isNull())
+
+
 def check_foreign_keys(star: Star) -> DataFrame:
     """Facts whose date, airline, origin or destination key is null or has no dimension row."""
-    lookups = (
-        ("fk_date", "date_key", star.dim_date.select("date_key")),
-        ("fk_airline", "airline_key", star.dim_airline.select("airline_key")),
-        ("fk_origin", "origin_key", star.dim_airport.select(F.col("airport_key").alias("origin_key"))),
-        ("fk_dest", "dest_key", star.dim_airport.select(F.col("airport_key").alias("dest_key"))),
-    )
-    probe = star.fact.select("date_key", "airline_key", "origin_key", "dest_key")
-    counts = []
-    for name, key, dim in lookups:
-        marker = f"_{name}"
-        # Keys are unique in a valid dimension; dropping repeats keeps the left join one-to-one.
-        probe = lookup_join(probe, dim.distinct().withColumn(marker, F.lit(True)), key, "left")
-        counts.append((name, F.count_if(F.col(marker).isNull())))
-    return probe.agg(*[c.alias(n) for n, c in counts]).select(_long([(n, F.col(n)) for n, _ in counts]))
+    probe = with_reference_markers(star, star.fact.select("date_key", "airline_key", "origin_key", "dest_key"))
+    names = [name for name, *_ in FOREIGN_KEYS]
+    counts = probe.agg(*[_missing_reference(n).alias(n) for n in names])
+    return counts.select(_long([(n, F.col(n)) for n in names]))
 
 
 def duplicate_rows(df: DataFrame, keys: list[str]) -> DataFrame:
@@ -184,22 +200,34 @@ def load_checks(star: Star, first: str | dt.date = FIRST_MONTH, last: str | dt.d
 
     Keys, references, required columns, text lengths and the declared months;
     ``not_null`` and ``length`` count rows, however many of their columns break.
+    The fact is read twice: once grouped by its key for uniqueness, and once
+    for everything else (references, required columns, lengths and months)
+    in a single aggregation.
     """
     tables = star.tables()
     unique = check_unique_keys(star).withColumnRenamed("constraint_name", "check_name")
-    foreign = check_foreign_keys(star).withColumnRenamed("constraint_name", "check_name")
-    per_table = []
-    for name, df in tables.items():
-        nulls = _any([F.col(c).isNull() for c in LOAD_REQUIRED[name]])
-        long = _any([F.char_length(F.col(c)) > n for (t, c), n in MAX_LENGTHS.items() if t == name])
-        per_table.append(df.agg(F.count_if(nulls).cast("long").alias("not_null"),
-                                F.count_if(long).cast("long").alias("length")))
-    rows = per_table[0]
-    for p in per_table[1:]:
-        rows = rows.unionByName(p)
-    rules = rows.agg(F.sum("not_null").cast("long").alias("not_null"), F.sum("length").cast("long").alias("length"))
-    rules = rules.select(_long([("not_null", F.col("not_null")), ("length", F.col("length"))], "check_name"))
+
+    def nulls(name: str) -> Column:
+        return _any([F.col(c).isNull() for c in LOAD_REQUIRED[name]])
+
+    def too_long(name: str) -> Column:
+        return _any([F.char_length(F.col(c)) > n for (t, c), n in MAX_LENGTHS.items() if t == name])
+
     outside = ~F.col("flight_month").between(F.lit(_month(first)), F.lit(_month(last))) | F.col("flight_month").isNull()
-    partition = _rows_where(star.fact, outside).select(F.lit("partition_range").alias("check_name"), "violations")
-    out = unique.unionByName(foreign).unionByName(rules).unionByName(partition)
-    return out.withColumn("passed", F.col("violations") == 0)
+    names = [name for name, *_ in FOREIGN_KEYS]
+    fact_counts = with_reference_markers(star).agg(
+        *[_missing_reference(n).alias(n) for n in names],
+        F.count_if(nulls("fact_flight")).alias("not_null"),
+        F.count_if(too_long("fact_flight")).alias("length"),
+        F.count_if(outside).alias("partition_range"),
+    )
+    rows = fact_counts.select(_long(
+        [(n, F.col(n)) for n in names + ["not_null", "length", "partition_range"]], "check_name"))
+    for name in ("dim_date", "dim_airline", "dim_airport"):
+        part = tables[name].agg(F.count_if(nulls(name)).alias("not_null"), F.count_if(too_long(name)).alias("length"))
+        rows = rows.unionByName(part.select(_long([(c, F.col(c)) for c in ("not_null", "length")], "check_name")))
+    order = {n: i for i, n in enumerate(names + ["not_null", "length", "partition_range"])}
+    rest = rows.groupBy("check_name").agg(F.sum("violations").cast("long").alias("violations")).withColumn(
+        "_order", F.coalesce(*[F.when(F.col("check_name") == n, F.lit(i)) for n, i in order.items()])
+    ).orderBy("_order").drop("_order")
+    return unique.unionByName(rest).withColumn("passed", F.col("violations") == 0)

@@ -30,10 +30,10 @@ class MissingColumnsError(ValueError):
     """Raised when landed headers lack columns the warehouse needs."""
 
 
-def require_kept_columns(flight_rows: DataFrame, archive_members: DataFrame) -> None:
+def require_kept_columns(flight_rows: DataFrame, archive_members: DataFrame, latest: DataFrame | None = None) -> None:
     """Fail, naming every kept column, when a counted member's header or the line table lacks it."""
     absent = [c for c in KEPT_COLUMNS if c not in flight_rows.columns]
-    counted = latest_members(archive_members).select("member_id")
+    counted = (latest_members(archive_members) if latest is None else latest).select("member_id")
     headers = archive_members.join(counted, "member_id", "left_semi")
     for name in absent_kept_columns(headers):
         if name not in absent:
@@ -71,10 +71,15 @@ def cleaned_rows(
     check_headers: bool = True,
     extra_text: tuple[str, ...] = (),
 ) -> DataFrame:
-    """Cleaned rows of the latest deliveries, with member path and archive name kept for ordering."""
+    """Cleaned rows of the latest deliveries, with member path, archive name and rank kept for ordering.
+
+    The latest-delivery list is small (one row per member file); it is staged
+    once and serves both the header check and the line join.
+    """
+    latest = latest_members(archive_members).checkpoint(eager=True)
     if check_headers:
-        require_kept_columns(flight_rows, archive_members)
-    return clean_lines(counted_lines(flight_rows, archive_members), extra_text)
+        require_kept_columns(flight_rows, archive_members, latest)
+    return clean_lines(counted_lines(flight_rows, archive_members, latest), extra_text)
 
 
 def clean_flight_rows(flight_rows: DataFrame, archive_members: DataFrame) -> DataFrame:

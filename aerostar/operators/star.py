@@ -56,8 +56,8 @@ def fact_candidates(cleaned: DataFrame) -> DataFrame:
 def build_fact(cleaned: DataFrame, dims: Dimensions, keep_lineage: bool = False) -> DataFrame:
     """Fact rows with date, airline, origin and destination keys; no flight_key yet.
 
-    With ``keep_lineage`` the member id, path, archive and line number stay on
-    each row, for numbering and for reports that trace facts to their lines.
+    With ``keep_lineage`` each row keeps its member rank and line number, the
+    source order that numbering needs (and nothing wider).
     """
     rows = fact_candidates(cleaned)
     dates = dims.dim_date.select(F.col("calendar_date").alias("FlightDate"), "date_key")
@@ -68,8 +68,7 @@ def build_fact(cleaned: DataFrame, dims: Dimensions, keep_lineage: bool = False)
     for table, on in ((dates, "FlightDate"), (airlines, "IATA_Code_Marketing_Airline"),
                       (origins, "Origin"), (dests, "Dest")):
         keyed = lookup_join(keyed, table, on, "inner")
-    lineage = [c for c in ("member_id", "line_no", "member_path", "archive_name", "member_rank")
-               if keep_lineage and c in keyed.columns]
+    lineage = [c for c in ("member_rank", "line_no") if keep_lineage and c in keyed.columns]
     return keyed.select(
         *lineage,
         "date_key",

@@ -50,13 +50,14 @@ def latest_members(archive_members: DataFrame) -> DataFrame:
     return latest.select("member_id", "archive_name", "member_path", "landed_at", rank.alias("member_rank"))
 
 
-def counted_lines(flight_rows: DataFrame, archive_members: DataFrame) -> DataFrame:
+def counted_lines(flight_rows: DataFrame, archive_members: DataFrame, latest: DataFrame | None = None) -> DataFrame:
     """Lines of the latest delivery of each member, with that member's path, archive and rank.
 
     Lines of superseded or unknown members are dropped. Repeated lines stay.
-    The member list is joined by broadcast when its size is within the limit.
+    The member list is joined by broadcast when its size is within the limit;
+    ``latest`` may pass the already computed ``latest_members`` table.
     """
-    members = latest_members(archive_members)
+    members = latest_members(archive_members) if latest is None else latest
     return lookup_join(flight_rows, members, "member_id", "inner")
 
 
