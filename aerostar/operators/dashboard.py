@@ -96,11 +96,13 @@ def dashboard_cross_filter(star: Star, months: Iterable[tuple[int, int]] = ((202
         count_flag("cancelled").alias("cancellations"),
         *[F.sum(c).alias(c) for c in SHEET_CAUSES],
     )
-    total = grouped.where(F.col("g") == 3)
+    # The grand total exists even when nothing is selected: 0 flights, no mean, no share.
+    grand = rows.sparkSession.range(1).select(F.lit(3).alias("g"))
+    total = grand.join(grouped.where(F.col("g") == 3), "g", "left")
     flights = F.col("flights").cast("double")
     kpis = total.select(F.inline(F.array(
         F.struct(F.lit("total_flights").alias("panel"), F.lit(None).cast("string").alias("label"),
-                 F.col("flights").cast("double").alias("value")),
+                 F.coalesce(F.col("flights"), F.lit(0)).cast("double").alias("value")),
         F.struct(F.lit("avg_arr_delay").alias("panel"), F.lit(None).cast("string").alias("label"),
                  F.try_divide(F.col("arr_delay_sum").cast("double"), flights).alias("value")),
         F.struct(F.lit("cancelled_pct").alias("panel"), F.lit(None).cast("string").alias("label"),

@@ -111,3 +111,27 @@ def test_empty_landing_gives_empty_reports(spark):
     assert checks.partition_row_counts(star.fact).count() == 0
     assert analytics.kpi_avg_delay(star.fact).first()["avg_arr_delay"] is None
     assert analytics.kpi_total_flights(star.fact).first()["total_flights"] == 0
+
+
+def test_cross_filter_with_an_empty_selection_keeps_the_headline_rows(star):
+    from aerostar.operators.dashboard import dashboard_cross_filter
+
+    rows = {(r["panel"], r["label"]): r["value"] for r in dashboard_cross_filter(star, [(2030, 1)]).collect()}
+    assert rows == {("total_flights", None): 0.0, ("avg_arr_delay", None): None, ("cancelled_pct", None): None}
+
+
+def test_dashboard_selections(spark, star):
+    from aerostar.operators.dashboard import dashboard_airline_panel, dashboard_refresh
+
+    # Made-up saved selections: January, nothing (all months), a month without flights, and a repeat.
+    selections = spark.createDataFrame(
+        [(1, [202301]), (2, []), (3, None), (4, [202501]), (5, [202302, 202302])],
+        "selection_id bigint, months array<int>")
+    got = {r["selection_id"]: (r["total_flights"], r["avg_arr_delay"], r["cancelled_pct"])
+           for r in dashboard_refresh(star.fact, selections).collect()}
+    assert got[1] == (4, pytest.approx(15 / 4), pytest.approx(25.0))
+    assert got[2] == got[3] == (6, pytest.approx(41 / 6), pytest.approx(100 / 6))
+    assert got[4] == (0, None, None)
+    assert got[5] == (2, pytest.approx(13.0), pytest.approx(0.0))
+    panel = {(r["selection_id"], r["airline_name"]): r["flights"] for r in dashboard_airline_panel(star, selections).collect()}
+    assert panel[(1, "AA2")] == 2 and panel[(1, "DL")] == 2 and (4, "DL") not in panel
