@@ -31,11 +31,3 @@ def share_pct(flag_col: str) -> Column:
 def count_flag(flag_col: str) -> Column:
     """Rows whose 0/1 flag is 1."""
     return F.count_if(F.col(flag_col) == 1)
-
-
-def pct(part: Column, whole: Column, places: int | None = None) -> Column:
-    """100 x part / whole, 0.0 when whole is 0, optionally rounded half away from zero."""
-    value = F.when(whole == 0, F.lit(0.0)).otherwise(
-        F.try_divide(part.cast("double") * 100.0, whole.cast("double"))
-    )
-    return F.round(value, places) if places is not None else value

@@ -184,10 +184,6 @@ LOAD_REQUIRED = {
 }
 
 
-def _rows_where(df: DataFrame, condition: Column) -> DataFrame:
-    return df.agg(F.count_if(condition).cast("long").alias("violations"))
-
-
 def _any(conditions: list[Column]) -> Column:
     out = F.lit(False)
     for c in conditions:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from aerostar.functions.calendar import yyyymm
 from aerostar.functions.measures import count_flag
-from aerostar.operators.analytics import SHEET_CAUSES, headline_kpis, with_airline_name
+from aerostar.operators.analytics import SHEET_CAUSES, with_airline_name
 from aerostar.operators.filters import filter_selected_months
 from aerostar.operators.joins import lookup_join
 from aerostar.operators.star import Star
@@ -117,8 +117,3 @@ def dashboard_cross_filter(star: Star, months: Iterable[tuple[int, int]] = ((202
         for c in SHEET_CAUSES
     ])))
     return kpis.unionByName(airlines).unionByName(causes)
-
-
-def selection_headlines(fact: DataFrame, months: Iterable[tuple[int, int]]) -> DataFrame:
-    """The three headline figures over one month selection."""
-    return headline_kpis(filter_selected_months(fact, months))

@@ -28,12 +28,10 @@ from aerostar.sources.landed import counted_lines, read_landed
 log = logging.getLogger(__name__)
 
 
-class LoadCheckError(RuntimeError):
-    """Raised when a load's checks fail; the warehouse keeps its previous tables."""
-
-
 @dataclass(frozen=True)
 class LoadResult:
+    """A load's check report, whether every check passed, and the committed run when it did."""
+
     checks: DataFrame
     passed: bool
     run: str | None

@@ -87,11 +87,6 @@ def commits(spark: SparkSession, root: str) -> list[tuple[str, str]]:
     return pairs
 
 
-def committed_builds(spark: SparkSession, root: str) -> list[str]:
-    """Build keys with a committed run."""
-    return [key for _, key in commits(spark, root)]
-
-
 def committed_run(spark: SparkSession, root: str, build_key: str | None = None) -> str | None:
     """The newest committed run (of one build key, if given), or None."""
     runs = [run for run, key in commits(spark, root) if build_key is None or key == build_key]
