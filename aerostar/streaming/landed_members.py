@@ -11,7 +11,11 @@ per micro-batch into its own ``batch_id`` partition:
   partitioned by flight month;
 * ``kpi_deltas``: per month, the change in flights, delay sum and
   cancellations: plus the new members' facts, minus the facts of the members
-  they supersede.
+  they supersede (rebuilt from those members' own lines).
+
+Each batch reads only its own members' lines: their ids go into the scan as a
+filter Parquet can push down, so no batch scans the whole line table or the
+fact log.
 
 A replayed batch (after a stop) rewrites exactly its own partitions, so with
 the query's checkpoint a restart neither loses nor repeats anything. The
@@ -69,8 +73,15 @@ def _read_log(spark: SparkSession, path: str, before_batch: int | None = None) -
 
 
 def member_facts(flight_rows: DataFrame, members: DataFrame) -> DataFrame:
-    """Facts of the given members' lines, in fact-log form (codes, not surrogate keys)."""
-    lines = lookup_join(flight_rows, members.select("member_id", "archive_name", "member_path"), "member_id")
+    """Facts of the given members' lines, in fact-log form (codes, not surrogate keys).
+
+    ``members`` is one micro-batch's worth of members, a short list, so its ids
+    go into the scan as an ``IN`` filter that Parquet can use to skip row
+    groups of other members, rather than joining the whole line table.
+    """
+    ids = [r["member_id"] for r in members.select("member_id").distinct().collect()]
+    lines = flight_rows.where(F.col("member_id").isin(ids))
+    lines = lookup_join(lines, members.select("member_id", "archive_name", "member_path"), "member_id")
     facts = fact_candidates(clean_lines(lines))
     return facts.select(
         "member_id",
@@ -116,11 +127,11 @@ def apply_batch(flight_rows: DataFrame, paths: StreamPaths, batch: DataFrame, ba
     superseded = current_before.join(current_after, "member_id", "left_anti")
 
     new_facts = member_facts(flight_rows, counted)
+    # A superseded member's facts are rebuilt from its own lines, exactly as they were counted.
+    old_members = earlier.join(superseded, "member_id", "left_semi") if earlier is not None else None
     deltas = monthly_deltas(new_facts, 1)
-    old_facts = _read_log(spark, paths.facts, before_batch=batch_id)
-    if old_facts is not None:
-        retracted = lookup_join(old_facts, superseded, "member_id", "left_semi")
-        deltas = deltas.unionByName(monthly_deltas(retracted.select(*FACT_LOG_COLUMNS), -1))
+    if old_members is not None:
+        deltas = deltas.unionByName(monthly_deltas(member_facts(flight_rows, old_members), -1))
     _overwrite_batch(new_facts, paths.facts, batch_id, by_month=True)
     _overwrite_batch(deltas, paths.kpi_deltas, batch_id)
     _overwrite_batch(arrived, paths.members, batch_id)
