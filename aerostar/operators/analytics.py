@@ -230,9 +230,10 @@ def route_delay_summary(star: Star) -> DataFrame:
         count_flag("cancelled").alias("cancellations"),
     )
     named = with_airport_codes(per_route, star.dim_airport)
+    # One row per route can be many rows; they are left unsorted rather than range-partitioned for order.
     return named.select(
         "origin_code", "dest_code", "flights", "avg_arr_delay", F.col("cancellations").cast("long").alias("cancellations")
-    ).orderBy("origin_code", "dest_code")
+    )
 
 
 def arrival_delay_percentiles_approx(star: Star, accuracy: int = 10_000) -> DataFrame:

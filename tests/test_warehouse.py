@@ -76,3 +76,15 @@ def test_command_line_exit_status(spark, landing):
     from aerostar.cli import main
 
     assert main(["refresh", "--input", landing, "--warehouse", tempfile.mkdtemp(prefix="aerostar-wh-")]) == 0
+
+
+def test_tables_are_registered_with_comments(spark, landing):
+    from aerostar.schema import TABLE_COMMENTS
+
+    root = tempfile.mkdtemp(prefix="aerostar-wh-")
+    _, passed = run_full_refresh(spark, landing, root, database="flight_warehouse_test")
+    assert passed
+    for name, comment in TABLE_COMMENTS.items():
+        table = spark.catalog.getTable(f"flight_warehouse_test.{name}")
+        assert table.description == comment
+    assert spark.table("flight_warehouse_test.fact_flight").count() == 6
