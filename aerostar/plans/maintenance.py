@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from aerostar.config import scratch_folder
 from aerostar.operators import checks, summaries
 from aerostar.operators.clean import cleaned_rows, parse_kept_fields, require_kept_columns
-from aerostar.operators.star import Star, build_star, fact_candidates
+from aerostar.operators.star import Star, build_star
 from aerostar.plans.landing import STAR_SQL, build_key_for, warehouse_star
 from aerostar.plans.modeling import CHECK_FOREIGN_KEYS_SQL, CHECK_UNIQUE_KEYS_SQL
 from aerostar.schema import FIRST_MONTH, LAST_MONTH, MAX_LENGTHS, TABLE_COMMENTS, TABLE_NAMES
@@ -95,9 +95,12 @@ def run_full_refresh(spark: SparkSession, input_dir: str, root: str, first: str
     cleaned = parsed.where(F.col("FlightDate").isNotNull())
     star = build_star(cleaned, with_flight_key=True)
     result = load_star(star, root, build_key_for(archive_members), first, last, database)
-    counted = parsed.count()
-    cleaned_n = cleaned.count()
-    facts = fact_candidates(cleaned).count()
+    is_fact = (F.col("FlightDate").isNotNull() & F.col("IATA_Code_Marketing_Airline").isNotNull()
+               & F.col("Origin").isNotNull() & F.col("Dest").isNotNull())
+    # One pass over the staged lines for the three line counts.
+    lines = parsed.agg(F.count(F.lit(1)).alias("counted"), F.count_if(F.col("FlightDate").isNotNull()).alias("cleaned"),
+                       F.count_if(is_fact).alias("facts")).first()
+    counted, cleaned_n, facts = lines["counted"], lines["cleaned"], lines["facts"]
     failed = result.checks.where(~F.col("passed")).count()
     counts = {
         "counted_lines": counted,
