@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from aerostar.functions.measures import mean_of_sums
 from aerostar.operators.filters import filter_cancelled
 
-CLUSTER_ORDER = ("flight_month", "flight_date", "airline_key")
+# Storage order of the clustered fact; the trailing key splits a very busy day and airline over tasks.
+CLUSTER_ORDER = ("flight_month", "flight_date", "airline_key", "flight_key")
 
 
 def airline_delay_summary(fact: DataFrame) -> DataFrame:
@@ -39,7 +40,7 @@ def clustered_fact(fact: DataFrame, partitions: int | None = None) -> DataFrame:
 
     Written partitioned by flight_month, each month's files then hold its rows
     in date and airline order, and each task holds one contiguous range, so a
-    hot month spreads over several tasks.
+    hot month, or even a hot day and airline, spreads over several tasks.
     """
     n = partitions or int(fact.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return fact.repartitionByRange(n, *CLUSTER_ORDER).sortWithinPartitions(*CLUSTER_ORDER)

@@ -111,17 +111,17 @@ def write_fact(fact: DataFrame, path: str, arrange: bool = True, max_records_per
     """Write the fact partitioned by flight_month, replacing the whole folder.
 
     With ``arrange`` the rows are first range-partitioned on (flight_month,
-    flight_date, airline_key): each task then writes one contiguous slice of
-    one or two months, so files stay few and large even when one month is
-    hot, and each file is clustered by date and airline for row-group skipping.
-    A fact that is already range-partitioned by month (a numbered fact) can
-    skip this shuffle.
+    flight_date, airline_key, flight_key): each task then writes one
+    contiguous slice of one or two months, so files stay few and large even
+    when one month is hot, the trailing fact key lets even one very busy day
+    and airline spread over several tasks, and each file is clustered by date
+    and airline for row-group skipping. A fact that is already
+    range-partitioned by month (a numbered fact) can skip this shuffle.
     """
     if arrange:
+        order = ("flight_month", "flight_date", "airline_key", "flight_key")
         n = int(fact.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        fact = fact.repartitionByRange(n, "flight_month", "flight_date", "airline_key").sortWithinPartitions(
-            "flight_month", "flight_date", "airline_key"
-        )
+        fact = fact.repartitionByRange(n, *order).sortWithinPartitions(*order)
     (
         fact.write.mode("overwrite")
         .option("maxRecordsPerFile", max_records_per_file)
