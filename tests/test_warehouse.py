@@ -88,3 +88,26 @@ def test_tables_are_registered_with_comments(spark, landing):
         table = spark.catalog.getTable(f"flight_warehouse_test.{name}")
         assert table.description == comment
     assert spark.table("flight_warehouse_test.fact_flight").count() == 6
+
+
+def test_clustered_fact_is_stored_in_date_and_airline_order(spark):
+    import glob
+    import os
+
+    import pyarrow.parquet as pq
+
+    from aerostar.operators.summaries import write_clustered_fact
+    from aerostar.plans.landing import warehouse_star
+    from support import data_dir
+
+    fact = warehouse_star(spark, data_dir("sf0.01")).fact
+    path = tempfile.mkdtemp(prefix="aerostar-clustered-")
+    write_clustered_fact(fact, path)
+    months = sorted(glob.glob(os.path.join(path, "flight_month=*")))
+    assert len(months) == fact.select("flight_month").distinct().count()
+    for month in months:
+        keys = []
+        for part in sorted(glob.glob(os.path.join(month, "*.parquet"))):
+            table = pq.read_table(part, columns=["flight_date", "airline_key"])
+            keys.extend(zip(table.column("flight_date").to_pylist(), table.column("airline_key").to_pylist()))
+        assert keys == sorted(keys)
