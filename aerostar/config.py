@@ -16,6 +16,10 @@ from pyspark.sql import SparkSession
 # A dimension is broadcast to the join only when it has at most this many rows.
 BROADCAST_ROWS_CONF = "aerostar.broadcast.maxRows"
 DEFAULT_BROADCAST_ROWS = 1_000_000
+# Stored input bytes (compressed) per range when a job sorts or numbers a whole table.
+PARTITION_INPUT_BYTES_CONF = "aerostar.partition.inputBytes"
+DEFAULT_PARTITION_INPUT_BYTES = 128 * 1024 * 1024
+MAX_RANGE_PARTITIONS = 100_000
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -53,6 +57,31 @@ def scratch_folder(spark: SparkSession, name: str) -> str:
     return f"{root}/aerostar/{name}/{new_run_id()}"
 
 
+def scanned_file_bytes(df) -> int:
+    """Bytes of the stored files a DataFrame's plan reads (its file-scan leaves)."""
+    leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    total = 0
+    for i in range(leaves.size()):
+        leaf = leaves.apply(i)
+        if leaf.nodeName() == "LogicalRelation":
+            total += int(str(leaf.stats().sizeInBytes()))
+    return total
+
+
+def range_partitions(df) -> int:
+    """How many ranges to cut a whole table into when sorting or numbering it.
+
+    At least the session's shuffle partitions, and one range per
+    ``aerostar.partition.inputBytes`` of stored input (128 MB by default), so
+    each range stays a task-sized piece however large the input grows.
+    """
+    spark = df.sparkSession
+    base = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    per_range = int(spark.conf.get(PARTITION_INPUT_BYTES_CONF, str(DEFAULT_PARTITION_INPUT_BYTES)))
+    wanted = -(-scanned_file_bytes(df) // per_range)
+    return max(base, min(wanted, MAX_RANGE_PARTITIONS))
+
+
 def broadcast_row_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_ROWS_CONF, str(DEFAULT_BROADCAST_ROWS)))
 

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from aerostar.config import checkpoint_root
+from aerostar.config import checkpoint_root, range_partitions
 
 _POSITION_BITS = 33  # monotonically_increasing_id keeps the row's position in its low 33 bits
 
@@ -40,7 +40,7 @@ def number_large(
     """
     spark = df.sparkSession
     checkpoint_root(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = partitions or range_partitions(df)
     tie = "_number_tie"
     ranged = (
         df.withColumn(tie, F.monotonically_increasing_id())

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aerostar.config import range_partitions
 from aerostar.functions.measures import mean_of_sums
 from aerostar.operators.filters import filter_cancelled
 
@@ -42,7 +43,7 @@ def clustered_fact(fact: DataFrame, partitions: int | None = None) -> DataFrame:
     in date and airline order, and each task holds one contiguous range, so a
     hot month, or even a hot day and airline, spreads over several tasks.
     """
-    n = partitions or int(fact.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n = partitions or range_partitions(fact)
     return fact.repartitionByRange(n, *CLUSTER_ORDER).sortWithinPartitions(*CLUSTER_ORDER)
 
 

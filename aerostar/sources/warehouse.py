@@ -26,7 +26,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerostar.config import new_run_id
+from aerostar.config import new_run_id, range_partitions
 from aerostar.operators.star import Star
 from aerostar.schema import TABLE_NAMES
 
@@ -120,8 +120,7 @@ def write_fact(fact: DataFrame, path: str, arrange: bool = True, max_records_per
     """
     if arrange:
         order = ("flight_month", "flight_date", "airline_key", "flight_key")
-        n = int(fact.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        fact = fact.repartitionByRange(n, *order).sortWithinPartitions(*order)
+        fact = fact.repartitionByRange(range_partitions(fact), *order).sortWithinPartitions(*order)
     (
         fact.write.mode("overwrite")
         .option("maxRecordsPerFile", max_records_per_file)
