@@ -314,3 +314,34 @@ def airport_taxi_times(star: Star) -> DataFrame:
         F.coalesce("arrivals", F.lit(0)).cast("long").alias("arrivals"),
         "avg_taxi_in",
     ).orderBy("airport_code")
+
+
+def busiest_routes_by_month(star: Star, k: int = 5) -> DataFrame:
+    """The k directed routes with the most flights in each month, ranked within the month.
+
+    Flights are counted per (month, origin key, destination key) first; the
+    ranking window then partitions that aggregate by month, never the fact.
+    Ties share a rank (standard competition ranking) and are all kept.
+    """
+    per_route = star.fact.groupBy("flight_month", "origin_key", "dest_key").agg(F.count(F.lit(1)).alias("flights"))
+    ranked = per_route.withColumn(
+        "rank", F.rank().over(Window.partitionBy("flight_month").orderBy(F.desc("flights"))).cast("int")
+    ).where(F.col("rank") <= k)
+    named = with_airport_codes(ranked, star.dim_airport)
+    return named.select("flight_month", "rank", "origin_code", "dest_code", "flights").orderBy(
+        "flight_month", "rank", "origin_code", "dest_code")
+
+
+def delay_cause_share_by_airline(star: Star) -> DataFrame:
+    """Per airline name and delay cause: total minutes and the cause's share of the airline's cause minutes."""
+    per_key = star.fact.groupBy("airline_key").agg(*[F.sum(c).alias(c) for c in ALL_CAUSES])
+    named = with_airline_name(per_key, star.dim_airline).groupBy("airline_name").agg(
+        *[F.sum(c).alias(c) for c in ALL_CAUSES])
+    total = sum((F.col(c) for c in ALL_CAUSES[1:]), F.col(ALL_CAUSES[0]))
+    long = F.array(*[
+        F.struct(F.lit(i).alias("cause_order"), F.lit(c).alias("cause"),
+                 F.col(c).cast("decimal(17,2)").alias("minutes"),
+                 F.when(total > 0, (F.col(c) * 100).cast("double") / total.cast("double")).alias("share_pct"))
+        for i, c in enumerate(ALL_CAUSES)
+    ])
+    return named.select("airline_name", F.inline(long)).orderBy("airline_name", "cause_order").drop("cause_order")

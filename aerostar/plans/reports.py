@@ -149,6 +149,16 @@ def airport_taxi_times(spark: SparkSession, input_dir: str) -> DataFrame:
     return analytics.airport_taxi_times(warehouse_star(spark, input_dir))
 
 
+def busiest_routes_by_month(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The five directed routes with the most flights in each month."""
+    return analytics.busiest_routes_by_month(warehouse_star(spark, input_dir), 5)
+
+
+def delay_cause_share_by_airline(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Per airline name, the minutes of each delay cause and its share of the airline's cause minutes."""
+    return analytics.delay_cause_share_by_airline(warehouse_star(spark, input_dir))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL over the landing tables.
 
@@ -288,3 +298,31 @@ SELECT a.airport_code, CAST(COALESCE(dep.departures, 0) AS BIGINT) AS departures
   CAST(COALESCE(arr.arrivals, 0) AS BIGINT) AS arrivals, arr.avg_taxi_in
 FROM dep FULL OUTER JOIN arr USING (airport_key) JOIN dim_airport a USING (airport_key)
 ORDER BY 1"""
+
+
+BUSIEST_ROUTES_BY_MONTH_SQL = STAR_SQL + """,
+per_route AS (
+  SELECT flight_month, origin_key, dest_key, COUNT(*) AS flights FROM fact GROUP BY 1, 2, 3
+),
+ranked AS (
+  SELECT *, CAST(rank() OVER (PARTITION BY flight_month ORDER BY flights DESC) AS INTEGER) AS rank FROM per_route
+)
+SELECT r.flight_month, r.rank, o.airport_code AS origin_code, d.airport_code AS dest_code, r.flights
+FROM ranked r JOIN dim_airport o ON r.origin_key = o.airport_key JOIN dim_airport d ON r.dest_key = d.airport_key
+WHERE r.rank <= 5 ORDER BY 1, 2, 3, 4"""
+
+
+def _cause_share_sql() -> str:
+    causes = analytics.ALL_CAUSES
+    total = " + ".join(f"SUM({c})" for c in causes)
+    parts = [
+        f"SELECT airline_name, {i} AS cause_order, '{c}' AS cause, CAST(SUM({c}) AS DECIMAL(17,2)) AS minutes, "
+        f"CASE WHEN {total} > 0 THEN CAST(SUM({c}) * 100 AS DOUBLE) / CAST({total} AS DOUBLE) END AS share_pct "
+        f"FROM fact JOIN dim_airline USING (airline_key) GROUP BY airline_name"
+        for i, c in enumerate(causes)
+    ]
+    return ",\nshares AS (\n  " + "\n  UNION ALL ".join(parts) + (
+        "\n)\nSELECT airline_name, cause, minutes, share_pct FROM shares ORDER BY airline_name, cause_order")
+
+
+DELAY_CAUSE_SHARE_BY_AIRLINE_SQL = STAR_SQL + _cause_share_sql()
