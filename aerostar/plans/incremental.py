@@ -26,8 +26,10 @@ from aerostar.sources import warehouse as store
 from aerostar.sources.landed import latest_members
 
 
-def _as_timestamp(cutoff: str | dt.datetime) -> dt.datetime:
-    return cutoff if isinstance(cutoff, dt.datetime) else dt.datetime.fromisoformat(cutoff)
+def cutoff_literal(archive_members: DataFrame, cutoff: str | dt.datetime):
+    """The cutoff as a literal of the landing-time column's own type, so no time zone shifts it."""
+    text = cutoff.isoformat(sep=" ") if isinstance(cutoff, dt.datetime) else cutoff
+    return F.lit(text).cast(archive_members.schema["landed_at"].dataType)
 
 
 def member_lines(flight_rows: DataFrame, members: DataFrame) -> DataFrame:
@@ -64,12 +66,12 @@ def apply_redeliveries(
     cutoff: str | dt.datetime,
 ) -> DataFrame:
     """Rebuild the months touched by members landed after ``cutoff``; report their rows before and after."""
-    cutoff = _as_timestamp(cutoff)
+    cutoff = cutoff_literal(archive_members, cutoff)
     run = store.current_build(spark, root)
     before = store.read_star(spark, root, run)
-    latest_before = latest_members(archive_members.where(F.col("landed_at") <= F.lit(cutoff)))
+    latest_before = latest_members(archive_members.where(F.col("landed_at") <= cutoff))
     latest_after = latest_members(archive_members).checkpoint(eager=True)
-    arrived = latest_after.where(F.col("landed_at") > F.lit(cutoff))
+    arrived = latest_after.where(F.col("landed_at") > cutoff)
     superseded = latest_before.join(latest_after.select("member_id"), "member_id", "left_anti")
     movers = arrived.select("member_id", "archive_name", "member_path", "member_rank").unionByName(
         superseded.select("member_id", "archive_name", "member_path", "member_rank"))

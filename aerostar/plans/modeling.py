@@ -183,6 +183,29 @@ def misfiled_month_rows(spark: SparkSession, input_dir: str) -> DataFrame:
     return misfiled_months(landed_cleaned(spark, input_dir))
 
 
+def archive_landing_lag(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Per landed archive: its month, how many times it was delivered, and days from month end to first landing.
+
+    A late or repeated delivery shows here before it shows as a missing or
+    rewritten month; one grouped aggregation over the member list.
+    """
+    members = read_landed(spark, input_dir)[1]
+    per_archive = members.groupBy("archive_name").agg(
+        F.min("landed_at").alias("first_landed_at"),
+        F.max("landed_at").alias("last_landed_at"),
+        F.countDistinct("landed_at").alias("deliveries"),
+    )
+    month = archive_month()
+    return per_archive.select(
+        "archive_name",
+        month.alias("file_month"),
+        "deliveries",
+        "first_landed_at",
+        "last_landed_at",
+        F.datediff(F.to_date("first_landed_at"), F.last_day(month)).alias("lag_days"),
+    ).orderBy("archive_name")
+
+
 def normalize_headers(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each landed header split into the column names the reader binds."""
     return headers.normalize_headers(read_landed(spark, input_dir)[1])
@@ -363,3 +386,19 @@ SELECT table_name, column_name, rule, CAST(violations AS BIGINT) AS violations F
 
 
 CHECK_COLUMN_RULES_SQL = STAR_SQL + _column_rules_sql()
+
+
+ARCHIVE_LANDING_LAG_SQL = r"""
+WITH per_archive AS (
+  SELECT archive_name, MIN(landed_at) AS first_landed_at, MAX(landed_at) AS last_landed_at,
+    COUNT(DISTINCT landed_at) AS deliveries
+  FROM archive_members GROUP BY archive_name
+),
+dated AS (
+  SELECT *, make_date(CAST(regexp_extract(archive_name, 'ontime_(\d{4})_(\d{2})_', 1) AS INTEGER),
+                      CAST(regexp_extract(archive_name, 'ontime_(\d{4})_(\d{2})_', 2) AS INTEGER), 1) AS file_month
+  FROM per_archive
+)
+SELECT archive_name, file_month, deliveries, first_landed_at, last_landed_at,
+  CAST(date_diff('day', last_day(file_month), CAST(first_landed_at AS DATE)) AS INTEGER) AS lag_days
+FROM dated ORDER BY archive_name"""

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from aerostar.operators.analytics import with_airline_name, with_airport_codes
 from aerostar.operators.clean import cleaned_rows
 from aerostar.operators.star import build_star
-from aerostar.plans.incremental import apply_redeliveries
+from aerostar.plans.incremental import apply_redeliveries, cutoff_literal
 from aerostar.plans.landing import build_key_for
 from aerostar.sources import warehouse as store
 from aerostar.sources.landed import read_landed
@@ -39,7 +39,7 @@ def test_stream_retracts_superseded_members_across_a_restart(spark, landing):
     flight_rows, members = read_landed(spark, landing)
     feed = tempfile.mkdtemp(prefix="aerostar-feed-")
     state = tempfile.mkdtemp(prefix="aerostar-stream-")
-    cutoff = F.lit(CUTOFF).cast("timestamp")
+    cutoff = cutoff_literal(members, CUTOFF)
     members.where(F.col("landed_at") <= cutoff).coalesce(1).write.mode("append").parquet(feed)
     start_member_stream(spark, feed, flight_rows, state).awaitTermination()
     first = {(r["year"], r["month"]): r["flights"] for r in monthly_kpis(spark, state).collect()}
@@ -63,7 +63,7 @@ def test_stream_retracts_superseded_members_across_a_restart(spark, landing):
 
 def test_refresh_rewrites_only_touched_months(spark, landing):
     flight_rows, members = read_landed(spark, landing)
-    earlier = members.where(F.col("landed_at") <= F.lit(CUTOFF).cast("timestamp"))
+    earlier = members.where(F.col("landed_at") <= cutoff_literal(members, CUTOFF))
     root = tempfile.mkdtemp(prefix="aerostar-refresh-")
     run = store.write_star(build_star(cleaned_rows(flight_rows, earlier)), root, build_key_for(earlier))
     february = store.data_files(spark, f"{store.table_path(root, run, 'fact_flight')}/flight_month=2023-02-01")
