@@ -41,8 +41,8 @@ def number_or_zero(c: str | Column) -> Column:
 
 
 def flag(c: str | Column) -> Column:
-    """A 0/1 flag written as decimal text such as ``1.00``; missing stays null."""
-    return number_or_null(c).cast("int")
+    """A 0/1 flag written as decimal text such as ``1.00``; missing or out-of-range text stays null."""
+    return number_or_null(c).try_cast("int")
 
 
 def parse_date(c: str | Column) -> Column:

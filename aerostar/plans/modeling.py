@@ -158,7 +158,8 @@ def archive_month(archive_name: str = "archive_name"):
     """First day of the month an archive name declares, from ``ontime_<yyyy>_<MM>_``."""
     year = F.regexp_extract(archive_name, ARCHIVE_MONTH_PATTERN, 1)
     month = F.regexp_extract(archive_name, ARCHIVE_MONTH_PATTERN, 2)
-    return F.when(year != "", F.make_date(year.cast("int"), month.cast("int"), F.lit(1)))
+    valid = (year != "") & month.cast("int").between(1, 12)
+    return F.when(valid, F.make_date(year.cast("int"), month.cast("int"), F.lit(1)))
 
 
 def misfiled_months(cleaned: DataFrame) -> DataFrame:

@@ -91,7 +91,7 @@ def member_facts(flight_rows: DataFrame, members: DataFrame) -> DataFrame:
         F.col("Origin").alias("origin_code"),
         F.col("Dest").alias("dest_code"),
         F.col("ArrDelay").try_cast("decimal(7,2)").alias("arr_delay"),
-        F.col("Cancelled").cast("smallint").alias("cancelled"),
+        F.col("Cancelled").try_cast("smallint").alias("cancelled"),
         F.trunc("FlightDate", "month").alias("flight_month"),
     )
 

@@ -135,3 +135,27 @@ def test_dashboard_selections(spark, star):
     assert got[5] == (2, pytest.approx(13.0), pytest.approx(0.0))
     panel = {(r["selection_id"], r["airline_name"]): r["flights"] for r in dashboard_airline_panel(star, selections).collect()}
     assert panel[(1, "AA2")] == 2 and panel[(1, "DL")] == 2 and (4, "DL") not in panel
+
+
+def test_hostile_values_become_nulls_and_violations(spark):
+    from aerostar.operators.checks import check_column_rules
+    from aerostar.plans.modeling import archive_landing_lag, misfiled_month_rows
+
+    # Made-up broken values: an overflowing flag, a delay too large for the warehouse, a month 13 archive.
+    folder = write_landing(
+        spark,
+        [member(1, "ontime_2023_13_seg0000.zip", "x.csv", "2024-01-20 00:00:00")],
+        [line(1, 2, FlightDate="2023-01-05", IATA_Code_Marketing_Airline="AA", Marketing_Airline_Network="AA",
+              Origin="JFK", Dest="LAX", ArrDelay="100000.00", Cancelled="1e20", DestState="TOOLONG"),
+         line(1, 3, FlightDate="2023-01-06", IATA_Code_Marketing_Airline="AA", Marketing_Airline_Network="AA",
+              Origin="JFK", Dest="LAX", ArrDelay="5.00")],
+    )
+    star = build_star(cleaned_rows(*read_landed(spark, folder)))
+    rules = {(r["table_name"], r["column_name"], r["rule"]): r["violations"]
+             for r in check_column_rules(star).collect()}
+    assert rules[("fact_flight", "arr_delay", "range")] == 1
+    assert rules[("fact_flight", "cancelled", "not_null")] == 1
+    assert rules[("dim_airport", "state_code", "max_length")] == 1
+    assert star.fact.where("arr_delay IS NULL").count() == 1
+    assert [r["file_month"] for r in archive_landing_lag(spark, folder).collect()] == [None]
+    assert misfiled_month_rows(spark, folder).count() == 0
