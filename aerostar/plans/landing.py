@@ -103,7 +103,7 @@ def _cleaned_select() -> str:
         elif c == "Distance":
             cols.append("TRY_CAST(Distance AS DOUBLE) AS Distance")
         else:
-            cols.append(f"CAST(TRUNC(TRY_CAST({c} AS DOUBLE)) AS INTEGER) AS {c}")
+            cols.append(f"TRY_CAST(TRUNC(TRY_CAST({c} AS DOUBLE)) AS INTEGER) AS {c}")
     return ",\n    ".join(cols)
 
 
