@@ -83,3 +83,24 @@ def test_checks_find_corruption(spark, stored):
     assert foreign["fk_airline"] == 1 and foreign["fk_date"] == 0
     report = {r["check_name"]: r["passed"] for r in load_checks(bad).collect()}
     assert report["length"] is False and report["fk_airline"] is False and report["pk_dim_airport"] is True
+
+
+def test_star_join_broadcasts_every_dimension(spark, stored):
+    from aerostar.plans.modeling import star_join
+
+    plan = plan_text(star_join(spark, data_dir("sf0.01")))
+    assert plan.count("BroadcastHashJoin") >= 4
+    assert "SortMergeJoin" not in plan and "Python" not in plan
+
+
+def test_star_does_not_depend_on_input_partitioning(spark):
+    from aerostar.operators.clean import cleaned_rows
+    from aerostar.operators.star import build_star
+    from aerostar.sources.landed import read_landed
+
+    flight_rows, members = read_landed(spark, data_dir("sf0.001"))
+    one = build_star(cleaned_rows(flight_rows, members))
+    # The same lines in another order and split.
+    shuffled = build_star(cleaned_rows(flight_rows.repartition(7, "Origin"), members.repartition(3)))
+    for name in ("dim_date", "dim_airline", "dim_airport", "fact_flight"):
+        assert sorted(map(tuple, one.tables()[name].collect())) == sorted(map(tuple, shuffled.tables()[name].collect()))
