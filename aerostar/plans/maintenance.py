@@ -84,12 +84,19 @@ STAGES = ("counted_lines", "cleaned_rows", "rejected_rows", "dim_date", "dim_air
 
 def run_full_refresh(spark: SparkSession, input_dir: str, root: str, first: str = FIRST_MONTH,
                      last: str = LAST_MONTH, database: str | None = None) -> tuple[DataFrame, bool]:
-    """Clean, build, check and load a landing in one run; returns per-stage counts and success.
+    """Clean, build, check and load a landing folder in one run; returns per-stage counts and success."""
+    flight_rows, archive_members = read_landed(spark, input_dir)
+    return refresh_landing(flight_rows, archive_members, root, first, last, database)
+
+
+def refresh_landing(flight_rows: DataFrame, archive_members: DataFrame, root: str, first: str = FIRST_MONTH,
+                    last: str = LAST_MONTH, database: str | None = None) -> tuple[DataFrame, bool]:
+    """Clean, build, check and load the given landing tables; returns per-stage counts and success.
 
     The landing is read once: the parsed lines are staged in the checkpoint
     folder, and every later stage reads that stage.
     """
-    flight_rows, archive_members = read_landed(spark, input_dir)
+    spark = flight_rows.sparkSession
     require_kept_columns(flight_rows, archive_members)
     parsed = parse_kept_fields(counted_lines(flight_rows, archive_members)).checkpoint(eager=True)
     cleaned = parsed.where(F.col("FlightDate").isNotNull())

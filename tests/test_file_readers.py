@@ -51,3 +51,52 @@ def test_zip_members_in_any_folder_and_non_csv_skipped(spark):
         ("7/ontime_2023_01_seg0000.zip", "export/2023/OnTime.csv", 1, "2023-01-01", "JFK", "NA"),
         ("7/ontime_2023_01_seg0000.zip", "export/2023/OnTime.csv", 2, None, "SEA", "1.00"),
     ]
+
+
+def made_up_archives() -> str:
+    """Two deliveries of one monthly archive in two folders; the later one revises and adds a line."""
+    import time
+
+    from aerostar.schema import KEPT_COLUMNS
+
+    root = tempfile.mkdtemp(prefix="aerostar-archives-")
+    header = ",".join(KEPT_COLUMNS)
+
+    def flight(date, code, origin, dest, arr):
+        # Made-up flight lines in the kept-column order.
+        values = {"FlightDate": date, "Marketing_Airline_Network": code, "IATA_Code_Marketing_Airline": code,
+                  "Origin": origin, "Dest": dest, "ArrDelay": arr, "Cancelled": "0.00", "Diverted": "0.00"}
+        return ",".join(values.get(c, "") for c in KEPT_COLUMNS)
+
+    def archive(folder, name, lines):
+        os.makedirs(f"{root}/{folder}", exist_ok=True)
+        with zipfile.ZipFile(f"{root}/{folder}/{name}", "w") as z:
+            z.writestr("readme.html", "<html>made-up notes</html>")
+            z.writestr("OnTime_2023_1.csv", "\n".join([header, *lines]) + "\n")
+
+    archive("a", "ontime_2023_01_seg0000.zip", [flight("2023-01-02", "AA", "JFK", "LAX", "10.00")])
+    time.sleep(1.1)
+    archive("b", "ontime_2023_01_seg0000.zip", [flight("2023-01-02", "AA", "JFK", "LAX", "12.00"),
+                                                 flight("2023-01-03", "DL", "SEA", "JFK", "-1.00")])
+    return root
+
+
+def test_landing_from_archives_feeds_the_star(spark):
+    from aerostar.operators.clean import cleaned_rows
+    from aerostar.operators.star import build_star
+    from aerostar.sources.archives import landing_from_archives
+
+    lines, members = landing_from_archives(spark, made_up_archives())
+    assert members.count() == 4 and members.where("header_line IS NULL").count() == 2
+    star = build_star(cleaned_rows(lines, members))
+    facts = sorted((str(r["flight_date"]), float(r["arr_delay"])) for r in star.fact.collect())
+    assert facts == [("2023-01-02", 12.0), ("2023-01-03", -1.0)]
+
+
+def test_refresh_command_reads_archives(spark):
+    from aerostar.cli import main
+    from aerostar.sources import warehouse as store
+
+    target = tempfile.mkdtemp(prefix="aerostar-wh-")
+    assert main(["refresh", "--archives", made_up_archives(), "--warehouse", target]) == 0
+    assert store.read_star(spark, target).fact.count() == 2
