@@ -159,3 +159,10 @@ def test_hostile_values_become_nulls_and_violations(spark):
     assert star.fact.where("arr_delay IS NULL").count() == 1
     assert [r["file_month"] for r in archive_landing_lag(spark, folder).collect()] == [None]
     assert misfiled_month_rows(spark, folder).count() == 0
+
+
+def test_line_table_without_a_kept_column_fails_naming_it(spark, landing):
+    flight_rows, members = read_landed(spark, landing)
+    with pytest.raises(MissingColumnsError) as err:
+        cleaned_rows(flight_rows.drop("Distance", "TaxiIn"), members)
+    assert "Distance" in str(err.value) and "TaxiIn" in str(err.value)
