@@ -166,3 +166,19 @@ def test_line_table_without_a_kept_column_fails_naming_it(spark, landing):
     with pytest.raises(MissingColumnsError) as err:
         cleaned_rows(flight_rows.drop("Distance", "TaxiIn"), members)
     assert "Distance" in str(err.value) and "TaxiIn" in str(err.value)
+
+
+def test_raw_profile_findings(spark, landing):
+    from aerostar.plans.quality import profile_raw_flights
+
+    got = {(r["finding"], r["column_name"]): (r["affected"], r["total"], r["pct"])
+           for r in profile_raw_flights(spark, landing).collect()}
+    assert got == {
+        ("padded_header", "Operating_Airline "): (2, 2, 100.0),
+        ("unnamed_column", None): (2, 2, 100.0),
+        ("diversion_group", "Div1-Div5"): (6, 9, 100.0),
+        ("cancellation_code_when_not_cancelled", "CancellationCode"): (8, 8, 100.0),
+        ("arr_delay_when_cancelled", "ArrDelay"): (1, 1, 100.0),
+        ("dep_delay_when_cancelled", "DepDelay"): (1, 1, 100.0),
+        ("unparsed_flight_date", "FlightDate"): (1, 9, 11.11),
+    }
