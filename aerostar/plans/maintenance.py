@@ -274,7 +274,8 @@ LOAD_WAREHOUSE_SQL = STAR_SQL + LOAD_CHECKS_BODY_SQL + """
 SELECT constraint_name AS check_name, CAST(violations AS BIGINT) AS violations, violations = 0 AS passed
 FROM load_checks"""
 
-RUN_FULL_REFRESH_SQL = STAR_SQL + LOAD_CHECKS_BODY_SQL + """
+RUN_FULL_REFRESH_SQL = STAR_SQL + LOAD_CHECKS_BODY_SQL + """,
+stages AS (
 SELECT 'counted_lines' AS stage, COUNT(*) AS rows FROM lines
 UNION ALL SELECT 'cleaned_rows', COUNT(*) FROM cleaned
 UNION ALL SELECT 'rejected_rows', (SELECT COUNT(*) FROM lines) - (SELECT COUNT(*) FROM fact)
@@ -282,4 +283,6 @@ UNION ALL SELECT 'dim_date', COUNT(*) FROM dim_date
 UNION ALL SELECT 'dim_airline', COUNT(*) FROM dim_airline
 UNION ALL SELECT 'dim_airport', COUNT(*) FROM dim_airport
 UNION ALL SELECT 'fact_flight', COUNT(*) FROM fact
-UNION ALL SELECT 'failed_checks', COUNT_IF(violations > 0) FROM load_checks"""
+UNION ALL SELECT 'failed_checks', COUNT_IF(violations > 0) FROM load_checks
+)
+SELECT stage, CAST(rows AS BIGINT) AS rows FROM stages"""

@@ -266,7 +266,7 @@ SELECT year, quarter, airline_name, flights, avg_arr_delay,
 FROM means ORDER BY year, quarter, rank, airline_name"""
 
 ORIGIN_CANCELLATION_RATE_SQL = STAR_SQL + """
-SELECT a.airport_code, a.state_name, COUNT(*) AS flights, COUNT_IF(f.cancelled = 1) AS cancellations,
+SELECT a.airport_code, a.state_name, COUNT(*) AS flights, CAST(COUNT_IF(f.cancelled = 1) AS BIGINT) AS cancellations,
   CAST(100 * COUNT_IF(f.cancelled = 1) AS DOUBLE) / COUNT(*) AS cancelled_pct
 FROM fact f JOIN dim_airport a ON f.origin_key = a.airport_key
 GROUP BY a.airport_code, a.state_name ORDER BY a.airport_code"""
@@ -277,14 +277,14 @@ GROUP BY 1, 2 ORDER BY 1, 2"""
 
 ROUTE_DELAY_SUMMARY_SQL = STAR_SQL + f"""
 SELECT o.airport_code AS origin_code, d.airport_code AS dest_code, COUNT(*) AS flights,
-  {_mean('f.arr_delay')} AS avg_arr_delay, COUNT_IF(f.cancelled = 1) AS cancellations
+  {_mean('f.arr_delay')} AS avg_arr_delay, CAST(COUNT_IF(f.cancelled = 1) AS BIGINT) AS cancellations
 FROM fact f JOIN dim_airport o ON f.origin_key = o.airport_key JOIN dim_airport d ON f.dest_key = d.airport_key
 GROUP BY 1, 2 ORDER BY 1, 2"""
 
 
 ON_TIME_PERFORMANCE_SQL = STAR_SQL + """
 SELECT flight_month, airline_name, COUNT(*) AS flights,
-  COUNT_IF(cancelled = 0 AND diverted = 0 AND arr_delay < 15) AS on_time_flights,
+  CAST(COUNT_IF(cancelled = 0 AND diverted = 0 AND arr_delay < 15) AS BIGINT) AS on_time_flights,
   CAST(100 * COUNT_IF(cancelled = 0 AND diverted = 0 AND arr_delay < 15) AS DOUBLE) / COUNT(*) AS on_time_pct
 FROM fact JOIN dim_airline USING (airline_key)
 GROUP BY flight_month, airline_name ORDER BY flight_month, airline_name"""
