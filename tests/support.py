@@ -68,3 +68,13 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
         missing = [r for r in e if r not in a][:5]
         extra = [r for r in a if r not in e][:5]
         raise AssertionError(f"{len(a)} rows vs {len(e)} expected; missing {missing}; unexpected {extra}")
+
+
+# Spark type names as DuckDB spells the same types.
+SQL_TYPE_NAMES = {"string": "VARCHAR", "bigint": "BIGINT", "int": "INTEGER", "smallint": "SMALLINT",
+                  "double": "DOUBLE", "date": "DATE", "boolean": "BOOLEAN", "timestamp_ntz": "TIMESTAMP"}
+
+
+def sql_types(df) -> list[str]:
+    """A DataFrame's column types in DuckDB's spelling, e.g. DECIMAL(7,2)."""
+    return [SQL_TYPE_NAMES.get(t, t.upper()) for _, t in df.dtypes]

@@ -6,7 +6,7 @@ import importlib
 
 import pytest
 
-from support import assert_same_rows, data_dir, duck_over, normalize, rows_of
+from support import assert_same_rows, data_dir, duck_over, normalize, rows_of, sql_types
 
 MODULES = ("reports", "slices", "modeling", "quality", "dashboards", "maintenance", "steps")
 # Jobs whose function name differs from their SQL constant's name.
@@ -40,6 +40,7 @@ def test_job_matches_reference_sql(spark, folder, job, sql):
     df = job(spark, landing)
     relation = duck_over(landing).sql(sql)
     assert df.columns == relation.columns
+    assert sql_types(df) == [str(t) for t in relation.types]
     assert_same_rows(rows_of(df), [tuple(r) for r in rows_of_duck(relation)])
 
 
