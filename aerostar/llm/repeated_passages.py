@@ -31,7 +31,7 @@ MIN_CELL_BITS = 20
 # The cells are merged in this many parts per row.
 PARTS = 64
 # A task hands on its cells whenever it has gathered this many windows.
-GATHERED_WINDOWS = 1 << 22
+GATHERED_WINDOWS = 1 << 21
 
 
 def _cells(codes: np.ndarray, row: int, bits: int) -> np.ndarray:
@@ -132,10 +132,10 @@ def remove_repeated_passages(
     """
     spark = documents.sparkSession
     source = documents.select(documents[key].alias(key), documents[text].alias("text"),
-                              F.xxhash64(documents[text]).alias("text code"))
-    # Parquet takes about two bytes per window of prose, so this is about four cells each.
-    wanted = max(2 * scanned_file_bytes(documents), 1).bit_length() - 1 or MAX_CELL_BITS
-    bits = min(max(wanted, MIN_CELL_BITS), MAX_CELL_BITS)
+                              F.xxhash64(documents[text]).bitwiseAND(0xFFFFFFFF).alias("text code"))
+    # Parquet takes about four bytes per window of prose, so this is two to four cells each.
+    wanted = scanned_file_bytes(documents).bit_length() - 1
+    bits = min(max(wanted, MIN_CELL_BITS), MAX_CELL_BITS) if wanted > 0 else MAX_CELL_BITS
     sketch = spark.sparkContext.broadcast(build_sketch(source.select("text"), bits, window))
 
     def estimate(texts: pa.Array) -> tuple:
@@ -151,32 +151,44 @@ def remove_repeated_passages(
                 _, second = words.windows(window, which=1)
                 _, first, count = np.unique(codes, return_index=True, return_counts=True)
                 owner = np.searchsorted(words.first, at[first], side="right") - 1
+                place = (batch.column(1).to_numpy()[low:high][owner] << 31) + at[first] - words.first[owner]
+                place[count > 1] = -1
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(codes[first].view(np.int64)), pa.array(second[hit][first].view(np.int64)),
-                     pa.array(count), batch.column(1).slice(low, high - low).take(pa.array(owner)),
-                     pa.array((at[first] - words.first[owner]).astype(np.int32))],
-                    names=["a", "b", "n", "text code", "at"])
+                    [pa.array(codes[first].view(np.int64)), pa.array(second[hit][first].astype(np.uint32).view(np.int32)),
+                     pa.array(place)], names=["a", "b", "place"])
 
-    # A window that stands alone belongs to one text, and no other text equals that one.
+    # A window is its 96-bit code; its place is half a text code and the window's first word.
+    # One that a run of texts holds twice has no place, so it never counts as standing alone.
     alone = (
         source.select("text", "text code")
-        .mapInArrow(candidates, "a long, b long, n long, `text code` long, at int")
+        .mapInArrow(candidates, "a long, b int, place long")
         .groupBy("a", "b")
-        .agg(F.sum("n").alias("n"), F.min("text code").alias("text code"), F.min("at").alias("at"))
-        .filter("n = 1")
+        .agg(F.count("*").alias("n"), F.min("place").alias("place"))
+        .filter("n = 1 AND place >= 0")
+        .select(F.shiftright("place", 31).alias("text code"), F.struct("a", F.expr("int(place & 2147483647) AS at")).alias("one"))
         .groupBy("text code")
-        .agg(F.collect_list("at").alias("alone"))
+        .agg(F.collect_list("one").alias("alone"))
     )
-    joined = source.join(alone, "text code", "left")
+    # Joined on the two halves of the code: then both sides are shuffled for the join itself,
+    # and adaptive execution can split the partition of a text with very many copies.
+    halves = lambda table: table.withColumns({
+        "upper": F.shiftright("text code", 16), "lower": F.col("text code").bitwiseAND(0xFFFF)})
+    joined = halves(source).join(halves(alone).drop("text code"), ["upper", "lower"], "left")
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for low, high in runs(batch.column(1)):
                 keys, texts, single = (batch.column(i).slice(low, high - low) for i in range(3))
-                words, at, _, _ = estimate(texts)
+                words, at, codes, _ = estimate(texts)
                 owner = np.repeat(np.arange(len(single)), single.value_lengths().fill_null(0).to_numpy())
-                lone = single.flatten().to_numpy(zero_copy_only=False).astype(np.int64) + words.first[owner]
-                at = np.setdiff1d(at, lone, assume_unique=True)
+                ones = single.flatten()
+                place = words.first[owner] + ones.field("at").to_numpy()
+                # Another text may share the half code, so the window itself must agree.
+                found = np.searchsorted(at, place)
+                known = found < len(at)
+                found, code = found[known], ones.field("a").to_numpy().view(np.uint64)[known]
+                lone = found[(at[found] == place[known]) & (codes[found] == code)]
+                at = np.delete(at, lone)
                 yield pa.RecordBatch.from_arrays([keys, *without_words(words, covered(len(words.starts), at, at + window))],
                                                  names=[key, "n_words", "n_removed", "kept_text"])
 
