@@ -145,16 +145,21 @@ def runs(texts: pa.Array, limit: int = RUN_BYTES) -> Iterator[tuple[int, int]]:
 
 
 def split_words(texts: pa.Array, letters: np.ndarray = NOT_SPACE, lower: bool = False) -> Words:
-    """Find the words of every text; ``lower`` makes the codes ignore the case of A-Z."""
+    """Find the words of every text; ``lower`` makes the codes ignore the case of A-Z.
+
+    ``letters`` gives each byte its class: 0 for what separates words, and a
+    word is a run of one other class.
+    """
     data, offsets = text_buffer(texts)
-    inside = np.zeros(len(data) + 2, dtype=bool)
-    inside[1:-1] = letters[data]
+    kinds = np.zeros(len(data) + 2, dtype=np.uint8)
+    kinds[1:-1] = letters[data]
+    inside = kinds[1:-1] > 0
+    begins, ends = inside & (kinds[1:-1] != kinds[:-2]), inside & (kinds[1:-1] != kinds[2:])
     filled = offsets[:-1] < offsets[1:]
-    begins, ends = inside[1:-1] & ~inside[:-2], inside[1:-1] & ~inside[2:]
     edge = offsets[:-1][filled]
-    begins[edge] = inside[1:-1][edge]
+    begins[edge] = inside[edge]
     edge = offsets[1:][filled] - 1
-    ends[edge] = inside[1:-1][edge]
+    ends[edge] = inside[edge]
     starts, stops = np.flatnonzero(begins), np.flatnonzero(ends) + 1
     codes = span_codes(_byte_values(lower)[data], starts, stops)
     return Words(data, offsets, starts, stops, np.searchsorted(starts, offsets), codes)
@@ -212,7 +217,7 @@ def map_texts(
     of text, so memory stays bounded whatever the batch size.
     """
     source = table.select(*columns, text.alias("the text"))
-    schema = T.StructType(source.schema.fields[:-1] + T._parse_datatype_string(made).fields)
+    schema = T.StructType(source.schema.fields[:-1] + T.StructType.fromDDL(made).fields)
     names = schema.fieldNames()
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
