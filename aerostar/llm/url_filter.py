@@ -37,6 +37,37 @@ RULES = (
     Rule("block", "com", "/de/"),
 )
 
+# Words in the names of sites that training data should not come from: gambling, adult
+# content, pill shops, advertising and tracking, spam, fraud.
+UNWANTED_SITES = (
+    "casino", "poker", "jackpot", "slots", "betting", "bets", "roulette", "winbig", "adult", "porn", "xxx", "sexcam",
+    "escort", "adult-dating", "adult-videos", "pills", "viagra", "pharma-discount", "cheap-meds", "adserver", "ads", "banner-clicks", "track", "tracker",
+    "popunder", "spam", "linkfarm", "seo-links", "warez", "keygen", "payday-loan", "replica-watches",
+)
+WANTED_SITES = (
+    "news", "daily-post", "library", "museum", "university", "school", "science", "physics", "history", "archive",
+    "journal", "review", "weather", "recipes", "kitchen", "garden", "travel", "city-guide", "maps", "transport",
+    "football", "chess", "music", "theatre", "cinema", "books", "poetry", "language", "dictionary", "wiki", "docs",
+    "software", "forum", "questions", "health", "hospital", "council", "parliament", "law", "court", "bank", "economy",
+    "farming", "forest", "rivers", "birds", "astronomy", "engineering", "homework", "family", "community", "workshop",
+    "photography", "painting", "walking", "cycling", "railway", "harbour", "energy", "climate",
+)
+
+
+def example_addresses(spark: SparkSession) -> DataFrame:
+    """The labelled addresses that the model learns from by default: sites named by the words above.
+
+    Both kinds of site get the same host endings and paths, so that only names tell them apart.
+    """
+    sites = [(name, "block") for name in UNWANTED_SITES] + [(name, "allow") for name in WANTED_SITES]
+    forms = F.array(*[F.lit(form) for form in (
+        "http://%s.com/en/12", "https://www.%s.net/fr/3456.html", "http://blog.%s.org/de/789/", "https://m.the-%s.example.com/es/1")])
+    return (
+        spark.createDataFrame(sites, "name string, verdict string")
+        .select("name", "verdict", F.explode(forms).alias("form"))
+        .select(F.replace("form", F.lit("%s"), F.col("name")).alias("url"), "verdict")
+    )
+
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
     """Host, A-Z in lower case, and path of an address; both empty when it has no ``://``."""
@@ -94,13 +125,7 @@ def judge_addresses(
                          F.coalesce(verdict, learned).alias("verdict"), "score")
 
 
-def rule_examples(pages: DataFrame, url: str = "url", rules: tuple[Rule, ...] = RULES) -> DataFrame:
-    """Addresses that a rule decides, with its verdict: labelled examples for the model."""
-    decided = matching_rule(*host_and_path(pages[url]), rules)[1]
-    return pages.select(pages[url].alias("url"), decided.alias("verdict")).dropna()
-
-
 def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Verdict for every page; the model learns from addresses that the rules decide."""
+    """Verdict for the address of every page."""
     pages = spark.read.parquet(f"{folder}/pages.parquet").select("page_id", "url")
-    return judge_addresses(pages, rule_examples(pages))
+    return judge_addresses(pages, example_addresses(spark))

@@ -1,4 +1,4 @@
-from aerostar.llm.url_filter import judge_addresses, rule_examples
+from aerostar.llm.url_filter import example_addresses, judge_addresses
 
 URLS = {
     1: ("https://Sub.Example.ORG/es/9?x=/y", "sub.example.org", "/es/9", "example.org/es/", "block"),
@@ -16,7 +16,7 @@ URLS = {
 
 def test_parts_and_rules(spark):
     pages = spark.createDataFrame([(k, v[0], "clash") for k, v in URLS.items()], "page_id long, url string, host string")
-    rows = {r.page_id: r for r in judge_addresses(pages, rule_examples(pages)).collect()}
+    rows = {r.page_id: r for r in judge_addresses(pages, example_addresses(spark)).collect()}
     for key, (_, host, path, rule, verdict) in URLS.items():
         row = rows[key]
         assert (row.host, row.path, row.rule) == (host, path, rule)
