@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 from aerostar.llm.words import map_texts, text_array
 
 # Distinct pieces that a worker remembers before it starts afresh.
-REMEMBERED_PIECES = 300_000
+REMEMBERED_PIECES = 200_000
 _NO_RULE = np.iinfo(np.int64).max
 
 
@@ -186,20 +186,25 @@ def read_definition(path: str | None = None) -> str:
 
 
 def encode_texts(
-    documents: DataFrame, columns: list[Column], text: str = "text", tokenizer: str | None = None
+    documents: DataFrame, columns: list[Column], text: str = "text", tokenizer: str | None = None, decoded: bool = False
 ) -> DataFrame:
     """Add ``token_ids`` to ``columns``: the tokens of the whole text.
 
     ``tokenizer`` is the path of a tokenizer file. The names of special tokens
     in a text are encoded as those tokens. A null or empty text has no tokens.
+    With ``decoded``, a column of that name holds the text that the tokens
+    decode to, made in the same pass.
     """
     shared = documents.sparkSession.sparkContext.broadcast(read_definition(tokenizer))
 
     def encode(texts: pa.Array) -> list:
-        tokens, offsets = _tokenizer(shared.value).encode(texts.fill_null("").to_pylist())
-        return [pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(tokens))]
+        ready = _tokenizer(shared.value)
+        tokens, offsets = ready.encode(texts.fill_null("").to_pylist())
+        lists = pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(tokens))
+        return [lists, ready.decode(tokens, offsets)] if decoded else [lists]
 
-    return map_texts(documents, columns, documents[text], encode, "token_ids array<int>")
+    made = "token_ids array<int>" + ", decoded string" * decoded
+    return map_texts(documents, columns, documents[text], encode, made)
 
 
 def decode_texts(encoded: DataFrame, tokens: str = "token_ids", tokenizer: str | None = None) -> DataFrame:
@@ -224,7 +229,7 @@ def decode_texts(encoded: DataFrame, tokens: str = "token_ids", tokenizer: str |
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Token count of every document, with digests of its tokens and of the text they decode to."""
     documents = spark.read.parquet(f"{folder}/documents.parquet")
-    decoded = decode_texts(encode_texts(documents, [documents["doc_id"]]))
+    decoded = encode_texts(documents, [documents["doc_id"]], decoded=True)
     ids = F.array_join(F.col("token_ids").cast("array<string>"), " ")
     return decoded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"),
                           F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -15,11 +15,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from aerostar.config import scanned_file_bytes
-from aerostar.llm.words import covered, map_texts, runs, span_sums, split_words, text_array
+from aerostar.llm.words import RUN_BYTES, covered, is_member, mix, runs, span_sums, split_words, text_array
 
 WINDOW_WORDS = 35
 ROWS = 2
@@ -31,7 +33,7 @@ MIN_CELL_BITS = 20
 # The cells are merged in this many parts per row.
 PARTS = 64
 # A task hands on its cells whenever it has gathered this many windows.
-GATHERED_WINDOWS = 1 << 21
+GATHERED_WINDOWS = 1 << 22
 
 
 def _cells(codes: np.ndarray, row: int, bits: int) -> np.ndarray:
@@ -150,50 +152,66 @@ def remove_repeated_passages(
                 words, at, codes, hit = estimate(batch.column(0).slice(low, high - low))
                 _, second = words.windows(window, which=1)
                 _, first, count = np.unique(codes, return_index=True, return_counts=True)
-                owner = np.searchsorted(words.first, at[first], side="right") - 1
-                place = (batch.column(1).to_numpy()[low:high][owner] << 31) + at[first] - words.first[owner]
-                place[count > 1] = -1
+                text_code = batch.column(1).to_numpy()[low:high]
+                text_code = text_code[np.searchsorted(words.first, at[first], side="right") - 1]
+                text_code[count > 1] = -1
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(codes[first].view(np.int64)), pa.array(second[hit][first].astype(np.uint32).view(np.int32)),
-                     pa.array(place)], names=["a", "b", "place"])
+                     pa.array(text_code)], names=["a", "b", "text code"])
 
-    # A window is its 96-bit code; its place is half a text code and the window's first word.
-    # One that a run of texts holds twice has no place, so it never counts as standing alone.
+    # A window is its 96-bit code. One that a run of texts holds twice names no text, so it
+    # never counts as standing alone.
     alone = (
         source.select("text", "text code")
-        .mapInArrow(candidates, "a long, b int, place long")
+        .mapInArrow(candidates, "a long, b int, `text code` long")
         .groupBy("a", "b")
-        .agg(F.count("*").alias("n"), F.min("place").alias("place"))
-        .filter("n = 1 AND place >= 0")
-        .select(F.shiftright("place", 31).alias("text code"), F.struct("a", F.expr("int(place & 2147483647) AS at")).alias("one"))
+        .agg(F.count("*").alias("n"), F.min("text code").alias("text code"))
+        .filter("n = 1 AND `text code` >= 0")
         .groupBy("text code")
-        .agg(F.collect_list("one").alias("alone"))
+        .agg(F.collect_list("a").alias("alone"))
     )
-    # Joined on the two halves of the code: then both sides are shuffled for the join itself,
-    # and adaptive execution can split the partition of a text with very many copies.
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = pa.Codec("zstd")
+        for batch in batches:
+            keys, texts, codes = batch.columns
+            data = texts.fill_null("").cast(pa.binary())
+            packed = pa.array([codec.compress(x.as_buffer(), asbytes=True) for x in data], pa.binary())
+            yield pa.RecordBatch.from_arrays([keys, packed, pc.binary_length(data), codes], names=names)
+
+    # Texts meet their lone windows by a join, and travel there compressed. It is on the two
+    # halves of the code: then both sides are shuffled for the join itself, and adaptive
+    # execution can split the partition of a text with very many copies.
+    names = [key, "packed", "size", "text code"]
+    fields = source.schema.fields
+    schema = T.StructType([fields[0], *T.StructType.fromDDL("packed binary, size int").fields, fields[2]])
     halves = lambda table: table.withColumns({
-        "upper": F.shiftright("text code", 16), "lower": F.col("text code").bitwiseAND(0xFFFF)})
-    joined = halves(source).join(halves(alone).drop("text code"), ["upper", "lower"], "left")
+        "upper": F.shiftright("text code", 16), "lower": F.col("text code").bitwiseAND(0xFFFF)}).drop("text code")
+    joined = halves(source.mapInArrow(pack, schema)).join(halves(alone), ["upper", "lower"], "left")
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = pa.Codec("zstd")
         for batch in batches:
-            for low, high in runs(batch.column(1)):
-                keys, texts, single = (batch.column(i).slice(low, high - low) for i in range(3))
+            sizes = np.append(0, np.cumsum(batch.column(2).to_numpy(), dtype=np.int64))
+            low = 0
+            while low < batch.num_rows:
+                high = max(low + 1, int(np.searchsorted(sizes, sizes[low] + RUN_BYTES, side="right")) - 1)
+                keys, packed, size, lone = (column.slice(low, high - low) for column in batch.columns)
+                texts = pa.array([codec.decompress(x.as_buffer(), n, asbytes=True)
+                                  for x, n in zip(packed, size.to_pylist())], pa.binary())
                 words, at, codes, _ = estimate(texts)
-                owner = np.repeat(np.arange(len(single)), single.value_lengths().fill_null(0).to_numpy())
-                ones = single.flatten()
-                place = words.first[owner] + ones.field("at").to_numpy()
-                # Another text may share the half code, so the window itself must agree.
-                found = np.searchsorted(at, place)
-                known = found < len(at)
-                found, code = found[known], ones.field("a").to_numpy().view(np.uint64)[known]
-                lone = found[(at[found] == place[known]) & (codes[found] == code)]
-                at = np.delete(at, lone)
+                # Another text may share the half code; then these windows are not among its own.
+                owner = np.searchsorted(words.first, at, side="right") - 1
+                lone_owner = np.repeat(np.arange(len(lone)), lone.value_lengths().fill_null(0).to_numpy())
+                lone_codes = lone.flatten().to_numpy().view(np.uint64)
+                mine = codes + mix(owner.astype(np.uint64))
+                at = at[~is_member(np.sort(lone_codes + mix(lone_owner.astype(np.uint64))), mine)]
                 yield pa.RecordBatch.from_arrays([keys, *without_words(words, covered(len(words.starts), at, at + window))],
                                                  names=[key, "n_words", "n_removed", "kept_text"])
+                low = high
 
     schema = source.select(key).schema.add("n_words", "long").add("n_removed", "long").add("kept_text", "string")
-    return joined.select(key, "text", "alone").mapInArrow(remove, schema)
+    return joined.select(key, "packed", "size", "alone").mapInArrow(remove, schema)
 
 
 def without_words(words, gone: np.ndarray) -> list[pa.Array]:
