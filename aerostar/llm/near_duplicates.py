@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerostar.llm.components import connected_components, stored
-from aerostar.llm.words import is_member, map_texts, mix, split_words
+from aerostar.llm.words import is_member, map_texts, mix, runs, split_words
 
 SIMILAR_PERCENT = 80
 SHINGLE_WORDS = 2
@@ -131,8 +131,10 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def links(rows: pa.Table) -> pa.RecordBatch:
         unit, node, texts = (column.combine_chunks() for column in rows.columns)
         texts = texts.chunk(0) if isinstance(texts, pa.ChunkedArray) else texts
-        codes, offsets = shingle_sets(texts)
-        signature, node, unit = signatures(codes, offsets), node.to_numpy(), unit.to_numpy(zero_copy_only=False)
+        sets = [shingle_sets(texts.slice(low, high - low)) for low, high in runs(texts)]
+        codes, signature = np.concatenate([x[0] for x in sets]), np.concatenate([signatures(*x) for x in sets])
+        offsets = np.append(0, np.cumsum(np.concatenate([np.diff(x[1]) for x in sets])))
+        node, unit = node.to_numpy(), unit.to_numpy(zero_copy_only=False)
         cuts = np.append(np.flatnonzero(np.append(True, unit[1:] != unit[:-1])), len(unit))
         found = [(low + one, low + other) for low, high in zip(cuts[:-1], cuts[1:])
                  for one, other in links_within(codes, offsets[low : high + 1], signature[low:high])]

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import types as T
 
 # Texts are handled in runs of about this many bytes; a longer text is a run of its own.
-RUN_BYTES = 1 << 20
+RUN_BYTES = 1 << 19
 
 _BYTES = np.arange(256)
 # Words are whatever stands between ASCII white space.
@@ -63,7 +63,7 @@ def _power_tables(factor: int, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of an odd factor and of its inverse modulo 2**64, at least ``size`` of each."""
     known = _powers.get(factor)
     if known is None or len(known[0]) < size:
-        size = 1 << max(20, int(size - 1).bit_length())
+        size = 1 << max(16, int(size - 1).bit_length())
         tables = []
         for base in (factor, pow(factor, -1, _MODULUS)):
             steps = np.full(size, base, dtype=np.uint64)
@@ -213,7 +213,7 @@ def map_texts(
 ) -> DataFrame:
     """Add to ``columns`` what ``compute`` returns for a run of whole texts.
 
-    ``made`` names and types the computed columns. Runs hold about a megabyte
+    ``made`` names and types the computed columns. Runs hold about half a megabyte
     of text, so memory stays bounded whatever the batch size.
     """
     source = table.select(*columns, text.alias("the text"))
