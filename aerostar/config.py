@@ -19,7 +19,6 @@ DEFAULT_BROADCAST_ROWS = 1_000_000
 # Stored input bytes (compressed) per range when a job sorts or numbers a whole table.
 PARTITION_INPUT_BYTES_CONF = "aerostar.partition.inputBytes"
 DEFAULT_PARTITION_INPUT_BYTES = 128 * 1024 * 1024
-MAX_RANGE_PARTITIONS = 100_000
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -79,7 +78,7 @@ def range_partitions(df) -> int:
     base = int(spark.conf.get("spark.sql.shuffle.partitions"))
     per_range = int(spark.conf.get(PARTITION_INPUT_BYTES_CONF, str(DEFAULT_PARTITION_INPUT_BYTES)))
     wanted = -(-scanned_file_bytes(df) // per_range)
-    return max(base, min(wanted, MAX_RANGE_PARTITIONS))
+    return max(base, wanted)
 
 
 def broadcast_row_limit(spark: SparkSession) -> int:

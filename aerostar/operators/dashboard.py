@@ -69,7 +69,7 @@ def dashboard_airline_panel(star: Star, selections: DataFrame) -> DataFrame:
         F.sum("flights").alias("flights"), F.sum("arr_delay_sum").alias("arr_delay_sum")
     ).checkpoint(eager=True)
     months = totals.select("yyyymm").distinct()
-    picked = selection_months(selections, months).join(totals, "yyyymm")
+    picked = lookup_join(selection_months(selections, months), totals, "yyyymm")
     return (
         picked.groupBy("selection_id", "airline_name")
         .agg(F.sum("flights").cast("long").alias("flights"),
@@ -95,7 +95,7 @@ def dashboard_cross_filter(star: Star, months: Iterable[tuple[int, int]] = ((202
         F.sum("arr_delay").alias("arr_delay_sum"),
         count_flag("cancelled").alias("cancellations"),
         *[F.sum(c).alias(c) for c in SHEET_CAUSES],
-    )
+    ).checkpoint(eager=True)
     # The grand total exists even when nothing is selected: 0 flights, no mean, no share.
     grand = rows.sparkSession.range(1).select(F.lit(3).alias("g"))
     total = grand.join(grouped.where(F.col("g") == 3), "g", "left")

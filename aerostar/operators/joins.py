@@ -32,9 +32,7 @@ def scanned_bytes(df: DataFrame) -> int | None:
 
 def broadcast_byte_limit(spark) -> int:
     """Spark's own broadcast threshold in bytes (-1 when broadcasting is switched off)."""
-    value = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760")
-    digits = "".join(ch for ch in value if ch.isdigit() or ch == "-")
-    return int(digits or "-1")
+    return int(spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold())
 
 
 def fits_broadcast(small: DataFrame, limit: int | None = None) -> bool:
@@ -42,12 +40,15 @@ def fits_broadcast(small: DataFrame, limit: int | None = None) -> bool:
 
     A plain file scan is judged by the bytes it reads against Spark's broadcast
     threshold; any other table must have at most ``limit`` rows (the session's
-    limit by default), which a small counting job checks.
+    limit by default), which a small counting job checks. Nothing is broadcast
+    when the session switches broadcasting off.
     """
     spark = small.sparkSession
     scanned = scanned_bytes(small)
     threshold = broadcast_byte_limit(spark)
-    if scanned is not None and 0 <= scanned <= threshold:
+    if threshold < 0:
+        return False
+    if scanned is not None and scanned <= threshold:
         return True
     limit = broadcast_row_limit(spark) if limit is None else limit
     return small.limit(limit + 1).count() <= limit

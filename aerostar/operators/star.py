@@ -86,20 +86,22 @@ def number_facts(fact_with_lineage: DataFrame) -> DataFrame:
     return number_large(fact_with_lineage, FACT_KEY_ORDER, "flight_key")
 
 
-def conform_fact(fact: DataFrame) -> DataFrame:
+def conform_fact(fact: DataFrame, strict: bool = False) -> DataFrame:
     """Fact columns in warehouse order, narrowed to warehouse types.
 
-    A measure too large for its decimal type becomes null; the column-rule
-    check reports it on the unnarrowed values before anything is written.
+    A measure too large for its decimal type becomes null; a load finds such
+    values beforehand, by the range rules on the unnarrowed values, and
+    refuses to write. Where no such check runs, ``strict`` makes them stop the job.
     """
-    narrowed = set(MEASURE_NAMES.values())
+    lenient = set() if strict else set(MEASURE_NAMES.values())
     return fact.select(*[
-        (F.col(name).try_cast(dtype) if name in narrowed else F.col(name).cast(dtype)).alias(name)
+        (F.col(name).try_cast(dtype) if name in lenient else F.col(name).cast(dtype)).alias(name)
         for name, dtype in FACT_TYPES
     ])
 
 
-def build_star(cleaned: DataFrame, with_flight_key: bool = True, dims: Dimensions | None = None) -> Star:
+def build_star(cleaned: DataFrame, with_flight_key: bool = True, dims: Dimensions | None = None,
+               strict: bool = False) -> Star:
     """Dimensions and fact from cleaned rows.
 
     The fact is numbered once, on unnarrowed values kept as ``fact_values``
@@ -113,4 +115,4 @@ def build_star(cleaned: DataFrame, with_flight_key: bool = True, dims: Dimension
         values = number_facts(values)
     else:
         values = values.withColumn("flight_key", F.lit(None).cast("long"))
-    return Star(dims.dim_date, dims.dim_airline, dims.dim_airport, conform_fact(values), values)
+    return Star(dims.dim_date, dims.dim_airline, dims.dim_airport, conform_fact(values, strict), values)

@@ -7,7 +7,8 @@ with dynamic partition overwrite, so untouched month folders are never
 rewritten. New dates, airlines and airports are added to the dimensions
 after the existing keys, which never change. Rebuilt facts are numbered after
 the largest key of the untouched months, so running the same refresh twice
-writes the same rows.
+writes the same rows. A touched month may end up empty. The refreshed tables are
+committed under the new landing state, so nothing takes them for the old one.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from aerostar.operators.dimensions import Dimensions, build_dimensions
 from aerostar.operators.joins import lookup_join
 from aerostar.operators.keys import number_large
 from aerostar.operators.star import FACT_KEY_ORDER, build_fact, conform_fact, fact_candidates
+from aerostar.plans.landing import build_key_for
 from aerostar.sources import warehouse as store
 from aerostar.sources.landed import latest_members
 
@@ -89,7 +91,7 @@ def apply_redeliveries(
     untouched_top = before.fact.where(~F.col("flight_month").isin(touched)).agg(
         F.coalesce(F.max("flight_key"), F.lit(0))).first()[0]
     rebuilt = number_large(build_fact(in_touched, dims, keep_lineage=True), FACT_KEY_ORDER, "flight_key")
-    rebuilt = conform_fact(rebuilt.withColumn("flight_key", F.col("flight_key") + F.lit(untouched_top)))
+    rebuilt = conform_fact(rebuilt.withColumn("flight_key", F.col("flight_key") + F.lit(untouched_top)), strict=True)
 
     for name, table in (("dim_date", dims.dim_date), ("dim_airline", dims.dim_airline),
                         ("dim_airport", dims.dim_airport)):
@@ -97,6 +99,14 @@ def apply_redeliveries(
     (rebuilt.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy("flight_month").parquet(store.table_path(root, run, "fact_flight")))
 
+    # A month that has lost its last fact gets no rows to overwrite it with, so it is emptied by itself.
+    filled = {row[0] for row in rebuilt.select("flight_month").distinct().collect()}
+    nothing = rebuilt.drop("flight_month").limit(0)
+    for month in touched:
+        if month not in filled:
+            nothing.write.mode("overwrite").parquet(f"{store.table_path(root, run, 'fact_flight')}/flight_month={month}")
+    store.commit_revision(spark, root, run, build_key_for(archive_members, flight_rows))
+
     after = store.read_star(spark, root, run).fact.where(F.col("flight_month").isin(touched))
     counted_after = after.groupBy("flight_month").agg(F.count(F.lit(1)).alias("rows_after"))
     months = spark.createDataFrame([(m,) for m in touched], "flight_month date")

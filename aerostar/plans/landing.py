@@ -26,7 +26,7 @@ from aerostar.operators.clean import cleaned_rows
 from aerostar.operators.star import Star, build_star
 from aerostar.schema import DELAY_CAUSE_COLUMNS, KEPT_COLUMNS, NULL_TOKENS, TEXT_COLUMNS, ZERO_IF_MISSING
 from aerostar.sources.landed import read_landed, read_table
-from aerostar.sources.warehouse import committed_run, landing_digest, read_star, write_star
+from aerostar.sources.warehouse import committed_run, files_digest, landing_digest, read_star, write_star
 
 
 def _code_version() -> str:
@@ -60,18 +60,23 @@ def warehouse_root_for(spark: SparkSession, input_dir: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/aerostar/warehouse/{key}"
 
 
-def build_key_for(archive_members: DataFrame) -> str:
-    return f"{landing_digest(archive_members)}-{CODE_VERSION}"
+def build_key_for(archive_members: DataFrame, flight_rows: DataFrame | None = None) -> str:
+    """Names a landing state and code version: a star is reused only while neither has changed.
+
+    With ``flight_rows``, a change of the lines alone gives another key too.
+    """
+    lines = "" if flight_rows is None else f"-{files_digest([archive_members, flight_rows])}"
+    return f"{landing_digest(archive_members)}{lines}-{CODE_VERSION}"
 
 
 def warehouse_star(spark: SparkSession, input_dir: str, root: str | None = None) -> Star:
     """The stored star of a landing folder, built and committed first if it is not there yet."""
     root = root or warehouse_root_for(spark, input_dir)
     flight_rows, archive_members = read_landed(spark, input_dir)
-    build_key = build_key_for(archive_members)
+    build_key = build_key_for(archive_members, flight_rows)
     run = committed_run(spark, root, build_key)
     if run is None:
-        star = build_star(cleaned_rows(flight_rows, archive_members), with_flight_key=True)
+        star = build_star(cleaned_rows(flight_rows, archive_members), with_flight_key=True, strict=True)
         run = write_star(star, root, build_key)
     return read_star(spark, root, run)
 

@@ -49,6 +49,15 @@ def register_tables(spark: SparkSession, root: str, run: str, database: str) ->
             spark.catalog.recoverPartitions(qualified)
 
 
+def oversized_values(star: Star) -> list[tuple[str, int]]:
+    """Fact columns with values that their warehouse type cannot hold, and how many each has."""
+    if star.fact_values is None:
+        return []
+    rules = checks.column_rule_violations("fact_flight", star.fact_values)
+    broken = rules.where((F.col("rule") == "range") & (F.col("violations") > 0))
+    return [(row["column_name"], row["violations"]) for row in broken.collect()]
+
+
 def load_star(star: Star, root: str, build_key: str, first: str = FIRST_MONTH, last: str = LAST_MONTH,
               database: str | None = None) -> LoadResult:
     """Check a built star and write it only when every check passes.
@@ -59,9 +68,17 @@ def load_star(star: Star, root: str, build_key: str, first: str = FIRST_MONTH, l
     """
     report = checks.load_checks(star, first, last).checkpoint(eager=True)
     failed = report.where(~F.col("passed")).count()
-    if failed:
+    too_large = oversized_values(star)
+    for column, rows in too_large:
+        log.error("column %s: %d values outside the range of its type", column, rows)
+    if failed or too_large:
         return LoadResult(report, False, None)
     run = store.write_star(star, root, build_key)
+    written = store.read_star(star.fact.sparkSession, root, run)
+    for row in checks.table_row_counts(written).collect():
+        log.info("table %s: %d rows", row["table_name"], row["rows"])
+    for row in checks.partition_row_counts(written.fact).collect():
+        log.info("flights of %s: %d rows", row["flight_month"] or "all months", row["rows"])
     if database:
         register_tables(star.fact.sparkSession, root, run, database)
     return LoadResult(report, True, run)
@@ -74,7 +91,7 @@ def load_warehouse(spark: SparkSession, input_dir: str, root: str | None = None)
     """
     flight_rows, archive_members = read_landed(spark, input_dir)
     star = build_star(cleaned_rows(flight_rows, archive_members), with_flight_key=True)
-    result = load_star(star, root or scratch_folder(spark, "warehouse"), build_key_for(archive_members))
+    result = load_star(star, root or scratch_folder(spark, "warehouse"), build_key_for(archive_members, flight_rows))
     return result.checks
 
 
@@ -101,7 +118,7 @@ def refresh_landing(flight_rows: DataFrame, archive_members: DataFrame, root: st
     parsed = parse_kept_fields(counted_lines(flight_rows, archive_members)).checkpoint(eager=True)
     cleaned = parsed.where(F.col("FlightDate").isNotNull())
     star = build_star(cleaned, with_flight_key=True)
-    result = load_star(star, root, build_key_for(archive_members), first, last, database)
+    result = load_star(star, root, build_key_for(archive_members, flight_rows), first, last, database)
     is_fact = (F.col("FlightDate").isNotNull() & F.col("IATA_Code_Marketing_Airline").isNotNull()
                & F.col("Origin").isNotNull() & F.col("Dest").isNotNull())
     # One pass over the staged lines for the three line counts.

@@ -23,6 +23,8 @@ works on local disk, HDFS or object stores.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -79,12 +81,24 @@ def mark(spark: SparkSession, path: str) -> None:
 
 
 def commits(spark: SparkSession, root: str) -> list[tuple[str, str]]:
-    """Committed (run, build_key) pairs, oldest first."""
-    pairs = []
+    """Committed (run, build_key) pairs, oldest first.
+
+    A run that was refreshed in place has a marker for each revision; only the
+    last one says what it holds now.
+    """
+    latest: dict[str, tuple[int, str]] = {}
     for name in list_names(spark, f"{root.rstrip('/')}/{COMMITS}"):
-        run, _, key = name.partition("@")
-        pairs.append((run, key))
-    return pairs
+        revision, _, key = name.partition("@")
+        run, _, number = revision.partition("+")
+        latest[run] = max(latest.get(run, (-1, "")), (int(number or 0), key))
+    return [(run, latest[run][1]) for run in sorted(latest)]
+
+
+def commit_revision(spark: SparkSession, root: str, run: str, build_key: str) -> None:
+    """Say that a committed run, refreshed in place, now holds another landing state."""
+    folder = f"{root.rstrip('/')}/{COMMITS}"
+    revisions = [n for n in list_names(spark, folder) if n.startswith((f"{run}@", f"{run}+"))]
+    mark(spark, f"{folder}/{run}+{len(revisions):06}@{build_key}")
 
 
 def committed_run(spark: SparkSession, root: str, build_key: str | None = None) -> str | None:
@@ -170,6 +184,24 @@ def read_star(spark: SparkSession, root: str, run: str | None = None) -> Star:
     return Star(read["dim_date"], read["dim_airline"], read["dim_airport"], fact)
 
 
+def files_digest(tables: list[DataFrame]) -> str:
+    """A short id of the stored files that some tables read: their paths, sizes and modification times.
+
+    A table that reads no files is identified by its rows instead.
+    """
+    digest = hashlib.sha1()
+    for table in tables:
+        files = sorted(table.inputFiles())
+        for path in files:
+            fs, p = hadoop_fs(table.sparkSession, path)
+            status = fs.getFileStatus(p)
+            digest.update(f"{path} {status.getLen()} {status.getModificationTime()}\n".encode())
+        if not files:
+            row = table.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*table.columns).cast("decimal(38,0)"))).first()
+            digest.update(f"{row[0]} {row[1]}\n".encode())
+    return digest.hexdigest()[:16]
+
+
 def landing_digest(archive_members: DataFrame) -> str:
     """A short id of a landing state: which members landed when.
 

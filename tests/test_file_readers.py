@@ -100,3 +100,12 @@ def test_refresh_command_reads_archives(spark):
     target = tempfile.mkdtemp(prefix="aerostar-wh-")
     assert main(["refresh", "--archives", made_up_archives(), "--warehouse", target]) == 0
     assert store.read_star(spark, target).fact.count() == 2
+
+
+def test_doubled_quotes_and_commas_inside_quotes_are_kept(spark, tmp_path):
+    """The line is made up for the test."""
+    from aerostar.sources.delimited import scan_csv
+
+    (tmp_path / "a.csv").write_text('City,State\n"Foo ""X"" Bay, ST",b\n')
+    row = scan_csv(spark, str(tmp_path), ("City", "State")).first()
+    assert (row["City"], row["State"]) == ('Foo "X" Bay, ST', "b")
