@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from aerostar.functions.measures import count_flag, exact_mean, share_pct
+from aerostar.functions.measures import count_flag, exact_mean, mean_of_sums, share_pct
 from aerostar.operators.filters import DateLike, filter_cancelled, filter_date_range, filter_day_airline
 from aerostar.operators.joins import lookup_join
 from aerostar.operators.star import Star
@@ -113,6 +113,23 @@ def monthly_delay_trend(fact: DataFrame) -> DataFrame:
     )
 
 
+def monthly_delay_trend_by_origin_state(star: Star) -> DataFrame:
+    """Mean arrival delay per month and state of the origin airport; null for airports without a state.
+
+    Flights are summed per month and airport before airports are looked up.
+    """
+    by_airport = star.fact.groupBy(
+        F.year("flight_date").cast("smallint").alias("year"), F.month("flight_date").cast("smallint").alias("month"),
+        "origin_key").agg(F.sum("arr_delay").alias("minutes"), F.count(F.lit(1)).alias("flights"))
+    states = star.dim_airport.select(F.col("airport_key").alias("origin_key"), F.col("state_code").alias("origin_state"))
+    return (
+        lookup_join(by_airport, states, "origin_key")
+        .groupBy("year", "month", "origin_state")
+        .agg(mean_of_sums("minutes", "flights").alias("avg_arr_delay"))
+        .orderBy("year", "month", "origin_state")
+    )
+
+
 def kpi_total_flights(fact: DataFrame) -> DataFrame:
     return fact.agg(F.count(F.lit(1)).alias("total_flights"))
 

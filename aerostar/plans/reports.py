@@ -64,6 +64,11 @@ def monthly_delay_trend(spark: SparkSession, input_dir: str) -> DataFrame:
     return analytics.monthly_delay_trend(warehouse_star(spark, input_dir).fact)
 
 
+def monthly_delay_trend_by_origin_state(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Mean arrival delay per month and origin state."""
+    return analytics.monthly_delay_trend_by_origin_state(warehouse_star(spark, input_dir))
+
+
 def delay_causes_by_quarter(spark: SparkSession, input_dir: str) -> DataFrame:
     """Mean minutes of four delay causes per quarter number, long form."""
     return analytics.delay_causes_by_quarter(warehouse_star(spark, input_dir).fact)
@@ -212,6 +217,11 @@ SELECT CAST(year(flight_date) AS SMALLINT) AS year, CAST(month(flight_date) AS S
   {_mean('arr_delay')} AS avg_arr_delay
 FROM fact GROUP BY 1, 2 ORDER BY 1, 2"""
 
+MONTHLY_DELAY_TREND_BY_ORIGIN_STATE_SQL = STAR_SQL + f"""
+SELECT CAST(year(flight_date) AS SMALLINT) AS year, CAST(month(flight_date) AS SMALLINT) AS month,
+  state_code AS origin_state, {_mean('arr_delay')} AS avg_arr_delay
+FROM fact JOIN dim_airport ON origin_key = airport_key GROUP BY 1, 2, 3 ORDER BY 1, 2, 3"""
+
 
 def _long_causes(causes: tuple[str, ...], value: str, mean: bool) -> str:
     parts = []
