@@ -56,6 +56,16 @@ def scratch_folder(spark: SparkSession, name: str) -> str:
     return f"{root}/aerostar/{name}/{new_run_id()}"
 
 
+def staged(df, name: str):
+    """A DataFrame written once as Parquet under the shared checkpoint folder and read back.
+
+    Later steps read only the columns they use, and the lineage ends here.
+    """
+    path = scratch_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def scanned_file_bytes(df) -> int:
     """Bytes of the stored files a DataFrame's plan reads (its file-scan leaves)."""
     leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()

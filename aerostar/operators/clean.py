@@ -20,10 +20,10 @@ from aerostar.schema import (
     TEXT_COLUMNS,
     ZERO_IF_MISSING,
 )
-from aerostar.sources.landed import counted_lines, latest_members
+from aerostar.sources.landed import in_source_order, latest_members, lines_of
 
 # Columns that travel with each cleaned line to keep its source order and origin.
-LINEAGE_COLUMNS = ("member_id", "line_no", "member_path", "archive_name", "member_rank")
+LINEAGE_COLUMNS = ("member_id", "line_no", "member_path", "archive_name", "source_position")
 
 
 class MissingColumnsError(ValueError):
@@ -71,15 +71,15 @@ def cleaned_rows(
     check_headers: bool = True,
     extra_text: tuple[str, ...] = (),
 ) -> DataFrame:
-    """Cleaned rows of the latest deliveries, with member path, archive name and rank kept for ordering.
+    """Cleaned rows of the latest deliveries, with member path, archive name and source position.
 
     The latest-delivery list is small (one row per member file); it is staged
     once and serves both the header check and the line join.
     """
-    latest = latest_members(archive_members).checkpoint(eager=True)
+    latest = in_source_order(latest_members(archive_members)).checkpoint(eager=True)
     if check_headers:
         require_kept_columns(flight_rows, archive_members, latest)
-    return clean_lines(counted_lines(flight_rows, archive_members, latest), extra_text)
+    return clean_lines(lines_of(flight_rows, latest), extra_text)
 
 
 def clean_flight_rows(flight_rows: DataFrame, archive_members: DataFrame) -> DataFrame:

@@ -155,26 +155,23 @@ def airline_pairs(cleaned: DataFrame) -> DataFrame:
     return number_small(pairs, ["first_seen"], "pair_key").select("pair_key", "airline_code", "airline_name")
 
 
-# Origins stack before destinations: the role sits above every source order.
-_STACK_ROLE_SHIFT = 61
-
-
 def airport_union(cleaned: DataFrame) -> DataFrame:
     """Airports from all origins stacked before all destinations; the first row per code wins."""
 
-    def role(r: int, code: str, city: str, state: str, state_name: str) -> DataFrame:
-        position = F.shiftleft(F.lit(r).cast("long"), _STACK_ROLE_SHIFT) + source_order()
-        return cleaned.select(
-            F.col(code).alias("airport_code"), F.col(city).alias("city"), F.col(state).alias("state_code"),
-            F.col(state_name).alias("state_name"), position.alias("stack_position"),
+    def place(role: int, side: str):
+        return F.struct(
+            F.lit(role).alias("role"), F.col(side).alias("airport_code"), F.col(f"{side}CityName").alias("city"),
+            F.col(f"{side}State").alias("state_code"), F.col(f"{side}StateName").alias("state_name"),
+            source_order().alias("seen"),
         )
 
-    stack = role(0, "Origin", "OriginCityName", "OriginState", "OriginStateName").unionByName(
-        role(1, "Dest", "DestCityName", "DestState", "DestStateName")
-    ).where(F.col("airport_code").isNotNull())
-    firsts = stack.groupBy("airport_code").agg(F.min("stack_position").alias("stack_position"))
-    places = lookup_join(stack, firsts, ["airport_code", "stack_position"], "left_semi").dropDuplicates(
-        ["airport_code"])
-    return number_small(places, ["stack_position"], "airport_key").select(
+    stack = cleaned.select(F.inline(F.array(place(0, "Origin"), place(1, "Dest")))).where(
+        F.col("airport_code").isNotNull())
+    # At most two rows per code, staged so that neither the size check nor the join reads the lines again.
+    per_role = stack.groupBy("airport_code", "role").agg(F.min("seen").alias("seen"))
+    firsts = per_role.groupBy("airport_code").agg(
+        F.min("role").alias("role"), F.min_by("seen", "role").alias("seen")).checkpoint(eager=True)
+    places = lookup_join(stack, firsts, ["airport_code", "role", "seen"], "left_semi").dropDuplicates(["airport_code"])
+    return number_small(places, ["role", "seen"], "airport_key").select(
         "airport_key", "airport_code", "city", "state_code", "state_name"
     )

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from aerostar.config import checkpoint_root, range_partitions
+from aerostar.config import range_partitions, staged
 
 _POSITION_BITS = 33  # monotonically_increasing_id keeps the row's position in its low 33 bits
 
@@ -38,8 +38,6 @@ def number_large(
     ``order`` must be a total order up to rows that are identical copies; which
     copy gets which of its consecutive numbers does not matter.
     """
-    spark = df.sparkSession
-    checkpoint_root(spark)
     n = partitions or range_partitions(df)
     tie = "_number_tie"
     ranged = (
@@ -51,15 +49,15 @@ def number_large(
     )
     # Written to shared storage: partitions and positions are fixed from here on,
     # so the count pass and the numbering pass see the same rows in the same place.
-    staged = ranged.checkpoint(eager=True)
+    stored = staged(ranged, "numbered")
     part = F.shiftright("_number_pos", _POSITION_BITS).alias("_number_part")
-    counts = staged.groupBy(part).agg(F.count(F.lit(1)).alias("_number_rows"))
+    counts = stored.groupBy(part).agg(F.count(F.lit(1)).alias("_number_rows"))
     before = Window.orderBy("_number_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
         "_number_part", F.coalesce(F.sum("_number_rows").over(before), F.lit(0)).alias("_number_offset")
     )
     # One row per partition: a bounded broadcast.
-    keyed = staged.join(
+    keyed = stored.join(
         F.broadcast(offsets), F.shiftright("_number_pos", _POSITION_BITS) == F.col("_number_part")
     )
     within = F.col("_number_pos").bitwiseAND(F.lit((1 << _POSITION_BITS) - 1))

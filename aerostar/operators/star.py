@@ -20,7 +20,7 @@ from aerostar.operators.keys import number_large
 from aerostar.schema import FACT_TYPES, MEASURE_NAMES
 
 # Order in which fact keys are numbered: month, then source order.
-FACT_KEY_ORDER = ["flight_month", "member_rank", "line_no"]
+FACT_KEY_ORDER = ["flight_month", "source_position"]
 
 
 @dataclass(frozen=True)
@@ -56,8 +56,8 @@ def fact_candidates(cleaned: DataFrame) -> DataFrame:
 def build_fact(cleaned: DataFrame, dims: Dimensions, keep_lineage: bool = False) -> DataFrame:
     """Fact rows with date, airline, origin and destination keys; no flight_key yet.
 
-    With ``keep_lineage`` each row keeps its member id, member rank and line
-    number: the source order that numbering needs, and the line it came from.
+    With ``keep_lineage`` each row keeps the line it came from and that line's
+    position in source order, which numbering needs.
     """
     rows = fact_candidates(cleaned)
     dates = dims.dim_date.select(F.col("calendar_date").alias("FlightDate"), "date_key")
@@ -68,7 +68,7 @@ def build_fact(cleaned: DataFrame, dims: Dimensions, keep_lineage: bool = False)
     for table, on in ((dates, "FlightDate"), (airlines, "IATA_Code_Marketing_Airline"),
                       (origins, "Origin"), (dests, "Dest")):
         keyed = lookup_join(keyed, table, on, "inner")
-    lineage = [c for c in ("member_id", "member_rank", "line_no") if keep_lineage and c in keyed.columns]
+    lineage = ["member_id", "line_no", "source_position"] if keep_lineage else []
     return keyed.select(
         *lineage,
         "date_key",

@@ -20,12 +20,11 @@ from pyspark.sql import functions as F
 
 from aerostar.operators.clean import clean_lines
 from aerostar.operators.dimensions import Dimensions, build_dimensions
-from aerostar.operators.joins import lookup_join
 from aerostar.operators.keys import number_large
 from aerostar.operators.star import FACT_KEY_ORDER, build_fact, conform_fact, fact_candidates
 from aerostar.plans.landing import build_key_for
 from aerostar.sources import warehouse as store
-from aerostar.sources.landed import latest_members
+from aerostar.sources.landed import in_source_order, latest_members, lines_of
 
 
 def cutoff_literal(archive_members: DataFrame, cutoff: str | dt.datetime):
@@ -34,12 +33,6 @@ def cutoff_literal(archive_members: DataFrame, cutoff: str | dt.datetime):
     return F.lit(text).cast(archive_members.schema["landed_at"].dataType)
 
 
-def member_lines(flight_rows: DataFrame, members: DataFrame) -> DataFrame:
-    """Lines of the given members, with each member's path, archive and (when known) rank."""
-    lineage = [c for c in ("member_id", "archive_name", "member_path", "member_rank") if c in members.columns]
-    return lookup_join(flight_rows, members.select(*lineage), "member_id")
-
-
 def extend_dimension(existing: DataFrame, candidates: DataFrame, code: str, key: str, order: str) -> DataFrame:
     """Existing rows unchanged, plus candidate rows of new codes keyed after the largest existing key."""
     top = existing.agg(F.coalesce(F.max(key), F.lit(0)).alias("top")).first()["top"]
@@ -72,22 +65,21 @@ def apply_redeliveries(
     run = store.current_build(spark, root)
     before = store.read_star(spark, root, run)
     latest_before = latest_members(archive_members.where(F.col("landed_at") <= cutoff))
-    latest_after = latest_members(archive_members).checkpoint(eager=True)
+    latest_after = in_source_order(latest_members(archive_members)).checkpoint(eager=True)
     arrived = latest_after.where(F.col("landed_at") > cutoff)
     superseded = latest_before.join(latest_after.select("member_id"), "member_id", "left_anti")
-    movers = arrived.select("member_id", "archive_name", "member_path", "member_rank").unionByName(
-        superseded.select("member_id", "archive_name", "member_path", "member_rank"))
-    touched_rows = fact_candidates(clean_lines(member_lines(flight_rows, movers)))
+    movers = arrived.select("member_id").unionByName(superseded.select("member_id")).checkpoint(eager=True)
+    touched_rows = fact_candidates(clean_lines(lines_of(flight_rows, movers)))
     touched = sorted(r[0] for r in touched_rows.select(F.trunc("FlightDate", "month")).distinct().collect())
     if not touched:
         return spark.createDataFrame([], "flight_month date, rows_before bigint, rows_after bigint")
     counted_before = (before.fact.where(F.col("flight_month").isin(touched)).groupBy("flight_month")
                       .agg(F.count(F.lit(1)).alias("rows_before")).checkpoint(eager=True))
 
-    current_lines = clean_lines(member_lines(flight_rows, latest_after))
+    current_lines = clean_lines(lines_of(flight_rows, latest_after))
     in_touched = current_lines.where(F.trunc("FlightDate", "month").isin(touched))
     dims = extended_dimensions(Dimensions(before.dim_date, before.dim_airline, before.dim_airport),
-                               clean_lines(member_lines(flight_rows, arrived)))
+                               clean_lines(lines_of(flight_rows, arrived)))
     untouched_top = before.fact.where(~F.col("flight_month").isin(touched)).agg(
         F.coalesce(F.max("flight_key"), F.lit(0))).first()[0]
     rebuilt = number_large(build_fact(in_touched, dims, keep_lineage=True), FACT_KEY_ORDER, "flight_key")

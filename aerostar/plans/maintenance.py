@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerostar.config import scratch_folder
+from aerostar.config import scratch_folder, staged
 from aerostar.operators import checks, summaries
 from aerostar.operators.clean import cleaned_rows, parse_kept_fields, require_kept_columns
 from aerostar.operators.star import Star, build_star
@@ -23,7 +23,7 @@ from aerostar.plans.landing import STAR_SQL, build_key_for, warehouse_star
 from aerostar.plans.modeling import CHECK_FOREIGN_KEYS_SQL, CHECK_UNIQUE_KEYS_SQL
 from aerostar.schema import FIRST_MONTH, LAST_MONTH, MAX_LENGTHS, TABLE_COMMENTS, TABLE_NAMES
 from aerostar.sources import warehouse as store
-from aerostar.sources.landed import counted_lines, read_landed
+from aerostar.sources.landed import in_source_order, latest_members, lines_of, read_landed
 
 log = logging.getLogger(__name__)
 
@@ -114,8 +114,9 @@ def refresh_landing(flight_rows: DataFrame, archive_members: DataFrame, root: st
     folder, and every later stage reads that stage.
     """
     spark = flight_rows.sparkSession
-    require_kept_columns(flight_rows, archive_members)
-    parsed = parse_kept_fields(counted_lines(flight_rows, archive_members)).checkpoint(eager=True)
+    latest = in_source_order(latest_members(archive_members)).checkpoint(eager=True)
+    require_kept_columns(flight_rows, archive_members, latest)
+    parsed = staged(parse_kept_fields(lines_of(flight_rows, latest)), "parsed-lines")
     cleaned = parsed.where(F.col("FlightDate").isNotNull())
     star = build_star(cleaned, with_flight_key=True)
     result = load_star(star, root, build_key_for(archive_members, flight_rows), first, last, database)

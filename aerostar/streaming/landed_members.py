@@ -1,7 +1,8 @@
 """Continuous ingest of landed archive members.
 
 Member rows (one per member of a landed archive) arrive as a stream in landing
-order; the lines of each member are in the landed flight-lines table. One
+order; the lines of each member are in the landing folder's flight-lines table,
+which each micro-batch reads anew. One
 Structured Streaming query keeps three logs under a state folder, each written
 per micro-batch into its own ``batch_id`` partition:
 
@@ -17,6 +18,10 @@ Each batch reads only its own members' lines: their ids go into the scan as a
 filter Parquet can push down, so no batch scans the whole line table or the
 fact log.
 
+A member can be announced before its lines are in that table. Its batch then
+fails with ``LinesNotLandedError`` and nothing of it is recorded as seen, so the
+restarted query takes the member up again.
+
 A replayed batch (after a stop) rewrites exactly its own partitions, so with
 the query's checkpoint a restart neither loses nor repeats anything. The
 current facts are the fact log restricted to current members (a superseded
@@ -34,7 +39,7 @@ from pyspark.sql import functions as F
 from aerostar.operators.clean import clean_lines
 from aerostar.operators.joins import lookup_join
 from aerostar.operators.star import fact_candidates
-from aerostar.sources.landed import latest_members
+from aerostar.sources.landed import FLIGHT_ROWS, latest_members, lines_of, read_table
 from aerostar.sources.warehouse import path_exists
 
 MEMBER_SCHEMA = ("member_id bigint, archive_name string, member_path string, header_line string, "
@@ -44,6 +49,10 @@ FACT_LOG_COLUMNS = ("member_id", "line_no", "flight_date", "airline_code", "orig
                     "arr_delay", "cancelled", "flight_month")
 
 
+class LinesNotLandedError(RuntimeError):
+    """Raised when a member was announced but its lines have not reached the line table."""
+
+
 @dataclass(frozen=True)
 class StreamPaths:
     state: str
@@ -81,8 +90,7 @@ def member_facts(flight_rows: DataFrame, members: DataFrame) -> DataFrame:
     """
     ids = [r["member_id"] for r in members.select("member_id").distinct().collect()]
     lines = flight_rows.where(F.col("member_id").isin(ids))
-    lines = lookup_join(lines, members.select("member_id", "archive_name", "member_path"), "member_id")
-    facts = fact_candidates(clean_lines(lines))
+    facts = fact_candidates(clean_lines(lines_of(lines, members.select("member_id", "archive_name", "member_path"))))
     return facts.select(
         "member_id",
         "line_no",
@@ -96,6 +104,17 @@ def member_facts(flight_rows: DataFrame, members: DataFrame) -> DataFrame:
     )
 
 
+def require_lines(flight_rows: DataFrame, members: DataFrame) -> None:
+    """Fail when a CSV member that is longer than its header line has no lines in the table yet."""
+    header_bytes = F.octet_length("header_line") + F.lit(len("\r\n"))
+    ids = [r["member_id"] for r in members.where(F.col("byte_size") > header_bytes).select("member_id").collect()]
+    landed = {r["member_id"] for r in flight_rows.where(F.col("member_id").isin(ids)).select("member_id")
+              .distinct().collect()}
+    absent = sorted(set(ids) - landed)
+    if absent:
+        raise LinesNotLandedError("lines not landed yet for members: " + ", ".join(map(str, absent)))
+
+
 def monthly_deltas(facts: DataFrame, sign: int) -> DataFrame:
     return facts.groupBy(
         F.year("flight_date").alias("year"), F.month("flight_date").alias("month")
@@ -117,13 +136,15 @@ def _overwrite_batch(df: DataFrame, path: str, batch_id: int, by_month: bool = F
 def apply_batch(flight_rows: DataFrame, paths: StreamPaths, batch: DataFrame, batch_id: int) -> None:
     """Fold one micro-batch of landed members into the three logs."""
     spark = batch.sparkSession
-    arrived = batch.select("member_id", "archive_name", "member_path", "header_line", "landed_at").checkpoint(eager=True)
+    arrived = batch.select("member_id", "archive_name", "member_path", "header_line", "landed_at",
+                           "byte_size").checkpoint(eager=True)
     earlier = _read_log(spark, paths.members, before_batch=batch_id)
     seen = arrived if earlier is None else earlier.select(*arrived.columns).unionByName(arrived)
     current_after = latest_members(seen).select("member_id")
     current_before = (latest_members(earlier).select("member_id") if earlier is not None
                       else spark.createDataFrame([], "member_id bigint"))
     counted = arrived.join(current_after, "member_id", "left_semi")
+    require_lines(flight_rows, counted)
     superseded = current_before.join(current_after, "member_id", "left_anti")
 
     new_facts = member_facts(flight_rows, counted)
@@ -140,13 +161,16 @@ def apply_batch(flight_rows: DataFrame, paths: StreamPaths, batch: DataFrame, ba
 def start_member_stream(
     spark: SparkSession,
     feed_dir: str,
-    flight_rows: DataFrame,
+    input_dir: str,
     state_dir: str,
     files_per_batch: int = 1,
     available_now: bool = True,
 ):
     """Start the ingest query over a folder of member rows; returns the StreamingQuery.
 
+    ``input_dir`` is the landing folder with the flight lines; they may keep
+    landing while the query runs.
+
     With ``available_now`` it processes what has landed and stops; otherwise it
     keeps running and picks up new files as they land.
     """
@@ -157,7 +181,8 @@ def start_member_stream(
         .parquet(feed_dir)
     )
     writer = stream.writeStream.foreachBatch(
-        lambda batch, batch_id: apply_batch(flight_rows, paths, batch, batch_id)
+        lambda batch, batch_id: apply_batch(
+            read_table(batch.sparkSession, input_dir, FLIGHT_ROWS), paths, batch, batch_id)
     ).option("checkpointLocation", paths.checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()

@@ -11,6 +11,7 @@ from landing import line, member, write_landing
 
 from aerostar.cli import main
 from aerostar.operators.clean import cleaned_rows
+from aerostar.operators.dimensions import airport_union
 from aerostar.operators.star import build_star
 from aerostar.plans.incremental import apply_redeliveries
 from aerostar.plans.landing import build_key_for, warehouse_star
@@ -66,3 +67,24 @@ def test_a_redelivery_can_empty_a_month(spark):
     assert store.read_star(spark, root).fact.count() == 2
     assert store.committed_run(spark, root, old_key) is None
     assert store.committed_run(spark, root, build_key_for(members, flight_rows)) == run
+
+
+def test_archives_sharing_a_member_path_interleave_by_line_number(spark):
+    members = [member(1, "ontime_2023_01_seg0000.zip", "OnTime.csv", "2023-02-05 10:00:00"),
+               member(2, "ontime_2023_01_seg0001.zip", "OnTime.csv", "2023-02-05 10:00:00"),
+               member(3, "ontime_2023_01_seg0002.zip", "Earlier.csv", "2023-02-05 10:00:00")]
+
+    def of_airline(member_id, line_no, code):
+        return line(member_id, line_no, FlightDate="2023-01-01", IATA_Code_Marketing_Airline=code, Origin=f"O{code}",
+                    Dest=f"D{code}", ArrDelay=f"{line_no}.00")
+
+    lines = [of_airline(1, 2, "A"), of_airline(1, 9, "B"), of_airline(2, 3, "C"), of_airline(2, 9, "D"),
+             of_airline(3, 50, "E")]
+    cleaned = cleaned_rows(*read_landed(spark, write_landing(spark, members, lines)))
+    star = build_star(cleaned)
+    assert [r.airline_code for r in star.dim_airline.orderBy("airline_key").collect()] == ["E", "A", "C", "B", "D"]
+    assert [r.airport_code for r in star.dim_airport.orderBy("airport_key").collect()] == [
+        "OE", "DE", "OA", "DA", "OC", "DC", "OB", "DB", "OD", "DD"]
+    assert [int(r.arr_delay) for r in star.fact.orderBy("flight_key").collect()] == [50, 2, 3, 9, 9]
+    union = [r.airport_code for r in airport_union(cleaned).orderBy("airport_key").collect()]
+    assert union == ["OE", "OA", "OC", "OB", "OD", "DE", "DA", "DC", "DB", "DD"]

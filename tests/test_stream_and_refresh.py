@@ -6,6 +6,7 @@ import datetime as dt
 import tempfile
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from aerostar.operators.analytics import with_airline_name, with_airport_codes
@@ -16,7 +17,7 @@ from aerostar.plans.landing import build_key_for
 from aerostar.sources import warehouse as store
 from aerostar.sources.landed import read_landed
 from aerostar.streaming.landed_members import current_facts, monthly_kpis, start_member_stream
-from landing import small_landing
+from landing import MEMBER_SCHEMA, line, member, small_landing, write_landing
 
 CUTOFF = "2023-03-10 00:00:00"
 D = dt.date
@@ -36,18 +37,18 @@ def batch_facts(spark, landing):
 
 
 def test_stream_retracts_superseded_members_across_a_restart(spark, landing):
-    flight_rows, members = read_landed(spark, landing)
+    members = read_landed(spark, landing)[1]
     feed = tempfile.mkdtemp(prefix="aerostar-feed-")
     state = tempfile.mkdtemp(prefix="aerostar-stream-")
     cutoff = cutoff_literal(members, CUTOFF)
     members.where(F.col("landed_at") <= cutoff).coalesce(1).write.mode("append").parquet(feed)
-    start_member_stream(spark, feed, flight_rows, state).awaitTermination()
+    start_member_stream(spark, feed, landing, state).awaitTermination()
     first = {(r["year"], r["month"]): r["flights"] for r in monthly_kpis(spark, state).collect()}
     # The first January delivery (one line) and the February file's late January line.
     assert first == {(2023, 1): 2, (2023, 2): 2}
 
     members.where(F.col("landed_at") > cutoff).coalesce(1).write.mode("append").parquet(feed)
-    start_member_stream(spark, feed, flight_rows, state).awaitTermination()
+    start_member_stream(spark, feed, landing, state).awaitTermination()
     kpis = {(r["year"], r["month"]): (r["flights"], r["avg_arr_delay"], r["cancelled_flights"])
             for r in monthly_kpis(spark, state).collect()}
     assert kpis == {(2023, 1): (4, pytest.approx(15 / 4), 1), (2023, 2): (2, pytest.approx(13.0), 0)}
@@ -56,11 +57,31 @@ def test_stream_retracts_superseded_members_across_a_restart(spark, landing):
     assert facts == batch_facts(spark, landing)
 
     # Starting again with nothing new changes nothing.
-    start_member_stream(spark, feed, flight_rows, state).awaitTermination()
+    start_member_stream(spark, feed, landing, state).awaitTermination()
     assert {(r["year"], r["month"]): r["flights"] for r in monthly_kpis(spark, state).collect()} == {
         (2023, 1): 4, (2023, 2): 2}
 
 
+def test_stream_takes_lines_that_land_after_it_started(spark):
+    # Made-up flights: the second member is announced before its lines have landed.
+    def flight(member_id, date):
+        return line(member_id, 2, FlightDate=date, IATA_Code_Marketing_Airline="AA", Origin="JFK", Dest="LAX")
+
+    both = [member(1, "ontime_2023_01_seg0000.zip", "a.csv", "2023-02-05 10:00:00"),
+            member(2, "ontime_2023_02_seg0000.zip", "b.csv", "2023-03-05 10:00:00")]
+    folder = write_landing(spark, both, [flight(1, "2023-01-01")])
+    members = spark.createDataFrame(both, MEMBER_SCHEMA)
+    feed, state = tempfile.mkdtemp(prefix="aerostar-feed-"), tempfile.mkdtemp(prefix="aerostar-stream-")
+    members.where("member_id = 1").coalesce(1).write.mode("append").parquet(feed)
+    start_member_stream(spark, feed, folder, state).awaitTermination()
+    members.where("member_id = 2").coalesce(1).write.mode("append").parquet(feed)
+    with pytest.raises(StreamingQueryException, match="lines not landed yet for members: 2"):
+        start_member_stream(spark, feed, folder, state).awaitTermination()
+    write_landing(spark, both, [flight(1, "2023-01-01"), flight(2, "2023-02-01")], folder)
+    start_member_stream(spark, feed, folder, state).awaitTermination()
+    assert sorted(r["member_id"] for r in current_facts(spark, state).collect()) == [1, 2]
+
+
 def test_refresh_rewrites_only_touched_months(spark, landing):
     flight_rows, members = read_landed(spark, landing)
     earlier = members.where(F.col("landed_at") <= cutoff_literal(members, CUTOFF))
