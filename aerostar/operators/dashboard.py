@@ -30,16 +30,17 @@ def monthly_totals(fact: DataFrame, by: Iterable[str] = ()) -> DataFrame:
     )
 
 
-def selection_months(selections: DataFrame, all_months: DataFrame) -> DataFrame:
+def selection_months(selections: DataFrame, all_months: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
     """(selection_id, yyyymm) for every selected month; an empty or null list selects every month.
 
+    ``keep`` names further columns of the selection to carry along.
     ``all_months`` is the one-column table of months with data; it is small
     (one row per month), so it is collected and inlined for empty selections.
     """
     every = sorted(r[0] for r in all_months.collect())
     chosen = F.when(F.coalesce(F.size("months"), F.lit(0)) <= 0, F.array(*[F.lit(m) for m in every]) if every
                     else F.array().cast("array<int>")).otherwise(F.array_distinct("months"))
-    return selections.select("selection_id", F.explode(chosen).alias("yyyymm")).distinct()
+    return selections.select("selection_id", *keep, F.explode(chosen).alias("yyyymm")).distinct()
 
 
 def dashboard_refresh(fact: DataFrame, selections: DataFrame) -> DataFrame:

@@ -60,7 +60,8 @@ def busiest_origins(fact: DataFrame, dim_airport: DataFrame, k: int) -> DataFram
 def filter_airline_origin(spark: SparkSession, input_dir: str) -> DataFrame:
     """Facts of airlines Q7 and KX from the three busiest origins in 2024 Q1."""
     star = warehouse_star(spark, input_dir)
-    origins = busiest_origins(star.fact, star.dim_airport, SLICE_TOP_ORIGINS)
+    # Three codes: fetched once, then plain filter values.
+    origins = [row[0] for row in busiest_origins(star.fact, star.dim_airport, SLICE_TOP_ORIGINS).collect()]
     return filters.filter_airline_origin(
         star.fact, star.dim_airline, star.dim_airport, SLICE_AIRLINES, origins, RANGE_START, RANGE_END
     )
