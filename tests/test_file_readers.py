@@ -102,10 +102,13 @@ def test_refresh_command_reads_archives(spark):
     assert store.read_star(spark, target).fact.count() == 2
 
 
-def test_doubled_quotes_and_commas_inside_quotes_are_kept(spark, tmp_path):
-    """The line is made up for the test."""
-    from aerostar.sources.delimited import scan_csv
-
-    (tmp_path / "a.csv").write_text('City,State\n"Foo ""X"" Bay, ST",b\n')
-    row = scan_csv(spark, str(tmp_path), ("City", "State")).first()
-    assert (row["City"], row["State"]) == ('Foo "X" Bay, ST', "b")
+def test_quotes_commas_and_line_breaks_inside_quotes_are_kept(spark, tmp_path):
+    """The lines are made up for the test."""
+    text = 'City,State\n"Foo ""X"" Bay, ST",b\n"two\nlines",c\nlast,d\n'
+    expected = [(1, 'Foo "X" Bay, ST', "b"), (2, "two\nlines", "c"), (3, "last", "d")]
+    (tmp_path / "a.csv").write_text(text)
+    with zipfile.ZipFile(tmp_path / "a.zip", "w") as z:
+        z.writestr("a.csv", text)
+    for read in (scan_csv, scan_zip_csv):
+        rows = read(spark, str(tmp_path), ("City", "State")).select("line_no", "City", "State").collect()
+        assert sorted(map(tuple, rows)) == expected
