@@ -38,10 +38,17 @@ class LoadResult:
 
 
 def register_tables(spark: SparkSession, root: str, run: str, database: str) -> None:
-    """Describe each stored table in the session catalog, with its comment, as an external table."""
+    """Describe each stored table in the session catalog, with its comment, as an external table.
+
+    Earlier descriptions are replaced. A table of that name that holds data of
+    its own is left alone and stops the registration, since dropping it would
+    delete that data.
+    """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     for name in TABLE_NAMES:
         qualified = f"{database}.{name}"
+        if spark.catalog.tableExists(qualified) and spark.catalog.getTable(qualified).tableType != "EXTERNAL":
+            raise ValueError(f"{qualified} is not an external table")
         spark.sql(f"DROP TABLE IF EXISTS {qualified}")
         spark.catalog.createTable(qualified, path=store.table_path(root, run, name), source="parquet",
                                   description=TABLE_COMMENTS[name])
