@@ -1,41 +1,37 @@
-"""A word-pair language model small enough to broadcast.
-
-Pair counts lie in a log-frequency Bloom filter: a pair seen about 2**k times
-is entered with each of the levels 0 to k, and its count is read back by
-asking for one level after another until the filter says no. The filter has a
-fixed size whatever the corpus; when more pairs were seen than fit, those with
-the lowest counts are left to the single-word probabilities.
-
-Word counts are exact. Those of the most frequent words are broadcast beside
-the filter, and the rest are joined.
+"""A word-pair language model that may be far larger than memory.
+
+Texts are packed into blocks, and the table of counts is cut into parts by the
+codes of words and word pairs. Every block sends each part the distinct codes
+that belong there, with how often its training texts hold them. The part adds
+up what all blocks sent and answers each of them with the totals it needs for
+scoring. So every word and pair counts, however rare, and the work grows in
+proportion to the texts.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from aerostar.llm.components import stored
-from aerostar.llm.words import map_texts, mix, runs, span_sums, split_words
-
-# The filter takes 2**28 bits, 32 MB, in segments that each hold all bits of their pairs.
-FILTER_BITS, SEGMENT_BITS, PROBES = 28, 19, 3
-SEGMENTS = 1 << (FILTER_BITS - SEGMENT_BITS)
-# With this many bits for each entry, about one in a hundred unseen pairs is taken for a seen one.
-BITS_PER_ENTRY = 12
-# At most this many of the most frequent words are broadcast with their counts.
-FREQUENT_WORDS = 1_000_000
+from aerostar.llm.words import mix, runs, span_sums, split_words
+
+# Texts are packed into blocks of about this many bytes; a longer text is a block of its own.
+BLOCK_BYTES = 1 << 23
+# The table of counts has at least this many parts, and one for so many bytes of text.
+LEAST_PARTS, PART_BYTES = 1 << 9, 1 << 25
 # The share of probability that goes by pairs; single words have the rest.
 PAIR_SHARE = 0.3
-# Tasks hand on what they have counted after this many tokens.
-GATHERED_TOKENS = 1 << 22
 
 _END = mix(np.zeros(1, dtype=np.uint64), seed=31)[0]
+_PAIR = np.uint64(1)
 
 
 def tokens_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -49,178 +45,134 @@ def pair_codes(tokens: np.ndarray) -> np.ndarray:
     return mix(np.append(_END, tokens[:-1]) * np.uint64(3) + tokens, seed=33)
 
 
-def _gathered(texts: DataFrame, take, make, schema: str) -> DataFrame:
-    """Apply ``make`` to what ``take`` finds in many runs of texts at once."""
-
-    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting, held = [], 0
-        for batch in batches:
-            for low, high in runs(batch.column(0)):
-                waiting.append(take(batch.column(0).slice(low, high - low)))
-                held += len(waiting[-1])
-                if held >= GATHERED_TOKENS:
-                    yield make(np.concatenate(waiting))
-                    waiting, held = [], 0
-        if held:
-            yield make(np.concatenate(waiting))
+def _planes(numbers: np.ndarray) -> bytes:
+    """Numbers as all their first bytes, then all their second bytes and so on, which compresses well."""
+    return numbers.view(np.uint8).reshape(len(numbers), -1).T.tobytes()
 
-    return texts.mapInArrow(work, schema)
 
+def _numbers(planes: pa.Scalar, kind: type) -> np.ndarray:
+    data = np.frombuffer(planes.as_buffer(), dtype=np.uint8)
+    return np.ascontiguousarray(data.reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
 
-def count_words(texts: DataFrame) -> DataFrame:
-    """Exact count of every token, by its code."""
 
-    def counted(codes: np.ndarray) -> pa.RecordBatch:
-        codes, counts = np.unique(codes, return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(codes.view(np.int64)), pa.array(counts)], names=["word", "n"])
+def pack_texts(texts: DataFrame) -> DataFrame:
+    """Blocks of whole rows as compressed Arrow streams, with the bytes of text in each; ``text`` is column 0."""
 
-    found = _gathered(texts, lambda x: tokens_of(x)[0], counted, "word long, n long")
-    return found.groupBy("word").agg(F.sum("n").alias("n"))
+    def packed(rows: list[pa.RecordBatch], size: int) -> pa.RecordBatch:
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, rows[0].schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+            for batch in rows:
+                stream.write_batch(batch)
+        return pa.RecordBatch.from_arrays([pa.array([size]), pa.array([sink.getvalue().to_pybytes()], pa.binary())],
+                                          names=["size", "rows"])
 
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, held = [], 0
+        for batch in batches:
+            for low, high in runs(batch.column(0)):
+                waiting.append(batch.slice(low, high - low))
+                held += waiting[-1].column(0).nbytes
+                if held >= BLOCK_BYTES:
+                    yield packed(waiting, held)
+                    waiting, held = [], 0
+        if waiting:
+            yield packed(waiting, held)
 
-@dataclass
-class Model:
-    """What every worker needs for scoring."""
-
-    words: np.ndarray
-    counts: np.ndarray
-    tokens: int
-    distinct: int
-    bits: np.ndarray
-
-    def word_counts(self, codes: np.ndarray) -> np.ndarray:
-        """Counts of frequent words; 0 for all others."""
-        if not len(self.words):
-            return np.zeros(len(codes), dtype=np.int64)
-        at = np.minimum(np.searchsorted(self.words, codes), len(self.words) - 1)
-        return np.where(self.words[at] == codes, self.counts[at], 0)
-
-    def pair_counts(self, codes: np.ndarray) -> np.ndarray:
-        """The power of two below each pair's count, read from the filter level by level; 0 if unseen."""
-        found = np.zeros(len(codes), dtype=np.int64)
-        segment, gram = _place(codes)
-        asked, level = np.arange(len(codes)), 0
-        while len(asked) and level < 62:
-            bits = _probes(gram[asked], level) + (segment[asked].astype(np.int64) << SEGMENT_BITS)
-            hit = ((self.bits[bits >> 3] >> (bits & 7).astype(np.uint8)) & 1).all(axis=0)
-            asked = asked[hit]
-            found[asked] = 1 << level
-            level += 1
-        return found
-
+    return texts.mapInArrow(work, "size long, rows binary").withColumn("block", F.monotonically_increasing_id())
 
-def _place(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A pair's segment of the filter, and its 32-bit code within that."""
-    return (codes >> np.uint64(64 - FILTER_BITS + SEGMENT_BITS)).astype(np.int32), codes.astype(np.uint32)
 
+def _opened(rows: pa.Scalar) -> tuple[pa.Table, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """A block's rows, its tokens, the offsets between texts, and its distinct codes in order.
 
-def _probes(gram: np.ndarray, level: int) -> np.ndarray:
-    """The bits, within a segment, that stand for a pair at a level."""
-    codes = mix(gram.astype(np.uint64), seed=40 + level)
-    return np.stack([((codes >> np.uint64(i * SEGMENT_BITS)) & np.uint64((1 << SEGMENT_BITS) - 1)).astype(np.int64)
-                     for i in range(PROBES)])
+    Last comes where among those codes each token's word stands, and after
+    all words each token's pair. Codes of words are even, those of pairs odd.
+    """
+    batches = list(pa.ipc.open_stream(rows.as_buffer()))
+    found = [tokens_of(batch.column(0)) for batch in batches]
+    tokens = np.concatenate([x[0] for x in found])
+    offsets = np.append(0, np.cumsum(np.concatenate([np.diff(x[1]) for x in found])))
+    codes, where = np.unique(np.concatenate([tokens & ~_PAIR, pair_codes(tokens) | _PAIR]), return_inverse=True)
+    return pa.Table.from_batches(batches), tokens, offsets, codes, where
 
 
-def count_pairs(texts: DataFrame, model, tokens: int) -> DataFrame:
-    """Pairs of frequent words by part: their codes and levels (the power of two below each count).
+def count_codes(blocks: DataFrame, parts: int) -> DataFrame:
+    """How often the training texts of all blocks hold each block's distinct words and pairs.
 
-    A part is a slice of one segment of the filter. There are as many as keep
-    one part's pairs in a task's memory.
+    A row has the totals for one block and part, in the order of the codes.
+    The totals of a block's parts, one after another, are those of all its
+    codes. ``distinct`` and ``tokens`` add up to the training texts' distinct
+    words and their tokens.
     """
-    slices = min(1 << max(tokens // (SEGMENTS << 20), 0).bit_length(), 1 << 7)
-
-    def frequent_pairs(texts: pa.Array) -> np.ndarray:
-        codes = tokens_of(texts)[0]
-        known = model.value.word_counts(codes) > 0
-        return pair_codes(codes)[known & np.append(True, known[:-1])]
-
-    def packed(codes: np.ndarray) -> pa.RecordBatch:
-        segment, gram = _place(codes)
-        part = segment.astype(np.uint64) * np.uint64(slices) + ((gram.astype(np.uint64) * np.uint64(slices)) >> np.uint64(32))
-        keys = np.sort((part << np.uint64(32)) | gram)
-        parts, starts = np.unique(keys >> np.uint64(32), return_index=True)
-        pieces = [x.astype(np.uint32).tobytes() for x in np.split(keys, starts[1:])]
-        return pa.RecordBatch.from_arrays([pa.array(parts.astype(np.int32)), pa.array(pieces, pa.binary())], names=["part", "pairs"])
-
-    def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def levels() -> pa.RecordBatch:
-            pairs, counts = np.unique(np.concatenate(waiting), return_counts=True)
-            level = np.log2(counts).astype(np.uint8)
-            order = np.argsort(level, kind="stable")
-            kinds, starts = np.unique(level[order], return_index=True)
-            pieces = [x.tobytes() for x in np.split(pairs[order], starts[1:])]
-            size = [len(x) // 4 for x in pieces]
-            return pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(kinds), current // slices, np.int32)), pa.array(kinds.astype(np.int32)),
-                 pa.array(size, pa.int64()), pa.array(pieces, pa.binary())], names=["segment", "level", "n", "pairs"])
-
-        current, waiting = None, []
-        for batch in batches:
-            for part, pairs in zip(batch.column(0).to_pylist(), batch.column(1)):
-                if part != current and waiting:
-                    yield levels()
-                    waiting = []
-                current = part
-                waiting.append(np.frombuffer(pairs.as_buffer(), dtype=np.uint32))
-        if waiting:
-            yield levels()
-
-    parts = _gathered(texts, frequent_pairs, packed, "part int, pairs binary").repartition("part").sortWithinPartitions("part")
-    return parts.mapInArrow(merged, "segment int, level int, n long, pairs binary")
+    shift = np.uint64(65 - parts.bit_length())
 
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block, rows in zip(batch.column(0).to_pylist(), batch.column(1)):
+                table, _, offsets, codes, where = _opened(rows)
+                learned = np.repeat(table["learned"].to_numpy(), np.diff(offsets))
+                counts = np.bincount(where, weights=np.tile(learned, 2), minlength=len(codes)).astype(np.uint32)
+                part, starts = np.unique(codes >> shift, return_index=True)
+                pieces = [[_planes(x) for x in np.split(numbers, starts[1:])] for numbers in (codes, counts)]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(part.astype(np.int32)), pa.array(np.full(len(part), block)),
+                     *(pa.array(x, pa.binary()) for x in pieces)], names=["part", "block", "codes", "counts"])
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(
+            batch.column(0).to_pylist(), batch.column(1).to_pylist(),
+            (_numbers(x, np.uint64) for x in batch.column(2)), (_numbers(x, np.uint32) for x in batch.column(3))))
+        for part, asked in groupby(rows, itemgetter(0)):
+            _, block, codes, counts = zip(*asked)
+            distinct, where = np.unique(np.concatenate(codes), return_inverse=True)
+            totals = np.bincount(where, weights=np.concatenate(counts)).astype(np.int64)
+            words = totals[(distinct & _PAIR) == 0]
+            # The figures of the whole part stand in its first row.
+            figures = np.zeros((2, len(block)), dtype=np.int64)
+            figures[:, 0] = np.count_nonzero(words), words.sum()
+            answers = np.split(totals[where], np.cumsum([len(x) for x in codes])[:-1])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(block), pa.array(np.full(len(block), part, np.int32)), *map(pa.array, figures),
+                 pa.array([_planes(x) for x in answers], pa.binary())],
+                names=["block", "part", "distinct", "tokens", "totals"])
+
+    asked = blocks.select("block", "rows").mapInArrow(ask, "part int, block long, codes binary, counts binary")
+    return asked.repartition("part").sortWithinPartitions("part").mapInArrow(
+        answer, "block long, part int, distinct long, tokens long, totals binary")
+
+
+def _score(texts: DataFrame) -> DataFrame:
+    """Score the rows (text, key, learned, scored) that are ``scored`` by a model of those that are ``learned``."""
+    blocks = stored(pack_texts(texts), "text-blocks")
+    size = blocks.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
+    counts = stored(count_codes(blocks, max(LEAST_PARTS, 1 << (size // PART_BYTES).bit_length())), "word-and-pair-counts")
+    total, distinct = counts.agg(*(F.coalesce(F.sum(x), F.lit(0)) for x in ("tokens", "distinct"))).first()
+    scale = total + distinct + 1
 
-def build_filter(pairs: DataFrame) -> np.ndarray:
-    """The filter's bits, from as many pairs as fit, the most frequent first."""
-    room, lowest = (1 << FILTER_BITS) // BITS_PER_ENTRY, 0
-    sizes = {r.level: r.n for r in pairs.groupBy("level").agg(F.sum("n").alias("n")).collect()}
-    for level in sorted(sizes, reverse=True):
-        room -= sizes[level] * (level + 1)
-        if room < 0:
-            lowest = level + 1
-            break
+    def scores(rows: pa.Scalar, totals: np.ndarray) -> pa.RecordBatch:
+        table, tokens, offsets, _, where = _opened(rows)
+        counts, pairs = np.split(totals[where], 2)
+        # The first text follows the end of another one, as all others do.
+        before = np.append(counts[-1], counts[:-1])
+        # How much likelier a token is after the one before it than on its own.
+        ratio = PAIR_SHARE * pairs * float(scale) / (np.maximum(before, 1) * (counts + 1.0)) + 1 - PAIR_SHARE
+        gain = np.where(before > 0, np.log10(ratio), 0)
+        base = np.add.reduceat(np.log10((counts + 1.0) / scale), offsets[:-1])
+        found = [np.diff(offsets), span_sums(counts > 0, offsets[:-1], offsets[1:]), base, base + np.add.reduceat(gain, offsets[:-1])]
+        made = pa.RecordBatch.from_arrays([table["key"].combine_chunks(), *map(pa.array, found)], names=names)
+        return made.filter(table["scored"].combine_chunks())
 
-    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def bit_array() -> pa.RecordBatch:
-            packed = np.packbits(bits, bitorder="little").tobytes()
-            return pa.RecordBatch.from_arrays([pa.array([current], pa.int32()), pa.array([packed], pa.binary())],
-                                              names=["segment", "bits"])
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(batch.column(0).to_pylist(), batch.column(2)))
+        for _, block in groupby(rows, itemgetter(0)):
+            packed = next(block)[1]
+            yield scores(packed, np.concatenate([_numbers(x, np.int64) for _, x in block]))
 
-        current, bits = None, None
-        for batch in batches:
-            for segment, level, pairs in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
-                if segment != current:
-                    if current is not None:
-                        yield bit_array()
-                    current, bits = segment, np.zeros(1 << SEGMENT_BITS, dtype=bool)
-                gram = np.frombuffer(pairs.as_buffer(), dtype=np.uint32)
-                for below in range(level + 1):
-                    bits[_probes(gram, below)] = True
-        if current is not None:
-            yield bit_array()
-
-    fitting = pairs.filter(F.col("level") >= lowest).select("segment", "level", "pairs")
-    filled = fitting.repartition("segment").sortWithinPartitions("segment").mapInArrow(fill, "segment int, bits binary")
-    whole, width = np.zeros((1 << FILTER_BITS) // 8, dtype=np.uint8), (1 << SEGMENT_BITS) // 8
-    for segment, bits in filled.toLocalIterator():
-        whole[segment * width : (segment + 1) * width] = np.frombuffer(bits, dtype=np.uint8)
-    return whole
-
-
-def _frequent(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Codes and counts of the most frequent words, in order of code: all above a count that lets them fit."""
-    size = F.floor(F.log2("n") * 8)
-    room, least = FREQUENT_WORDS, None
-    for kind, words in counts.groupBy(size.alias("size")).agg(F.count("*").alias("n")).orderBy(F.desc("size")).collect():
-        room -= words
-        if room < 0:
-            break
-        least = kind
-    if least is None:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    table = counts.filter(size >= least).toArrow()
-    codes = table["word"].to_numpy().view(np.uint64)
-    order = np.argsort(codes)
-    return codes[order], table["n"].to_numpy()[order]
+    schema = T.StructType([texts.schema["key"], *T.StructType.fromDDL("n_tokens long, n_known long, base_score double, score double")])
+    names = schema.fieldNames()
+    # Each block's texts come first, then its totals in the order of the parts.
+    both = blocks.select("block", F.lit(-1).alias("part"), "rows").unionAll(counts.select("block", "part", "totals"))
+    scored = both.repartition("block").sortWithinPartitions("block", "part").mapInArrow(work, schema)
+    return scored.withColumn("train_tokens", F.lit(total).cast("long"))
 
 
 def score_texts(documents: DataFrame, training: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -234,50 +186,18 @@ def score_texts(documents: DataFrame, training: DataFrame, key: str = "doc_id",
     A null or empty text is its end token. Other columns are ignored. Without
     training texts every token is unknown, with probability 1.
     """
-    context = documents.sparkSession.sparkContext
-    lessons = training.select(training[text].alias("text"))
-    counts = stored(count_words(lessons), "word-counts")
-    total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    model = Model(*_frequent(counts), total, distinct, np.zeros(1 << (FILTER_BITS - 3), dtype=np.uint8))
-    pairs = stored(count_pairs(lessons, context.broadcast(model), total), "word-pairs")
-    model.bits = build_filter(pairs)
-    shared = context.broadcast(model)
-    scale = total + distinct + 1
-
-    def score(texts: pa.Array) -> list:
-        model = shared.value
-        tokens, offsets = tokens_of(texts)
-        counts = model.word_counts(tokens)
-        before = np.append(model.word_counts(np.array([_END])), counts[:-1])
-        frequent = counts > 0
-        both = np.flatnonzero(frequent & (before > 0))
-        pairs = np.zeros(len(tokens))
-        pairs[both] = np.minimum(model.pair_counts(pair_codes(tokens)[both]), np.minimum(counts, before)[both])
-        # How much likelier a token is after the one before it than on its own.
-        ratio = PAIR_SHARE * pairs * scale / (np.maximum(before, 1) * (counts + 1.0)) + 1 - PAIR_SHARE
-        gain = np.where(before > 0, np.log10(ratio), 0)
-        sums = [np.add.reduceat(x, offsets[:-1]) for x in (np.log10(counts + 1.0), gain)]
-        rare = np.append(0, np.cumsum(~frequent))[offsets].astype(np.int32)
-        others = pa.ListArray.from_arrays(pa.array(rare), pa.array(tokens[~frequent].view(np.int64)))
-        return [np.diff(offsets), span_sums(frequent, offsets[:-1], offsets[1:]), *sums, others]
-
-    code = F.xxhash64(documents[text], F.reverse(documents[text])).alias("code")
-    made = "n_tokens long, n_frequent long, known_sum double, gain double, rare array<long>"
-    scored = stored(map_texts(documents, [documents[key].alias("key"), code], documents[text], score, made), "frequent-word-scores")
-    # Counts of rare words are joined, once for each distinct text.
-    rare = scored.filter("size(rare) > 0").select("code", "rare").dropDuplicates(["code"])
-    rare = rare.select("code", F.explode("rare").alias("word")).join(counts, "word")
-    rare = rare.groupBy("code").agg(F.sum(F.log10(F.col("n") + 1)).alias("rare_sum"), F.count("*").alias("n_rare"))
-    joined = scored.join(rare, "code", "left").fillna(0, ["rare_sum", "n_rare"])
-    base = F.col("known_sum") + F.col("rare_sum") - F.col("n_tokens") * F.log10(F.lit(float(scale)))
-    return joined.select(
-        F.col("key").alias(key), "n_tokens", (F.col("n_frequent") + F.col("n_rare")).alias("n_known"),
-        F.lit(total).cast("long").alias("train_tokens"), base.alias("base_score"), (base + F.col("gain")).alias("score"))
+    no_key = F.lit(None).cast(documents.schema[key].dataType)
+    asked = documents.select(documents[text].alias("text"), documents[key].alias("key"), F.lit(False).alias("learned"), F.lit(True).alias("scored"))
+    lessons = training.select(training[text].alias("text"), no_key.alias("key"), F.lit(True).alias("learned"), F.lit(False).alias("scored"))
+    scored = _score(asked.unionAll(lessons))
+    return scored.select(F.col("key").alias(key), "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 
 def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
     """Log-probability of every document under a model learned from six sevenths of them."""
     documents = spark.read.parquet(f"{folder}/documents.parquet")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
-    scored = score_texts(documents, documents.filter(~held_out))
-    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+    learned = F.coalesce(~held_out, F.lit(False))
+    scored = _score(documents.select("text", F.col("doc_id").alias("key"), learned.alias("learned"), F.lit(True).alias("scored")))
+    return scored.withColumnRenamed("key", "doc_id").select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

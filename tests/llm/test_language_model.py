@@ -7,6 +7,7 @@ import pytest
 from by_hand import words_of
 
 from aerostar.llm import language_model
+from aerostar.llm.components import stored
 from aerostar.llm.language_model import score_texts
 
 
@@ -14,20 +15,25 @@ def lower(text):
     return words_of((text or "").translate({c: c + 32 for c in range(65, 91)})) + [None]
 
 
-@pytest.mark.parametrize("frequent", [1_000_000, 12])
-def test_base_scores_equal_those_by_hand(table, monkeypatch, frequent):
-    monkeypatch.setattr(language_model, "FREQUENT_WORDS", frequent)
+@pytest.mark.parametrize("block_bytes", [1 << 23, 100])
+def test_scores_equal_those_by_hand(table, monkeypatch, block_bytes):
+    monkeypatch.setattr(language_model, "BLOCK_BYTES", block_bytes)
     random.seed(6)
     draw = lambda n: " ".join(random.choice("abcdefgh") * random.randint(1, 4) for _ in range(n))
-    lessons = [None, "", "Ab ab"] + [draw(random.randint(0, 50)) for _ in range(30)]
+    lessons = [None, "", "Ab ab", "words seen once"] + [draw(random.randint(0, 50)) for _ in range(30)]
     texts = lessons[:5] + [None, "unseen words only", "", "É é", draw(3000), draw(40), draw(40)]
     counts = Counter(x for text in lessons for x in lower(text))
+    pairs = Counter(x for text in lessons for x in zip([None] + lower(text), lower(text)))
     total = sum(counts.values())
+    scale = total + len(counts) + 1
     rows = {r.doc_id: r for r in score_texts(table(list(enumerate(texts))), table(list(enumerate(lessons)))).collect()}
     for i, text in enumerate(texts):
         tokens = lower(text)
-        base = sum(math.log10((counts[x] + 1) / (total + len(counts) + 1)) for x in tokens)
-        assert rows[i].base_score == pytest.approx(base)
+        single = [(counts[x] + 1) / scale for x in tokens]
+        paired = [0.3 * pairs[a, b] / counts[a] + 0.7 * p if counts[a] else p
+                  for a, b, p in zip([None] + tokens, tokens, single)]
+        assert rows[i].base_score == pytest.approx(sum(map(math.log10, single)))
+        assert rows[i].score == pytest.approx(sum(map(math.log10, paired)))
         assert (rows[i].n_tokens, rows[i].train_tokens) == (len(tokens), total)
         assert rows[i].n_known == sum(counts[x] > 0 for x in tokens)
 
@@ -41,16 +47,17 @@ def test_word_order_counts(table):
     assert rows[1].score > rows[1].base_score > rows[2].score
 
 
-def test_pair_counts_are_read_back(spark, table):
-    texts = ["x y"] * 9 + ["p q"]
-    one = language_model.Model(*language_model._frequent(language_model.count_words(table([(1, "x y p q")]).select("text"))), 5, 5, None)
-    pairs = language_model.count_pairs(table(list(enumerate(texts))).select("text"), spark.sparkContext.broadcast(one), 30)
-    one.bits = language_model.build_filter(pairs)
-    import pyarrow as pa
-
-    codes = language_model.pair_codes(language_model.tokens_of(pa.array(["x y", "p q", "q x"]))[0])
-    assert one.pair_counts(codes).tolist()[:5] == [8, 8, 8, 1, 1]
-    assert (one.pair_counts(np.arange(1000, dtype=np.uint64) << np.uint64(50)) == 0).all()
+def test_pair_counts_are_read_back(spark):
+    texts = [("x y", True)] * 9 + [("p q", True), ("q x", False)]
+    rows = spark.createDataFrame(texts, "text string, learned boolean").coalesce(1)
+    blocks = stored(language_model.pack_texts(rows), "test-blocks")
+    parts = language_model.count_codes(blocks, 512).orderBy("part").toArrow()
+    totals = np.concatenate([language_model._numbers(x, np.int64) for x in parts["totals"]])
+    *_, where = language_model._opened(blocks.toArrow()["rows"][0])
+    words, pairs = np.split(totals[where], 2)
+    assert words.tolist() == [9, 9, 10] * 9 + [1, 1, 10] + [1, 9, 10]
+    assert pairs.tolist() == [9, 9, 9] * 9 + [1, 1, 1] + [0, 0, 0]
+    assert (sum(parts["distinct"].to_pylist()), sum(parts["tokens"].to_pylist())) == (5, 30)
 
 
 def test_nothing_to_learn_from_and_nothing_to_score(table):
