@@ -60,6 +60,15 @@ def test_pair_counts_are_read_back(spark):
     assert (sum(parts["distinct"].to_pylist()), sum(parts["tokens"].to_pylist())) == (5, 30)
 
 
+def test_pairs_seen_once_count_in_a_large_vocabulary(table):
+    """Two and a half million distinct words, and more pairs: none may be left out."""
+    lessons = [(i, " ".join(f"{i}-{j}" for j in range(5000))) for i in range(500)]
+    texts = [(1, "7-1 7-2 7-3 7-4"), (2, "7-4 7-2 7-1 7-3")]
+    rows = {r.doc_id: r for r in score_texts(table(texts), table(lessons)).collect()}
+    assert rows[1].base_score == pytest.approx(rows[2].base_score)
+    assert rows[1].score > rows[2].score + 10
+
+
 def test_nothing_to_learn_from_and_nothing_to_score(table):
     rows = score_texts(table([(1, "a b"), (None, None)]), table([])).collect()
     assert [(r.n_known, r.base_score) for r in rows] == [(0, 0.0), (0, 0.0)]
