@@ -1,7 +1,6 @@
 """Groups of near-duplicate documents.
 
-Documents are linked when their sets of two-word shingles are similar enough,
-and a group is whatever links connect. Documents with equal sets are handled
+Documents are linked when their sets of word shingles are similar enough, and a group is whatever links connect. Documents with equal sets are handled
 as one. MinHash signatures are cut into bands; documents that share a band are
 candidates, and families of candidates are brought together once. Within a
 family, signatures are compared in batches: after each batch, a pair whose
@@ -20,10 +19,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerostar.llm.components import connected_components, stored
-from aerostar.llm.words import is_member, map_texts, mix, runs, split_words
+from aerostar.llm.words import is_member, map_texts, mix, runs, span_codes, split_words
 
 SIMILAR_PERCENT = 80
-SHINGLE_WORDS = 2
+# Shingles of two words also link texts with scattered edits; before training only texts
+# that share longer passages are dropped.
+SHINGLE_WORDS, TRAINING_SHINGLE_WORDS = 2, 5
 BANDS, BAND_HASHES = 32, 6
 # Signatures are compared this many hashes at a time.
 BATCH_HASHES = 32
@@ -36,13 +37,13 @@ _HASHES = BANDS * BAND_HASHES
 _FACTORS = mix(np.arange(_HASHES, dtype=np.uint64), seed=11) | np.uint64(1)
 
 
-def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct shingle codes of all texts, in order within each, and the offsets between texts."""
+def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct codes of the shingles of ``size`` words of all texts, in order within each, and the offsets between texts."""
     words = split_words(texts, lower=True)
-    at, codes = words.windows(SHINGLE_WORDS)
+    at, codes = words.windows(size)
     # A text of fewer words has their whole sequence as its one shingle.
-    short = np.flatnonzero((words.counts > 0) & (words.counts < SHINGLE_WORDS))
-    codes = np.concatenate([codes, mix(words.codes[words.first[short]], seed=3)])
+    short = np.flatnonzero((words.counts > 0) & (words.counts < size))
+    codes = np.concatenate([codes, span_codes(words.codes, words.first[short], words.first[short + 1])])
     owner = np.concatenate([np.searchsorted(words.first, at, side="right") - 1, short])
     order = np.lexsort((codes, owner))
     codes, owner = codes[order], owner[order]
@@ -69,9 +70,9 @@ def _bands(signature: np.ndarray) -> np.ndarray:
     return mix(codes + np.arange(BANDS, dtype=np.uint64))
 
 
-def _sketch(texts: pa.Array) -> list:
+def _sketch(texts: pa.Array, size: int) -> list:
     """Set size, a 128-bit code of the set and its bands."""
-    codes, offsets = shingle_sets(texts)
+    codes, offsets = shingle_sets(texts, size)
     sums = [np.append(np.uint64(0), np.cumsum(mix(codes, seed))) for seed in (21, 22)]
     whole = [pa.array((x[offsets[1:]] - x[offsets[:-1]]).view(np.int64)) for x in sums]
     bands = _bands(signatures(codes, offsets)).view(np.int64)
@@ -125,13 +126,13 @@ def links_within(codes: np.ndarray, offsets: np.ndarray, signature: np.ndarray)
     return links
 
 
-def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _compare(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     """Links within each unit; rows (unit, node, text) come sorted by unit."""
 
     def links(rows: pa.Table) -> pa.RecordBatch:
         unit, node, texts = (column.combine_chunks() for column in rows.columns)
         texts = texts.chunk(0) if isinstance(texts, pa.ChunkedArray) else texts
-        sets = [shingle_sets(texts.slice(low, high - low)) for low, high in runs(texts)]
+        sets = [shingle_sets(texts.slice(low, high - low), size) for low, high in runs(texts)]
         codes, signature = np.concatenate([x[0] for x in sets]), np.concatenate([signatures(*x) for x in sets])
         offsets = np.append(0, np.cumsum(np.concatenate([np.diff(x[1]) for x in sets])))
         node, unit = node.to_numpy(), unit.to_numpy(zero_copy_only=False)
@@ -160,13 +161,15 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield links(pa.Table.from_batches(waiting))
 
 
-def group_near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+def group_near_duplicates(
+    documents: DataFrame, key: str = "doc_id", text: str = "text", shingle_words: int = SHINGLE_WORDS
+) -> DataFrame:
     """Put documents that are near duplicates into groups.
 
-    Two documents are linked when their sets of two-word shingles share at
-    least 80 % of their union. Words stand between ASCII white space and
-    ignore the case of A-Z; a text of one word has that word as its shingle,
-    and one without words (or null) is linked with nothing. Returns for every
+    Two documents are linked when their sets of shingles, runs of
+    ``shingle_words`` words, share at least 80 % of their union. Words stand
+    between ASCII white space and ignore the case of A-Z; a text of fewer
+    words is one shingle, and one without words (or null) is linked with nothing. Returns for every
     input row the key column, ``n_shingles``, ``component_id`` (the smallest
     key its links reach, itself included) and ``kept``, true for the document
     with that key. Keys must be integers; a row without one belongs to no
@@ -175,7 +178,7 @@ def group_near_duplicates(documents: DataFrame, key: str = "doc_id", text: str =
     source = documents.select(documents[key].cast("long").alias("key"), documents[text].alias("text"))
     code = F.xxhash64("text")
     made = "n long, a long, b long, bands array<long>"
-    sketches = stored(map_texts(source, [source["key"], code.alias("code")], source["text"], _sketch, made), "shingle-sketches")
+    sketches = stored(map_texts(source, [source["key"], code.alias("code")], source["text"], lambda x: _sketch(x, shingle_words), made), "shingle-sketches")
 
     # One node per distinct set, known by half its code, and one document to stand for it.
     nodes = sketches.filter("n > 0 AND key IS NOT NULL").groupBy("a", "b").agg(
@@ -195,7 +198,8 @@ def group_near_duplicates(documents: DataFrame, key: str = "doc_id", text: str =
     block = F.pmod(F.xxhash64("a"), F.col("blocks"))
     units = texts.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
         F.xxhash64("root", F.least(block, "other"), F.greatest(block, "other")).alias("unit"), "a", "text")
-    links = units.repartition("unit").sortWithinPartitions("unit").mapInArrow(_compare, "a long, b long")
+    links = units.repartition("unit").sortWithinPartitions("unit").mapInArrow(
+        lambda batches: _compare(batches, shingle_words), "a long, b long")
     groups = connected_components(links)
 
     # Every set gets the smallest key among its group's documents.
@@ -216,6 +220,6 @@ def document_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """Keep one document of every near-duplicate group."""
-    kept = group_near_duplicates(documents).filter("kept").select(F.col("doc_id").alias("kept id"))
+    kept = group_near_duplicates(documents, shingle_words=TRAINING_SHINGLE_WORDS).filter("kept").select(F.col("doc_id").alias("kept id"))
     found = documents.join(kept, documents["doc_id"] == kept["kept id"], "left_semi")
     return found

@@ -8,13 +8,13 @@ from aerostar.llm.components import connected_components
 from aerostar.llm.near_duplicates import drop_near_duplicates, fewest_matches, group_near_duplicates
 
 
-def shingles(text):
+def shingles(text, size):
     words = words_of((text or "").translate({c: c + 32 for c in range(65, 91)}))
-    return {tuple(words[i : i + 2]) for i in range(len(words) - 1)} or ({tuple(words)} if words else set())
+    return {tuple(words[i : i + size]) for i in range(len(words) - size + 1)} or ({tuple(words)} if words else set())
 
 
-def by_hand(documents):
-    sets = {key: shingles(text) for key, text in documents}
+def by_hand(documents, size=2):
+    sets = {key: shingles(text, size) for key, text in documents}
     group = {key: key for key in sets}
     for a in sets:
         for b in sets:
@@ -40,17 +40,18 @@ def documents():
     return list(zip(keys, texts))
 
 
-def test_groups_equal_those_found_by_hand(table, documents):
-    rows = group_near_duplicates(table(documents)).collect()
+@pytest.mark.parametrize("size", [2, 5])
+def test_groups_equal_those_found_by_hand(table, documents, size):
+    rows = group_near_duplicates(table(documents), shingle_words=size).collect()
     found = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in rows}
     assert len(rows) == len(documents)
-    assert found == by_hand(documents)
+    assert found == by_hand(documents, size)
 
 
 def test_one_document_of_each_group_stays(spark, table, documents):
     kept = drop_near_duplicates(spark, table(documents), "")
     assert kept.columns == ["doc_id", "text", "n_words", "key"]
-    assert {r.doc_id for r in kept.collect()} == {key for key, row in by_hand(documents).items() if row[2]}
+    assert {r.doc_id for r in kept.collect()} == {key for key, row in by_hand(documents, 5).items() if row[2]}
 
 
 def test_rows_without_a_key_and_no_rows(table):
