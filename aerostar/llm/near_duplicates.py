@@ -219,7 +219,14 @@ def document_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of every near-duplicate group."""
-    kept = group_near_duplicates(documents, shingle_words=TRAINING_SHINGLE_WORDS).filter("kept").select(F.col("doc_id").alias("kept id"))
-    found = documents.join(kept, documents["doc_id"] == kept["kept id"], "left_semi")
-    return found
+    """Keep one row of every near-duplicate group: the one with the smallest ``doc_id``.
+
+    Rows are told apart by a number of their own, since a ``doc_id`` may be
+    missing or delivered twice. A row without one gives way to those with one.
+    """
+    rows = stored(documents.withColumn("row number", F.monotonically_increasing_id()), "numbered-documents")
+    groups = group_near_duplicates(rows, key="row number", shingle_words=TRAINING_SHINGLE_WORDS)
+    ranked = rows.select("row number", "doc_id").join(groups.select("row number", "component_id"), "row number")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row number")).alias("first")
+    kept = ranked.groupBy("component_id").agg(first).select("first.row number")
+    return rows.join(kept, "row number", "left_semi").drop("row number")

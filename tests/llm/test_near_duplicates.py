@@ -54,6 +54,13 @@ def test_one_document_of_each_group_stays(spark, table, documents):
     assert {r.doc_id for r in kept.collect()} == {key for key, row in by_hand(documents, 5).items() if row[2]}
 
 
+def test_one_row_stays_whatever_its_key(spark, table):
+    rows = [(None, "stands only once"), (None, "a b c"), (5, "a b c"), (5, "a b c"), (7, "d e"), (7, "f g"), (None, "h"), (None, "h")]
+    kept = drop_near_duplicates(spark, table(rows), "").collect()
+    assert sorted((str(r.doc_id), r.text) for r in kept) == [
+        ("5", "a b c"), ("7", "d e"), ("7", "f g"), ("None", "h"), ("None", "stands only once")]
+
+
 def test_rows_without_a_key_and_no_rows(table):
     rows = group_near_duplicates(table([(None, "a b c"), (5, "a b c"), (5, "a b c"), (7, "a b c")])).collect()
     assert sorted((str(r.doc_id), str(r.component_id), r.kept) for r in rows) == [
