@@ -42,6 +42,8 @@ class LineRules:
     max_shouts_per_word: float = 0.3
     # Navigation: separators such as "|" per word of a line.
     max_separators_per_word: float = 0.3
+    # Boilerplate: the share of a line's words from which its boilerplate phrases fail it.
+    min_boilerplate_share: float = 0.1
     # A document is rejected when its failing lines hold more than this share of it.
     max_lost_share: float = 0.5
 
@@ -116,7 +118,8 @@ def judge_texts(texts: pa.Array, rules: LineRules) -> list:
     failed = marks > rules.max_mark_share * line_chars
     failed |= span_sums(shouts, line_lows, line_highs) > rules.max_shouts_per_word * line_words
     failed |= span_sums(_SEPARATORS[data], line_lows, line_highs) > rules.max_separators_per_word * line_words
-    failed |= _holds_boilerplate(data, line_lows, line_highs)
+    said = _boilerplate_words(data, line_lows, line_highs)
+    failed |= (said > 0) & (said >= rules.min_boilerplate_share * line_words)
     failed &= spoken
 
     lost = np.bincount(owner[failed], weights=line_chars[failed], minlength=count).astype(np.int64)
@@ -130,14 +133,21 @@ def judge_texts(texts: pa.Array, rules: LineRules) -> list:
             base_failed, lost, kept, clean]
 
 
-def _holds_boilerplate(data: np.ndarray, lows: np.ndarray, highs: np.ndarray) -> np.ndarray:
+def _boilerplate_words(data: np.ndarray, lows: np.ndarray, highs: np.ndarray) -> np.ndarray:
+    """How many words of each line belong to boilerplate phrases."""
+    said = np.zeros(len(lows), dtype=np.int64)
     if not len(lows):
-        return np.zeros(0, dtype=bool)
+        return said
     # Lines follow each other, so each one's end is the start of the next.
     offsets = np.append(lows, max(highs[-1], lows[-1])).astype(np.int64)
     buffers = [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(data))]
     lines = pa.Array.from_buffers(pa.large_binary(), len(lows), buffers)
-    return pc.match_substring_regex(lines, "|".join(BOILERPLATE), ignore_case=True).to_numpy(zero_copy_only=False)
+    held = pc.match_substring_regex(lines, "|".join(BOILERPLATE), ignore_case=True).to_numpy(zero_copy_only=False)
+    if held.any():
+        lines = lines.filter(pa.array(held))
+        for phrase in BOILERPLATE:
+            said[held] += len(phrase.split()) * pc.count_substring(lines, phrase, ignore_case=True).to_numpy()
+    return said
 
 
 def clean_lines(

@@ -40,5 +40,12 @@ def test_failing_lines_go_and_poor_documents_are_rejected(table):
     assert {r.doc_id: r.text for r in kept.collect()} == {0: PROSE, 1: f"{PROSE}\n"}
 
 
+def test_a_long_line_may_mention_a_boilerplate_phrase(table):
+    article = " ".join(f"{word}{i}" for i in range(9) for word in PROSE.split()) + " See our Privacy Policy."
+    rows = {r.doc_id: r for r in clean_lines(table([(1, article), (2, f"{PROSE}\nPrivacy policy and terms of use")])).collect()}
+    assert (rows[1].kept, rows[1].clean_text) == (True, article)
+    assert (rows[2].kept, rows[2].clean_text) == (True, f"{PROSE}\n")
+
+
 def test_an_empty_table_gives_an_empty_one(table):
     assert clean_lines(table([])).count() == 0
