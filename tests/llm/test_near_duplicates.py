@@ -2,26 +2,14 @@ import random
 
 import numpy as np
 import pytest
-from by_hand import words_of
+from by_hand import similar_groups
 
 from aerostar.llm.components import connected_components
 from aerostar.llm.near_duplicates import drop_near_duplicates, fewest_matches, group_near_duplicates
 
 
-def shingles(text, size):
-    words = words_of((text or "").translate({c: c + 32 for c in range(65, 91)}))
-    return {tuple(words[i : i + size]) for i in range(len(words) - size + 1)} or ({tuple(words)} if words else set())
-
-
 def by_hand(documents, size=2):
-    sets = {key: shingles(text, size) for key, text in documents}
-    group = {key: key for key in sets}
-    for a in sets:
-        for b in sets:
-            if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
-                low, high = sorted((group[a], group[b]))
-                group = {k: low if v == high else v for k, v in group.items()}
-    return {key: (len(sets[key]), group[key], group[key] == key) for key in sets}
+    return {key: (n, group, group == key) for key, (n, group) in similar_groups(documents, size, 80).items()}
 
 
 @pytest.fixture
