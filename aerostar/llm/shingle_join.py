@@ -15,7 +15,7 @@ compared with each other.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from aerostar.llm.components import connected_components, stored
 from aerostar.llm.near_duplicates import shingle_sets
 from aerostar.llm.words import map_texts, mix, runs
+from aerostar.operators.joins import lookup_join
 
 SHINGLE_WORDS = 4
 SIMILAR_PERCENT = 85
@@ -90,24 +91,39 @@ def _choose_matches(postings: DataFrame) -> DataFrame:
     A prefix that asks for m matches leaves at most a candidate for every m
     postings it meets, and each is verified on whole sets.
     """
-    least = F.col("n") - F.floor(F.col("n") * (100 - SIMILAR_PERCENT) / 100)
-    spare = F.col("n") - least
+    spare = F.floor(F.col("n") * (100 - SIMILAR_PERCENT) / 100)
     options = []
     for matches in range(1, MOST_MATCHES + 1):
         met = F.sum(F.when(F.col("place") < spare + matches, F.col("holders") - 1).otherwise(0))
         cost = met * (1 + F.first("n") / (SHINGLES_PER_POSTING * matches))
         # No more matches than the shingles that any similar set must share.
-        options.append(F.when(F.first(least) >= matches, F.struct(cost.alias("cost"), F.lit(matches).alias("matches"))))
+        options.append(F.when(F.first(F.col("n") - spare) >= matches, F.struct(cost.alias("cost"), F.lit(matches).alias("matches"))))
     chosen = postings.groupBy("a").agg(F.array_min(F.array_compact(F.array(*options)))["matches"].alias("matches"))
     return postings.join(chosen, "a").filter(F.col("place") < spare + F.col("matches"))
 
 
-def _sizes_fit(n: Column, other: Column) -> Column:
-    return F.least(n, other) * 100 >= F.greatest(n, other) * SIMILAR_PERCENT
+def _may_link(one: Callable[[str], Column], other: Callable[[str], Column]) -> Column:
+    """Whether two sets with a common shingle can be similar enough, judged by its places in their orders.
+
+    Of the shingles that both must share, the first ones stand here or before, the rest behind.
+    """
+    n, place, before, matches = ((one(name), other(name)) for name in ("n", "place", "before", "matches"))
+    shared = F.least(*before, F.least(*matches) - 1) + 1 + F.least(*(size - at - 1 for size, at in zip(n, place)))
+    return (F.least(*n) * 100 >= F.greatest(*n) * SIMILAR_PERCENT) & (
+        shared * (100 + SIMILAR_PERCENT) >= (n[0] + n[1]) * SIMILAR_PERCENT)
 
 
-def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose whole sets are similar enough."""
+def _similar(pairs: DataFrame, nodes: DataFrame, source: DataFrame, size: int) -> DataFrame:
+    """The pairs (a, b) of nodes whose whole sets are similar enough."""
+    pairs = stored(pairs, "candidates")
+    members = nodes.join(pairs.select(F.explode(F.array("a", "b")).alias("a")).distinct(), "a", "left_semi")
+    texts = lookup_join(source, stored(members.select("a", "document.*"), "compared-sets"), ["key", "code"])
+
+    def whole_sets(texts: pa.Array) -> list:
+        codes, offsets = shingle_sets(texts, size)
+        return [pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(codes.view(np.int64)))]
+
+    sets = stored(map_texts(texts, [F.col("a")], F.col("text"), whole_sets, "codes array<long>"), "whole-sets")
     both = pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
     shared = F.size(F.array_intersect("left", "right"))
     union = F.size("left") + F.size("right") - shared
@@ -120,18 +136,11 @@ def _unconnected_candidates(postings: DataFrame, roots: DataFrame) -> DataFrame:
     # Nothing is left to compare where all holders of a shingle are connected.
     open_ = placed.groupBy("token").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low != high")
     placed = placed.join(open_.select("token"), "token")
-    one, other = placed.alias("one"), placed.alias("other")
-    col = lambda name: (F.col(f"one.{name}"), F.col(f"other.{name}"))
-    matches = F.least(*col("matches"))
-    sizes = sum(col("n"))
-    # Of the shingles that both must share, the first ones stand here or before, the rest behind.
-    before = F.least(*col("before"), matches - 1)
-    behind = F.least(*(n - place - 1 for n, place in zip(col("n"), col("place"))))
-    enough = (before + 1 + behind) * (100 + SIMILAR_PERCENT) >= sizes * SIMILAR_PERCENT
-    found = one.join(other, (F.col("one.token") == F.col("other.token")) & (F.col("one.a") < F.col("other.a"))
-                     & (F.col("one.root") != F.col("other.root")) & _sizes_fit(*col("n")) & enough)
-    counted = found.groupBy(F.col("one.a").alias("a"), F.col("other.a").alias("b")).agg(
-        F.count("*").alias("shared"), F.first(matches).alias("matches"))
+    one, other = (lambda name: F.col(f"one.{name}")), (lambda name: F.col(f"other.{name}"))
+    found = placed.alias("one").join(placed.alias("other"), (one("token") == other("token")) & (one("a") < other("a"))
+                                     & (one("root") != other("root")) & _may_link(one, other))
+    counted = found.groupBy(one("a").alias("a"), other("a").alias("b")).agg(
+        F.count("*").alias("shared"), F.first(F.least(one("matches"), other("matches"))).alias("matches"))
     return counted.filter("shared >= matches").select("a", "b")
 
 
@@ -164,22 +173,14 @@ def link_similar_documents(
     earlier = Window.partitionBy("a").orderBy("place")
     postings = stored(postings.withColumn("before", F.row_number().over(earlier) - 1), "prefix-postings")
 
-    members = nodes.join(postings.select("a").distinct(), "a", "left_semi").select("a", "document.*")
-    texts = source.select("key", "text", code).join(stored(members, "compared-sets"), ["key", "code"]).select("a", "text")
-
-    def whole_sets(texts: pa.Array) -> list:
-        codes, offsets = shingle_sets(texts, shingle_words)
-        return [pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(codes.view(np.int64)))]
-
-    sets = stored(map_texts(texts, [F.col("a")], F.col("text"), whole_sets, "codes array<long>"), "whole-sets")
-
     # The holder with the fewest shingles of its own is likeliest to be what the others were copied from.
     own = (F.col("place") - F.col("before")) / F.col("n")
-    hubs = postings.groupBy("token").agg(F.min(F.struct(own.alias("own"), "a", "n")).alias("hub"))
-    to_hubs = postings.join(hubs, "token").filter((F.col("a") != F.col("hub.a")) & _sizes_fit(F.col("n"), F.col("hub.n")))
-    first = connected_components(_similar(to_hubs.select("a", F.col("hub.a").alias("b")).distinct(), sets))
-    first = stored(first, "first-components")
-    rest = _similar(_unconnected_candidates(postings, first), sets)
+    hubs = postings.groupBy("token").agg(F.min(F.struct(own.alias("own"), "a", "n", "place", "before", "matches")).alias("hub"))
+    to_hubs = postings.join(hubs, "token").filter((F.col("a") != F.col("hub.a")) & _may_link(F.col, lambda name: F.col(f"hub.{name}")))
+    source = source.select("key", "text", code)
+    links = _similar(to_hubs.select("a", F.col("hub.a").alias("b")).distinct(), nodes, source, shingle_words)
+    first = stored(connected_components(links), "first-components")
+    rest = _similar(_unconnected_candidates(postings, first), nodes, source, shingle_words)
     groups = connected_components(first.toDF("a", "b").unionAll(rest))
 
     rooted = nodes.select("a", "b", "document.key").join(groups.withColumnRenamed("node", "a"), "a", "left")
