@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from aerostar.config import scanned_file_bytes
 from aerostar.llm.components import connected_components, stored
 from aerostar.llm.near_duplicates import shingle_sets
 from aerostar.llm.words import map_texts, mix, runs
@@ -33,20 +34,28 @@ SIMILAR_PERCENT = 85
 MOST_MATCHES = 4
 # Comparing so many shingles of two sets costs about as much as comparing two postings.
 SHINGLES_PER_POSTING = 16
-# Frequencies are counted in 2**20 cells, however large the corpus.
-CELL_BITS, PARTS = 20, 64
+# Frequencies are counted in a cell for every 64 bytes of stored input, but in 2**25 cells at most:
+# beyond 2 GB rare shingles are told apart less well, and more postings are compared.
+BYTES_PER_CELL, MIN_CELL_BITS, MAX_CELL_BITS = 64, 16, 25
+PARTS = 64
+
+
+def _cells(codes: np.ndarray, count: int) -> np.ndarray:
+    return codes >> np.uint64(65 - count.bit_length())
 
 
 def shingle_frequencies(texts: DataFrame, size: int) -> np.ndarray:
     """For each cell of shingle codes, the logarithm of how often documents hold its shingles."""
-    width = (1 << CELL_BITS) // PARTS
+    bits = (scanned_file_bytes(texts) // BYTES_PER_CELL).bit_length()
+    size_of_table = 1 << min(max(bits, MIN_CELL_BITS), MAX_CELL_BITS)
+    width = size_of_table // PARTS
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cells = np.zeros(1 << CELL_BITS, dtype=np.uint32)
+        cells = np.zeros(size_of_table, dtype=np.uint32)
         for batch in batches:
             for low, high in runs(batch.column(0)):
                 codes, _ = shingle_sets(batch.column(0).slice(low, high - low), size)
-                np.add.at(cells, codes >> np.uint64(64 - CELL_BITS), np.uint32(1))
+                np.add.at(cells, _cells(codes, size_of_table), np.uint32(1))
         yield _parts(range(PARTS), cells.reshape(PARTS, width))
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -78,7 +87,7 @@ def _sketch(texts: pa.Array, size: int, frequencies: np.ndarray) -> list:
     whole = [pa.array((x[offsets[1:]] - x[offsets[:-1]]).view(np.int64)) for x in sums]
     # The order is by frequency, then by code, as the sets come sorted by code.
     owner = np.repeat(np.arange(len(sizes)), sizes)
-    ordered = codes[np.lexsort((frequencies[codes >> np.uint64(64 - CELL_BITS)], owner))]
+    ordered = codes[np.lexsort((frequencies[_cells(codes, len(frequencies))], owner))]
     lengths = np.minimum(sizes, sizes * (100 - SIMILAR_PERCENT) // 100 + MOST_MATCHES)
     within = np.arange(len(codes)) - offsets[owner] < lengths[owner]
     ends = np.append(0, np.cumsum(lengths)).astype(np.int32)
@@ -88,18 +97,22 @@ def _sketch(texts: pa.Array, size: int, frequencies: np.ndarray) -> list:
 def _choose_matches(postings: DataFrame) -> DataFrame:
     """Cut each set's postings to the prefix, and add the number of ``matches``, that should cost it least.
 
+    ``before`` counts the set's shared shingles ahead of each.
+
     A prefix that asks for m matches leaves at most a candidate for every m
     postings it meets, and each is verified on whole sets.
     """
     spare = F.floor(F.col("n") * (100 - SIMILAR_PERCENT) / 100)
+    whole, earlier = Window.partitionBy("a"), Window.partitionBy("a").orderBy("place")
     options = []
     for matches in range(1, MOST_MATCHES + 1):
-        met = F.sum(F.when(F.col("place") < spare + matches, F.col("holders") - 1).otherwise(0))
-        cost = met * (1 + F.first("n") / (SHINGLES_PER_POSTING * matches))
+        met = F.sum(F.when(F.col("place") < spare + matches, F.col("holders") - 1).otherwise(0)).over(whole)
+        cost = met * (1 + F.col("n") / (SHINGLES_PER_POSTING * matches))
         # No more matches than the shingles that any similar set must share.
-        options.append(F.when(F.first(F.col("n") - spare) >= matches, F.struct(cost.alias("cost"), F.lit(matches).alias("matches"))))
-    chosen = postings.groupBy("a").agg(F.array_min(F.array_compact(F.array(*options)))["matches"].alias("matches"))
-    return postings.join(chosen, "a").filter(F.col("place") < spare + F.col("matches"))
+        options.append(F.when(F.col("n") - spare >= matches, F.struct(cost.alias("cost"), F.lit(matches).alias("matches"))))
+    chosen = F.array_min(F.array_compact(F.array(*options)))["matches"]
+    numbered = postings.select("a", "n", "place", "token", chosen.alias("matches"), (F.row_number().over(earlier) - 1).alias("before"))
+    return numbered.filter(F.col("place") < spare + F.col("matches"))
 
 
 def _may_link(one: Callable[[str], Column], other: Callable[[str], Column]) -> Column:
@@ -169,9 +182,7 @@ def link_similar_documents(
         F.min(F.struct("key", "code")).alias("document"), F.first("n").alias("n"), F.first("prefix").alias("prefix")), "distinct-sets")
     postings = nodes.select("a", "n", F.posexplode("prefix").alias("place", "token"))
     common = postings.groupBy("token").agg(F.count("*").alias("holders")).filter("holders > 1")
-    postings = _choose_matches(stored(postings.join(common, "token"), "shared-shingles"))
-    earlier = Window.partitionBy("a").orderBy("place")
-    postings = stored(postings.withColumn("before", F.row_number().over(earlier) - 1), "prefix-postings")
+    postings = stored(_choose_matches(postings.join(common, "token")), "prefix-postings")
 
     # The holder with the fewest shingles of its own is likeliest to be what the others were copied from.
     own = (F.col("place") - F.col("before")) / F.col("n")
