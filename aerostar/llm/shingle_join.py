@@ -34,9 +34,9 @@ SIMILAR_PERCENT = 85
 MOST_MATCHES = 4
 # Comparing so many shingles of two sets costs about as much as comparing two postings.
 SHINGLES_PER_POSTING = 16
-# Frequencies are counted in a cell for every 64 bytes of stored input, but in 2**25 cells at most:
-# beyond 2 GB rare shingles are told apart less well, and more postings are compared.
-BYTES_PER_CELL, MIN_CELL_BITS, MAX_CELL_BITS = 64, 16, 25
+# Frequencies are counted in a cell for every 512 bytes of stored input, but in 2**25 cells at most:
+# beyond 16 GB rare shingles are told apart less well, and more postings are compared.
+BYTES_PER_CELL, MIN_CELL_BITS, MAX_CELL_BITS = 512, 16, 25
 PARTS = 64
 
 
@@ -97,10 +97,9 @@ def _sketch(texts: pa.Array, size: int, frequencies: np.ndarray) -> list:
 def _choose_matches(postings: DataFrame) -> DataFrame:
     """Cut each set's postings to the prefix, and add the number of ``matches``, that should cost it least.
 
-    ``before`` counts the set's shared shingles ahead of each.
-
     A prefix that asks for m matches leaves at most a candidate for every m
-    postings it meets, and each is verified on whole sets.
+    postings it meets, and each is verified on whole sets. ``before`` counts
+    the set's shared shingles ahead of each.
     """
     spare = F.floor(F.col("n") * (100 - SIMILAR_PERCENT) / 100)
     whole, earlier = Window.partitionBy("a"), Window.partitionBy("a").orderBy("place")
@@ -137,7 +136,9 @@ def _similar(pairs: DataFrame, nodes: DataFrame, source: DataFrame, size: int) -
         return [pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(codes.view(np.int64)))]
 
     sets = stored(map_texts(texts, [F.col("a")], F.col("text"), whole_sets, "codes array<long>"), "whole-sets")
-    both = pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
+    # Pairs are far smaller than sets, so they go to the sets and not the other way round.
+    others = lookup_join(sets.toDF("b", "right"), pairs.select("b").distinct(), "b")
+    both = lookup_join(sets.toDF("a", "left"), pairs, "a").join(others, "b")
     shared = F.size(F.array_intersect("left", "right"))
     union = F.size("left") + F.size("right") - shared
     return both.filter(100 * shared >= SIMILAR_PERCENT * union).select("a", "b")
