@@ -1,14 +1,16 @@
 """Incremental refresh: apply archives landed after a cutoff to a stored star.
 
 Only the months that new deliveries touch are rebuilt: the months of the
-facts of the new current members and of the members they supersede. Those
-months are recomputed from the lines of every current member and written
-with dynamic partition overwrite, so untouched month folders are never
-rewritten. New dates, airlines and airports are added to the dimensions
-after the existing keys, which never change. Rebuilt facts are numbered after
-the largest key of the untouched months, so running the same refresh twice
-writes the same rows. A touched month may end up empty. The refreshed tables are
-committed under the new landing state, so nothing takes them for the old one.
+facts of the new current members and of the members they supersede. They are
+recomputed from the lines of every current member and written into a run folder
+of their own. Its manifest takes all other months from where they lie, and
+committing it swaps the whole star at once: readers see the old or the new one.
+
+Airlines and airports keep their keys, and new ones are keyed after them. Their
+names and places are taken anew from all current lines, since a late delivery
+may rename an airline that flies in every month. Rebuilt facts are numbered
+after the largest key of the untouched months, so running the same refresh
+twice gives the same rows. A touched month may end up empty.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from pyspark.sql import functions as F
 from aerostar.operators.clean import clean_lines
 from aerostar.operators.dimensions import Dimensions, build_dimensions
 from aerostar.operators.keys import number_large
-from aerostar.operators.star import FACT_KEY_ORDER, build_fact, conform_fact, fact_candidates
+from aerostar.operators.star import FACT_KEY_ORDER, Star, build_fact, conform_fact, fact_candidates
 from aerostar.plans.landing import build_key_for
 from aerostar.sources import warehouse as store
 from aerostar.sources.landed import in_source_order, latest_members, lines_of
@@ -33,24 +35,26 @@ def cutoff_literal(archive_members: DataFrame, cutoff: str | dt.datetime):
     return F.lit(text).cast(archive_members.schema["landed_at"].dataType)
 
 
-def extend_dimension(existing: DataFrame, candidates: DataFrame, code: str, key: str, order: str) -> DataFrame:
-    """Existing rows unchanged, plus candidate rows of new codes keyed after the largest existing key."""
+def rekeyed_dimension(existing: DataFrame, current: DataFrame, code: str, key: str) -> DataFrame:
+    """The current rows under the keys that their codes already had; new codes are keyed after the largest one.
+
+    A code that no current line holds any more keeps its row as it was, so that a key never changes its meaning.
+    """
     top = existing.agg(F.coalesce(F.max(key), F.lit(0)).alias("top")).first()["top"]
-    fresh = candidates.join(existing.select(code), code, "left_anti")
-    numbered = fresh.withColumn(key, (F.row_number().over(Window.orderBy(order)) + F.lit(top)).cast("int"))
-    return existing.unionByName(numbered.select(*existing.columns))
+    known = current.drop(key).join(existing.select(code, key), code)
+    gone = existing.join(current.select(code), code, "left_anti")
+    fresh = current.join(existing.select(code), code, "left_anti")
+    numbered = fresh.withColumn(key, (F.row_number().over(Window.orderBy(key)) + F.lit(top)).cast("int"))
+    rows = known.select(*existing.columns).unionByName(gone).unionByName(numbered)
+    return rows.checkpoint(eager=True)
 
 
-def extended_dimensions(current: Dimensions, cleaned_new: DataFrame) -> Dimensions:
-    """The stored dimensions plus the dates and codes first seen in the new lines."""
-    offered = build_dimensions(cleaned_new, materialize=False)
-    dim_date = extend_dimension(current.dim_date, offered.dim_date, "calendar_date", "date_key", "date_key")
-    dim_airline = extend_dimension(current.dim_airline, offered.dim_airline, "airline_code", "airline_key",
-                                   "airline_key")
-    dim_airport = extend_dimension(current.dim_airport, offered.dim_airport, "airport_code", "airport_key",
-                                   "airport_key")
-    return Dimensions(dim_date.checkpoint(eager=True), dim_airline.checkpoint(eager=True),
-                      dim_airport.checkpoint(eager=True))
+def refreshed_dimensions(stored: Dimensions, current_lines: DataFrame) -> Dimensions:
+    """The dimensions of all current lines, under the keys of the stored ones."""
+    current = build_dimensions(current_lines)
+    return Dimensions(rekeyed_dimension(stored.dim_date, current.dim_date, "calendar_date", "date_key"),
+                      rekeyed_dimension(stored.dim_airline, current.dim_airline, "airline_code", "airline_key"),
+                      rekeyed_dimension(stored.dim_airport, current.dim_airport, "airport_code", "airport_key"))
 
 
 def apply_redeliveries(
@@ -78,28 +82,15 @@ def apply_redeliveries(
 
     current_lines = clean_lines(lines_of(flight_rows, latest_after))
     in_touched = current_lines.where(F.trunc("FlightDate", "month").isin(touched))
-    dims = extended_dimensions(Dimensions(before.dim_date, before.dim_airline, before.dim_airport),
-                               clean_lines(lines_of(flight_rows, arrived)))
+    dims = refreshed_dimensions(Dimensions(before.dim_date, before.dim_airline, before.dim_airport), current_lines)
     untouched_top = before.fact.where(~F.col("flight_month").isin(touched)).agg(
         F.coalesce(F.max("flight_key"), F.lit(0))).first()[0]
     rebuilt = number_large(build_fact(in_touched, dims, keep_lineage=True), FACT_KEY_ORDER, "flight_key")
     rebuilt = conform_fact(rebuilt.withColumn("flight_key", F.col("flight_key") + F.lit(untouched_top)), strict=True)
 
-    for name, table in (("dim_date", dims.dim_date), ("dim_airline", dims.dim_airline),
-                        ("dim_airport", dims.dim_airport)):
-        store.write_dimension(table, store.table_path(root, run, name))
-    (rebuilt.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("flight_month").parquet(store.table_path(root, run, "fact_flight")))
-
-    # A month that has lost its last fact gets no rows to overwrite it with, so it is emptied by itself.
-    filled = {row[0] for row in rebuilt.select("flight_month").distinct().collect()}
-    nothing = rebuilt.drop("flight_month").limit(0)
-    for month in touched:
-        if month not in filled:
-            nothing.write.mode("overwrite").parquet(f"{store.table_path(root, run, 'fact_flight')}/flight_month={month}")
-    store.commit_revision(spark, root, run, build_key_for(archive_members, flight_rows))
-
-    after = store.read_star(spark, root, run).fact.where(F.col("flight_month").isin(touched))
+    refreshed = store.write_revision(Star(dims.dim_date, dims.dim_airline, dims.dim_airport, rebuilt), root, run, touched,
+                                     build_key_for(archive_members, flight_rows))
+    after = store.read_star(spark, root, refreshed).fact.where(F.col("flight_month").isin(touched))
     counted_after = after.groupBy("flight_month").agg(F.count(F.lit(1)).alias("rows_after"))
     months = spark.createDataFrame([(m,) for m in touched], "flight_month date")
     return (months.join(counted_before, "flight_month", "left").join(counted_after, "flight_month", "left")

@@ -30,10 +30,12 @@ from aerostar.sources.warehouse import committed_run, files_digest, landing_dige
 
 
 def _code_version() -> str:
-    """Digest of this library's source, so a warehouse built by other code is never reused."""
+    """Digest of the source that builds and stores a star, so a warehouse built by other code is never reused."""
     h = hashlib.sha1()
-    for path in sorted(pathlib.Path(__file__).resolve().parents[1].rglob("*.py")):
-        h.update(path.read_bytes())
+    package = pathlib.Path(__file__).resolve().parents[1]
+    for part in ("schema.py", "config.py", "functions/*.py", "operators/*.py", "sources/*.py"):
+        for path in sorted(package.glob(part)):
+            h.update(path.read_bytes())
     return h.hexdigest()[:10]
 
 

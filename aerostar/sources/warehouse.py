@@ -6,14 +6,18 @@ Layout under a warehouse root::
     <root>/<run>/dim_airline/              one Parquet file
     <root>/<run>/dim_airport/              one Parquet file
     <root>/<run>/fact_flight/flight_month=YYYY-MM-01/...
-    <root>/_commits/<run>@<build_key>      empty marker, created last
+    <root>/_commits/<run>@<build_key>      marker, created last
 
 Every write attempt gets a fresh run folder (its name starts with a UTC time
 stamp, so names sort by age) and becomes visible only when its marker exists.
 Readers take the newest committed run, so they see the previous star or the
 new one, never a mix. The build key names the landing state a star was built
 from: writing a star whose key is already committed is a no-op, and an
-attempt that stopped part-way is simply followed by a new attempt. The
+attempt that stopped part-way is simply followed by a new attempt.
+
+The marker is the star's manifest. That of a full build is empty: all months lie
+in its own folder. A refresh writes the dimensions and the months that changed,
+and its manifest names for every month the run that holds it. The
 library never deletes anything; an interrupted attempt's folder stays behind,
 unreferenced, for a retention job to remove.
 
@@ -23,7 +27,10 @@ works on local disk, HDFS or object stores.
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
+import json
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -73,32 +80,31 @@ def data_files(spark: SparkSession, path: str) -> list[str]:
     return sorted(found)
 
 
-def mark(spark: SparkSession, path: str) -> None:
-    """Create an empty marker file; an existing marker is left as it is."""
+def mark(spark: SparkSession, path: str, content: str = "") -> None:
+    """Create a marker file that appears with all its content at once; an existing marker is left as it is."""
     fs, p = hadoop_fs(spark, path)
-    if not fs.exists(p):
-        fs.create(p, False).close()
+    if fs.exists(p):
+        return
+    part = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(p.getParent(), f".{new_run_id()}")
+    out = fs.create(part, False)
+    out.write(bytearray(content.encode()))
+    out.close()
+    fs.rename(part, p)
 
 
 def commits(spark: SparkSession, root: str) -> list[tuple[str, str]]:
-    """Committed (run, build_key) pairs, oldest first.
-
-    A run that was refreshed in place has a marker for each revision; only the
-    last one says what it holds now.
-    """
-    latest: dict[str, tuple[int, str]] = {}
-    for name in list_names(spark, f"{root.rstrip('/')}/{COMMITS}"):
-        revision, _, key = name.partition("@")
-        run, _, number = revision.partition("+")
-        latest[run] = max(latest.get(run, (-1, "")), (int(number or 0), key))
-    return [(run, latest[run][1]) for run in sorted(latest)]
+    """Committed (run, build_key) pairs, oldest first."""
+    names = list_names(spark, f"{root.rstrip('/')}/{COMMITS}")
+    return [tuple(name.split("@", 1)) for name in names if not name.startswith(".")]
 
 
-def commit_revision(spark: SparkSession, root: str, run: str, build_key: str) -> None:
-    """Say that a committed run, refreshed in place, now holds another landing state."""
-    folder = f"{root.rstrip('/')}/{COMMITS}"
-    revisions = [n for n in list_names(spark, folder) if n.startswith((f"{run}@", f"{run}+"))]
-    mark(spark, f"{folder}/{run}+{len(revisions):06}@{build_key}")
+def months_by_run(spark: SparkSession, root: str, run: str) -> dict[str, list[str]]:
+    """Which runs hold the months of a committed star; empty for a full build, which holds them all itself."""
+    for name, key in commits(spark, root):
+        if name == run:
+            marker = spark.read.text(f"{root.rstrip('/')}/{COMMITS}/{run}@{key}", wholetext=True).first()
+            return json.loads(marker[0]) if marker and marker[0] else {}
+    return {}
 
 
 def committed_run(spark: SparkSession, root: str, build_key: str | None = None) -> str | None:
@@ -169,6 +175,29 @@ def write_star(star: Star, root: str, build_key: str) -> str:
     return run
 
 
+def write_revision(changed: Star, root: str, base: str, months: list, build_key: str) -> str:
+    """Commit a star made of new dimensions, the new facts of some months, and all other months of ``base``.
+
+    Nothing of ``base`` is rewritten. A month without new facts is gone. Returns the new run.
+    """
+    spark = changed.fact.sparkSession
+    run = new_run_id()
+    write_tables(changed, root, run)
+    held = months_by_run(spark, root, base) or {base: _stored_months(spark, root, base)}
+    replaced = {str(month) for month in months}
+    held = {name: [month for month in kept if month not in replaced] for name, kept in held.items()}
+    held[run] = _stored_months(spark, root, run)
+    # One run stays named even if no month is left: it tells the columns.
+    manifest = {name: kept for name, kept in held.items() if kept} or {base: []}
+    mark(spark, f"{root.rstrip('/')}/{COMMITS}/{run}@{build_key}", json.dumps(manifest))
+    return run
+
+
+def _stored_months(spark: SparkSession, root: str, run: str) -> list[str]:
+    names = list_names(spark, table_path(root, run, "fact_flight"))
+    return [name.split("=", 1)[1] for name in names if name.startswith("flight_month=")]
+
+
 def read_star(spark: SparkSession, root: str, run: str | None = None) -> Star:
     """The committed star under ``root`` (the newest run unless one is named).
 
@@ -178,9 +207,16 @@ def read_star(spark: SparkSession, root: str, run: str | None = None) -> Star:
     absent = [t for t in TABLE_NAMES if run is None or not path_exists(spark, table_path(root, run, t))]
     if absent:
         raise MissingTablesError("warehouse lacks tables: " + ", ".join(absent))
-    read = {t: spark.read.parquet(table_path(root, run, t)) for t in TABLE_NAMES}
-    fact = read["fact_flight"]
-    fact = fact.withColumn("flight_month", F.col("flight_month").cast("date"))
+    read = {t: spark.read.parquet(table_path(root, run, t)) for t in DIMENSIONS}
+
+    def facts(holder: str) -> DataFrame:
+        found = spark.read.parquet(table_path(root, holder, "fact_flight"))
+        return found.withColumn("flight_month", F.col("flight_month").cast("date"))
+
+    held = months_by_run(spark, root, run)
+    parts = [facts(holder).where(F.col("flight_month").isin([dt.date.fromisoformat(month) for month in months]))
+             for holder, months in held.items()]
+    fact = reduce(DataFrame.unionByName, parts) if parts else facts(run)
     return Star(read["dim_date"], read["dim_airline"], read["dim_airport"], fact)
 
 

@@ -65,8 +65,11 @@ def test_a_redelivery_can_empty_a_month(spark):
     report = apply_redeliveries(spark, root, flight_rows, members, "2023-04-01 00:00:00").collect()
     assert [(str(r.flight_month), r.rows_before, r.rows_after) for r in report] == [("2023-01-01", 1, 2), ("2023-02-01", 1, 0)]
     assert store.read_star(spark, root).fact.count() == 2
-    assert store.committed_run(spark, root, old_key) is None
-    assert store.committed_run(spark, root, build_key_for(members, flight_rows)) == run
+    # The earlier state is still there under its own name, with its own months.
+    assert store.committed_run(spark, root, old_key) == run != store.current_build(spark, root)
+    assert sorted(str(r[0]) for r in store.read_star(spark, root, run).fact.select("flight_month").collect()) == [
+        "2023-01-01", "2023-02-01"]
+    assert store.committed_run(spark, root, build_key_for(members, flight_rows)) == store.current_build(spark, root)
 
 
 def test_archives_sharing_a_member_path_interleave_by_line_number(spark):

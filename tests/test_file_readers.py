@@ -112,3 +112,30 @@ def test_quotes_commas_and_line_breaks_inside_quotes_are_kept(spark, tmp_path):
     for read in (scan_csv, scan_zip_csv):
         rows = read(spark, str(tmp_path), ("City", "State")).select("line_no", "City", "State").collect()
         assert sorted(map(tuple, rows)) == expected
+
+
+def test_a_large_quoted_file_is_read_by_many_tasks(spark, tmp_path):
+    """Fields, breaks and quotes are drawn at random; Python's own reader says what they are."""
+    import csv
+    import random
+
+    random.seed(6)
+    draw = lambda: "".join(random.choices(["a", "é", ",", '"', "\n", "\n\n", " ", "NA"], weights=[9, 1, 2, 2, 1, 1, 2, 1], k=random.randint(0, 12)))
+    for name in ("a", "b"):
+        with open(tmp_path / f"{name}.csv", "w", newline="", encoding="utf-8") as f:
+            writer = csv.writer(f, lineterminator=random.choice(["\n", "\r\n"]))
+            writer.writerow(["x", "y", "z"])
+            for i in range(3000):
+                writer.writerow([f"{i}", draw() or "-", "a\nb" * (400 if i == 700 else i % 2)])
+    expected = []
+    for name in ("a", "b"):
+        with open(tmp_path / f"{name}.csv", newline="", encoding="utf-8") as f:
+            expected += [(f"{name}.csv", i, *(v or None for v in row)) for i, row in enumerate(csv.reader(f)) if i]
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "500")
+    try:
+        rows = [tuple(r) for r in scan_csv(spark, str(tmp_path), ("x", "y", "z")).collect()]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    tokens = {"NA"}
+    assert sorted(rows) == sorted((f, i, *(None if v in tokens else v for v in row)) for f, i, *row in expected)

@@ -97,3 +97,37 @@ def test_refresh_rewrites_only_touched_months(spark, landing):
     codes = {r["airline_code"]: r["airline_key"] for r in refreshed.dim_airline.collect()}
     # Keys of the earlier build stay: its first line came from the superseded January file.
     assert codes["ZZ"] == 1 and codes["AA"] == 2 and codes["DL"] == 3
+
+
+def test_refresh_renames_airlines_and_moves_airports(spark):
+    # Made-up flights: a late February file renames an airline and an airport that January uses too.
+    def flight(member_id, date, number, name, city):
+        return line(member_id, number, FlightDate=date, IATA_Code_Marketing_Airline="AA", Marketing_Airline_Network=name,
+                    Origin="JFK", OriginCityName=city, Dest="LAX", ArrDelay="1.00")
+
+    members = [member(1, "ontime_2023_01_seg0000.zip", "a.csv", "2023-02-05 10:00:00"),
+               member(2, "ontime_2023_02_seg0000.zip", "b.csv", "2023-03-05 10:00:00"),
+               member(3, "ontime_2023_02_seg0000.zip", "0.csv", "2023-04-05 10:00:00"),
+               member(4, "ontime_2023_02_seg0000.zip", "b.csv", "2023-04-05 10:00:00")]
+    lines = [flight(1, "2023-01-01", 2, "Old", "Old City"), flight(2, "2023-02-01", 2, "Old", "Old City"),
+             flight(3, "2023-02-02", 2, "Middle", "New City"), flight(4, "2023-02-01", 2, "New", "Other City")]
+    flight_rows, archive_members = read_landed(spark, write_landing(spark, members, lines))
+    earlier = archive_members.where(F.col("landed_at") <= cutoff_literal(archive_members, CUTOFF))
+    root = tempfile.mkdtemp(prefix="aerostar-renamed-")
+    store.write_star(build_star(cleaned_rows(flight_rows, earlier)), root, build_key_for(earlier))
+    before = store.read_star(spark, root)
+    old_rows, old_keys = before.fact.count(), {r["airport_code"]: r["airport_key"] for r in before.dim_airport.collect()}
+
+    apply_redeliveries(spark, root, flight_rows, archive_members, CUTOFF)
+    refreshed, rebuilt = store.read_star(spark, root), build_star(cleaned_rows(flight_rows, archive_members))
+
+    def named(star):
+        rows = star.fact.join(star.dim_airline, "airline_key").join(
+            star.dim_airport, F.col("origin_key") == F.col("airport_key"))
+        return sorted(tuple(r) for r in rows.select("flight_date", "airline_name", "airport_code", "city").collect())
+
+    assert named(refreshed) == named(rebuilt) and named(refreshed)[0][1] == "New"
+    assert {r["airport_code"]: r["airport_key"] for r in refreshed.dim_airport.collect()} == old_keys
+    # A reader that began before the refresh still reads the old star.
+    assert before.fact.count() == old_rows
+    assert {r["airline_name"] for r in before.dim_airline.collect()} == {"Old"}
