@@ -67,6 +67,20 @@ def duplicate_rows(df: DataFrame, keys: list[str]) -> DataFrame:
     return groups.agg(F.coalesce(F.sum(F.when(F.col("n") > 1, F.col("n"))), F.lit(0)).cast("long").alias("violations"))
 
 
+def duplicate_numbered_rows(df: DataFrame, number: str, others: list[str]) -> DataFrame:
+    """What ``duplicate_rows`` finds for ``number`` and ``others`` together, where the numbers are dense.
+
+    The numbers become bitmaps, one bit each, so about four kilobytes travel for
+    every 32,768 rows and no row does. Where a bitmap has fewer bits than rows went
+    into it, a number repeats, and only the rows of that range are compared.
+    """
+    spans = df.where(F.col(number).isNotNull()).groupBy(F.bitmap_bucket_number(number).alias("_span")).agg(
+        F.count(F.lit(1)).alias("rows"), F.bitmap_construct_agg(F.bitmap_bit_position(F.col(number))).alias("bits"))
+    suspect = spans.where(F.col("rows") > F.bitmap_count("bits")).select("_span").checkpoint(eager=True)
+    rows = df.select(number, *others, F.bitmap_bucket_number(number).alias("_span"))
+    return duplicate_rows(lookup_join(rows, suspect, "_span", "left_semi"), [number, *others])
+
+
 UNIQUE_KEYS = (
     ("pk_dim_date", "dim_date", ["date_key"]),
     ("pk_dim_airline", "dim_airline", ["airline_key"]),
@@ -81,8 +95,14 @@ UNIQUE_KEYS = (
 def check_unique_keys(star: Star) -> DataFrame:
     """Rows sharing a primary or natural key with another row, for the seven keys of the star."""
     tables = star.tables()
+
+    def violations(table: str, keys: list[str]) -> DataFrame:
+        if table == "fact_flight":
+            return duplicate_numbered_rows(tables[table], keys[0], keys[1:])
+        return duplicate_rows(tables[table], keys)
+
     parts = [
-        duplicate_rows(tables[table], keys).select(F.lit(name).alias("constraint_name"), "violations")
+        violations(table, keys).select(F.lit(name).alias("constraint_name"), "violations")
         for name, table, keys in UNIQUE_KEYS
     ]
     out = parts[0]
@@ -196,7 +216,7 @@ def load_checks(star: Star, first: str | dt.date = FIRST_MONTH, last: str | dt.d
 
     Keys, references, required columns, text lengths and the declared months;
     ``not_null`` and ``length`` count rows, however many of their columns break.
-    The fact is read twice: once grouped by its key for uniqueness, and once
+    The fact is read twice: once as bitmaps of its key for uniqueness, and once
     for everything else (references, required columns, lengths and months)
     in a single aggregation.
     """

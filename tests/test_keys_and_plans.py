@@ -104,3 +104,18 @@ def test_star_does_not_depend_on_input_partitioning(spark):
     shuffled = build_star(cleaned_rows(flight_rows.repartition(7, "Origin"), members.repartition(3)))
     for name in ("dim_date", "dim_airline", "dim_airport", "fact_flight"):
         assert sorted(map(tuple, one.tables()[name].collect())) == sorted(map(tuple, shuffled.tables()[name].collect()))
+
+
+def test_repeated_fact_keys_are_found_by_bitmaps(spark):
+    from aerostar.operators.checks import duplicate_numbered_rows, duplicate_rows
+
+    # Two copies of one key, three of another, one key on two dates, and rows that lack a part of their key.
+    day = F.date_add(F.lit("2023-01-01").cast("date"), F.col("flight_key").cast("int") % 7)
+    unique = spark.range(1, 100_001).select(F.col("id").alias("flight_key")).withColumn("flight_date", day)
+    copies = spark.createDataFrame([(5,), (70_000,), (70_000,)], "flight_key long").withColumn("flight_date", day)
+    other = spark.sql("SELECT 40000L AS flight_key, DATE'2030-01-01' AS flight_date UNION ALL SELECT NULL, DATE'2030-01-01' "
+                      "UNION ALL SELECT NULL, DATE'2030-01-01' UNION ALL SELECT 9L, NULL UNION ALL SELECT 9L, NULL")
+    keys = ["flight_key", "flight_date"]
+    for rows, expected in ((unique, 0), (unique.unionByName(copies).unionByName(other), 5), (unique.limit(0), 0)):
+        assert duplicate_numbered_rows(rows, "flight_key", ["flight_date"]).first()[0] == expected
+        assert duplicate_rows(rows, keys).first()[0] == expected
