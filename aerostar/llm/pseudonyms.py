@@ -13,6 +13,7 @@ from __future__ import annotations
 import ipaddress
 import math
 import re
+import secrets
 from collections.abc import Callable
 from datetime import date
 from functools import lru_cache
@@ -69,13 +70,18 @@ def _card(text: str, secret: bytes) -> str | None:
     return _refill(text, body + str(check_digit(body)))
 
 
+# Country calling codes: 1 and 7, the ones of two digits, and all others with three.
+_COUNTRY = re.compile(r"1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3}")
+
+
 def _phone(text: str, secret: bytes) -> str | None:
-    """The country code stays."""
-    code, rest = re.match(r"(\+\d{1,3})(.*)", text, re.S).groups() if text[0] == "+" else ("", text)
-    digits = re.sub(r"\D", "", rest)
-    if not 7 <= len(digits) <= 12:
+    """The country code stays; spaces and marks do not matter to the number."""
+    digits = re.sub(r"\D", "", text)
+    code = _COUNTRY.match(digits)[0] if text[0] == "+" else ""
+    number = digits[len(code) :]
+    if not 7 <= len(number) <= 12:
         return None
-    return code + _refill(rest, f"{permute(int(digits), 10 ** len(digits), secret, 'phone'):0{len(digits)}}")
+    return _refill(text, f"{code}{permute(int(number), 10 ** len(number), secret, 'phone'):0{len(number)}}")
 
 
 def _social_security(text: str, secret: bytes) -> str | None:
@@ -133,7 +139,8 @@ def _access_key(text: str, secret: bytes) -> str:
 
 
 KINDS: dict[str, tuple[str, Callable[[str, bytes], str | None]]] = {
-    "mail": (r"[\w.+%-]+@[\w-]+(?:\.[\w-]+)+", _mail),
+    # Words without an @ match too, so that each is passed over at once.
+    "mail": (r"[\w.+%-]++(?:@[\w-]++(?:\.[\w-]++)+)?", _mail),
     "access_key": (r"(?<![0-9A-Za-z])(?=[a-fA-F]*[0-9])(?:[0-9a-f]{32,64}|[0-9A-F]{32,64})(?![0-9A-Za-z])", _access_key),
     "address": (r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)", _address),
     "date": (r"(?<![\d/.-])(?:\d{4}-\d\d-\d\d|\d\d([/.-])\d\d\1\d{4})(?![\d/-])", _date),
@@ -159,15 +166,22 @@ def hide(text: str, secret: bytes) -> tuple[str, int]:
     for kind, (name, pattern, _) in enumerate(_PATTERNS):
         if name == "mail" and "@" not in text:
             continue
+        # Both the spans and the matches are in order, so each is looked at once.
+        found, at = [], 0
         for match in pattern.finditer(text):
             start, end = match.span()
-            if any(start < b and a < end for a, b, _ in spans):
+            if name == "mail" and "@" not in match[0]:
+                continue
+            while at < len(spans) and spans[at][1] <= start:
+                at += 1
+            if at < len(spans) and spans[at][0] < end:
                 continue
             fresh = _pseudonym(kind, match[0], secret)
             if fresh is not None:
-                spans.append((start, end, fresh))
+                found.append((start, end, fresh))
+        spans = sorted(spans + found)
     pieces, last = [], 0
-    for start, end, fresh in sorted(spans):
+    for start, end, fresh in spans:
         pieces += [text[last:start], fresh]
         last = end
     return "".join([*pieces, text[last:]]), len(spans)
@@ -201,8 +215,11 @@ def hide_personal_data(
 
 
 def session_secret(spark: SparkSession) -> str:
-    """The secret that the session names; pseudonyms made without one can be traced by anybody."""
-    return spark.conf.get(SECRET_CONF, "no secret set")
+    """The secret that the session names, or else a random one that nobody knows afterwards.
+
+    Without a named secret, pseudonyms are linked within one run only.
+    """
+    return spark.conf.get(SECRET_CONF, None) or secrets.token_hex(32)
 
 
 def documents_with_pseudonyms(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,11 +1,12 @@
 """All names, numbers, addresses and keys here are made up for the tests."""
 
 import re
+import time
 from datetime import date
 
 import pytest
 
-from aerostar.llm.pseudonyms import check_digit, hide, hide_personal_data, permute, replace_personal_data
+from aerostar.llm.pseudonyms import check_digit, hide, hide_personal_data, permute, replace_personal_data, session_secret
 
 SECRET = b"a secret made up for the test"
 
@@ -48,3 +49,31 @@ def test_documents(spark, table):
     assert key not in rows[3].clean_text and "ann.b" not in rows[4].clean_text
     replaced = replace_personal_data(spark, table(list(enumerate(texts))), "")
     assert replaced.columns == ["doc_id", "text", "n_words", "key"] and replaced.count() == 7
+
+
+def test_one_number_has_one_pseudonym_in_all_spellings():
+    spellings = ["+12125550101", "+1 212 555 0101", "+1 (212) 555-0101", "+1.212.555.0101"]
+    assert len({re.sub(r"\D", "", hide(f"call {x}.", SECRET)[0]) for x in spellings}) == 1
+    assert hide("+44 20 7946 0018", SECRET)[0].startswith("+44 ") and hide("+353 20 913 1234", SECRET)[0].startswith("+353 ")
+
+
+def test_very_long_texts_take_seconds():
+    started = time.monotonic()
+    assert hide("1980-02-28 " * 100_000, SECRET)[1] == 100_000
+    word = "x" * 1_000_000
+    assert hide(f"{word} a@b.example {word}@", SECRET)[1] == 1
+    assert time.monotonic() - started < 30
+
+
+def test_mail_addresses_in_a_row():
+    text, count = hide("a@b.example+c.d@e.example, x@y@z.example, no@domain", SECRET)
+    assert count == 3 and re.fullmatch(r"user\d{12}@mail.exampleuser\d{12}@mail.example, x@user\d{12}@mail.example, no@domain", text)
+
+
+def test_a_secret_is_drawn_where_none_is_set(spark):
+    assert session_secret(spark) != session_secret(spark)
+    spark.conf.set("aerostar.pseudonyms.secret", "named for the test")
+    try:
+        assert session_secret(spark) == "named for the test"
+    finally:
+        spark.conf.unset("aerostar.pseudonyms.secret")
