@@ -9,16 +9,23 @@ Two ways, by table size:
   run of identical copies does not land in one task), sorted within each
   partition and written to the shared checkpoint folder. Each partition's
   row count is then a tiny table whose running sum gives the partition's
-  offset, and the key is offset + position in the partition.
+  offset, and the key is offset + position in the partition. A shuffle keeps
+  track of a block for every pair of map task and range, so a table that needs
+  very many ranges is first stored by the column that leads the order, and each
+  of that column's values is numbered in a shuffle of its own.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from aerostar.config import range_partitions, staged
+from aerostar.config import range_partitions, scratch_folder, staged
 
+# More ranges than this are not dealt out in one shuffle.
+MAX_RANGES = 10_000
 _POSITION_BITS = 33  # monotonically_increasing_id keeps the row's position in its low 33 bits
 
 
@@ -27,18 +34,38 @@ def number_small(df: DataFrame, order: list[Column | str], name: str) -> DataFra
     return df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
+def _number_by_value(df: DataFrame, order: list[str], name: str, partitions: int, leading: str) -> DataFrame:
+    """Number the rows of each value of the leading column, after those of all smaller ones."""
+    folder = scratch_folder(df.sparkSession, "rows-by-value")
+    df.write.partitionBy(leading).parquet(folder)
+    stored = df.sparkSession.read.schema(df.schema).parquet(folder)
+    counts = stored.groupBy(leading).agg(F.count(F.lit(1)).alias("rows")).orderBy(leading).collect()
+    if not counts:
+        return number_large(stored, order, name, 1)
+    total, before, numbered = sum(row["rows"] for row in counts), 0, []
+    for value, rows in counts:
+        part = number_large(stored.where(F.col(leading) == F.lit(value)), order, name, -(-partitions * rows // total))
+        numbered.append(part.withColumn(name, F.col(name) + F.lit(before)))
+        before += rows
+    return reduce(DataFrame.unionByName, numbered)
+
+
 def number_large(
     df: DataFrame,
     order: list[str],
     name: str,
     partitions: int | None = None,
+    leading: str | None = None,
 ) -> DataFrame:
     """Add ``name`` = 1..n (bigint) in ``order``, scaling with the data.
 
     ``order`` must be a total order up to rows that are identical copies; which
-    copy gets which of its consecutive numbers does not matter.
+    copy gets which of its consecutive numbers does not matter. ``leading``
+    names the first column of the order if that has few values and no nulls, such as the month.
     """
     n = partitions or range_partitions(df)
+    if leading and n > MAX_RANGES:
+        return _number_by_value(df, order, name, n, leading)
     tie = "_number_tie"
     ranged = (
         df.withColumn(tie, F.monotonically_increasing_id())

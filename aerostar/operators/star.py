@@ -83,7 +83,7 @@ def build_fact(cleaned: DataFrame, dims: Dimensions, keep_lineage: bool = False)
 
 def number_facts(fact_with_lineage: DataFrame) -> DataFrame:
     """Add flight_key 1..n by flight month, then source order."""
-    return number_large(fact_with_lineage, FACT_KEY_ORDER, "flight_key")
+    return number_large(fact_with_lineage, FACT_KEY_ORDER, "flight_key", leading="flight_month")
 
 
 def conform_fact(fact: DataFrame, strict: bool = False) -> DataFrame:

@@ -85,7 +85,7 @@ def apply_redeliveries(
     dims = refreshed_dimensions(Dimensions(before.dim_date, before.dim_airline, before.dim_airport), current_lines)
     untouched_top = before.fact.where(~F.col("flight_month").isin(touched)).agg(
         F.coalesce(F.max("flight_key"), F.lit(0))).first()[0]
-    rebuilt = number_large(build_fact(in_touched, dims, keep_lineage=True), FACT_KEY_ORDER, "flight_key")
+    rebuilt = number_large(build_fact(in_touched, dims, keep_lineage=True), FACT_KEY_ORDER, "flight_key", leading="flight_month")
     rebuilt = conform_fact(rebuilt.withColumn("flight_key", F.col("flight_key") + F.lit(untouched_top)), strict=True)
 
     refreshed = store.write_revision(Star(dims.dim_date, dims.dim_airline, dims.dim_airport, rebuilt), root, run, touched,

@@ -37,6 +37,14 @@ class LoadResult:
     run: str | None
 
 
+class OversizedValuesError(ValueError):
+    """Raised when every check passes but the tables cannot hold some values; ``checks`` is the report."""
+
+    def __init__(self, columns: list[tuple[str, int]], checks: DataFrame):
+        super().__init__("values outside the range of their type: " + ", ".join(f"{name} ({rows})" for name, rows in columns))
+        self.checks = checks
+
+
 def register_tables(spark: SparkSession, root: str, run: str, database: str) -> None:
     """Describe each stored table in the session catalog, with its comment, as an external table.
 
@@ -71,16 +79,20 @@ def load_star(star: Star, root: str, build_key: str, first: str = FIRST_MONTH, l
 
     The checks run before anything is written. When one fails, nothing is
     written and readers keep seeing the previous build. When all pass, the
-    dimensions are written, then the fact, then the build is committed.
+    dimensions are written, then the fact, then the build is committed. Values
+    that a warehouse type cannot hold are no check of the report, so if nothing
+    else fails they raise an error: a report without a failure means that the tables are written.
     """
     report = checks.load_checks(star, first, last).checkpoint(eager=True)
     failed = report.where(~F.col("passed")).count()
-    too_large = oversized_values(star)
-    for column, rows in too_large:
-        log.error("column %s: %d values outside the range of its type", column, rows)
-    if failed or too_large:
+    if failed:
         return LoadResult(report, False, None)
+    too_large = oversized_values(star)
+    if too_large:
+        raise OversizedValuesError(too_large, report)
     run = store.write_star(star, root, build_key)
+    for name in TABLE_NAMES:
+        store.mark(star.fact.sparkSession, f"{store.table_path(root, run, name)}/_comment", TABLE_COMMENTS[name])
     written = store.read_star(star.fact.sparkSession, root, run)
     for row in checks.table_row_counts(written).collect():
         log.info("table %s: %d rows", row["table_name"], row["rows"])
@@ -126,7 +138,12 @@ def refresh_landing(flight_rows: DataFrame, archive_members: DataFrame, root: st
     parsed = staged(parse_kept_fields(lines_of(flight_rows, latest)), "parsed-lines")
     cleaned = parsed.where(F.col("FlightDate").isNotNull())
     star = build_star(cleaned, with_flight_key=True)
-    result = load_star(star, root, build_key_for(archive_members, flight_rows), first, last, database)
+    try:
+        result = load_star(star, root, build_key_for(archive_members, flight_rows), first, last, database)
+    except OversizedValuesError as error:
+        # The counts are still reported; that nothing was written shows in the second result.
+        log.error("%s", error)
+        result = LoadResult(error.checks, False, None)
     is_fact = (F.col("FlightDate").isNotNull() & F.col("IATA_Code_Marketing_Airline").isNotNull()
                & F.col("Origin").isNotNull() & F.col("Dest").isNotNull())
     # One pass over the staged lines for the three line counts.

@@ -119,3 +119,14 @@ def test_repeated_fact_keys_are_found_by_bitmaps(spark):
     for rows, expected in ((unique, 0), (unique.unionByName(copies).unionByName(other), 5), (unique.limit(0), 0)):
         assert duplicate_numbered_rows(rows, "flight_key", ["flight_date"]).first()[0] == expected
         assert duplicate_rows(rows, keys).first()[0] == expected
+
+
+def test_many_ranges_are_numbered_month_by_month(spark, monkeypatch):
+    from aerostar.operators import keys
+
+    rows = spark.range(5000).select((F.col("id") * 7919 % 5000).alias("place"), F.expr("date_add(DATE'2023-01-01', int(id % 3 * 31))").alias("month"))
+    direct = keys.number_large(rows, ["month", "place"], "n", 40, leading="month").orderBy("n").collect()
+    monkeypatch.setattr(keys, "MAX_RANGES", 20)
+    by_month = keys.number_large(rows, ["month", "place"], "n", 40, leading="month").orderBy("n").select("place", "month", "n").collect()
+    assert by_month == direct and [r.n for r in by_month] == list(range(1, 5001))
+    assert keys.number_large(rows.limit(1), ["month", "place"], "n", 40, leading="month").first().n == 1

@@ -11,6 +11,7 @@ from aerostar.operators.clean import cleaned_rows
 from aerostar.operators.star import build_star
 from aerostar.plans.landing import build_key_for
 from aerostar.plans.maintenance import load_star, run_full_refresh
+from aerostar.schema import TABLE_COMMENTS
 from aerostar.sources import warehouse as store
 from aerostar.sources.landed import read_landed
 from landing import line, member, small_landing, write_landing
@@ -41,7 +42,11 @@ def test_failed_checks_keep_the_previous_tables(spark, landing):
     root = tempfile.mkdtemp(prefix="aerostar-wh-")
     flight_rows, archive_members = read_landed(spark, landing)
     good = build_star(cleaned_rows(flight_rows, archive_members))
-    assert load_star(good, root, build_key_for(archive_members)).passed
+    loaded = load_star(good, root, build_key_for(archive_members))
+    assert loaded.passed
+    for name, comment in TABLE_COMMENTS.items():
+        with open(f"{root}/{loaded.run}/{name}/_comment", encoding="utf-8") as stored:
+            assert stored.read() == comment
     before = store.current_build(spark, root)
     # A fact dated outside the declared months, made up for this test.
     late = write_landing(spark, [member(9, "ontime_2025_01_seg0000.zip", "x.csv", "2025-02-01 00:00:00")],
@@ -54,6 +59,18 @@ def test_failed_checks_keep_the_previous_tables(spark, landing):
     assert store.current_build(spark, root) == before
 
 
+def test_a_load_that_cannot_write_raises(spark):
+    # Made up for the test: every check passes, but the delay does not fit its column.
+    folder = write_landing(spark, [member(9, "ontime_2023_01_seg0000.zip", "x.csv", "2023-02-01 00:00:00")],
+                           [line(9, 2, FlightDate="2023-01-03", IATA_Code_Marketing_Airline="AA",
+                                 Marketing_Airline_Network="AA", Origin="JFK", Dest="LAX", ArrDelay="123456789.00")])
+    root = tempfile.mkdtemp(prefix="aerostar-wh-")
+    flight_rows, archive_members = read_landed(spark, folder)
+    with pytest.raises(ValueError, match="arr_delay"):
+        load_star(build_star(cleaned_rows(flight_rows, archive_members)), root, build_key_for(archive_members))
+    assert store.current_build(spark, root) is None
+
+
 def test_missing_tables_are_named(spark):
     root = tempfile.mkdtemp(prefix="aerostar-wh-")
     with pytest.raises(store.MissingTablesError) as err:
