@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from aerostar.functions.measures import exact_mean
 from aerostar.functions.values import flag, is_missing, number_or_zero, parse_date
-from aerostar.plans.landing import STAR_SQL, landed_cleaned
+from aerostar.operators.joins import lookup_join
+from aerostar.operators.star import Star
+from aerostar.plans.landing import STAR_SQL, landed_cleaned, warehouse_star
 from aerostar.plans.modeling import missing_sql
 from aerostar.sources.landed import counted_lines, read_landed
 
@@ -45,6 +47,27 @@ def delay_build_up_by_leg(spark: SparkSession, input_dir: str) -> DataFrame:
     return delay_by_leg(landed_cleaned(spark, input_dir, extra_text=("Tail_Number", "CRSDepTime")))
 
 
+def disruption_by_day(star: Star, days: int = 28) -> DataFrame:
+    """Disrupted departures of each airport and day, and how many its previous ``days`` days let expect.
+
+    A flight is disrupted when it is cancelled or diverted. The facts are summed up
+    by airport and day first, so the window runs over one row for each.
+    """
+    disrupted = (F.col("cancelled") == 1) | (F.col("diverted") == 1)
+    daily = star.fact.groupBy("origin_key", "flight_date").agg(
+        F.count(F.lit(1)).alias("flights"), F.count_if(disrupted).alias("disrupted"))
+    before = Window.partitionBy("origin_key").orderBy(F.unix_date("flight_date")).rangeBetween(-days, -1)
+    expected = F.col("flights") * F.sum("disrupted").over(before) / F.sum("flights").over(before)
+    codes = star.dim_airport.select(F.col("airport_key").alias("origin_key"), F.col("airport_code").alias("origin_code"))
+    return lookup_join(daily.withColumn("expected_disrupted", expected), codes, "origin_key").select(
+        "origin_code", "flight_date", "flights", "disrupted", "expected_disrupted")
+
+
+def daily_disruption_by_airport(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The days on which an airport's operations broke down, measured by its own previous four weeks."""
+    return disruption_by_day(warehouse_star(spark, input_dir))
+
+
 def flights_for_forecast(lines: DataFrame) -> DataFrame:
     """Completed flights with both delays recorded, copies of a line once, and what was known at take-off."""
     return lines.where(
@@ -102,3 +125,14 @@ SELECT leg, COUNT(*) AS flights, CAST(SUM(CAST(DepDelay AS DECIMAL(9,2))) AS DOU
   CAST(SUM(CAST(ArrDelay AS DECIMAL(9,2))) AS DOUBLE) / COUNT(*) AS avg_arr_delay,
   CAST(SUM(CAST(LateAircraftDelay AS DECIMAL(9,2))) AS DOUBLE) / COUNT(*) AS avg_late_aircraft_delay
 FROM legs GROUP BY leg"""
+
+DAILY_DISRUPTION_BY_AIRPORT_SQL = STAR_SQL + """
+, daily AS (
+  SELECT a.airport_code AS origin_code, f.flight_date, COUNT(*) AS flights,
+    COUNT(*) FILTER (WHERE f.cancelled = 1 OR f.diverted = 1) AS disrupted
+  FROM fact f JOIN dim_airport a ON f.origin_key = a.airport_key GROUP BY ALL)
+SELECT d.origin_code, d.flight_date, d.flights, d.disrupted,
+  d.flights * SUM(e.disrupted) / SUM(e.flights) AS expected_disrupted
+FROM daily d LEFT JOIN daily e ON e.origin_code = d.origin_code
+  AND e.flight_date BETWEEN d.flight_date - 28 AND d.flight_date - 1
+GROUP BY d.origin_code, d.flight_date, d.flights, d.disrupted"""
