@@ -1,11 +1,17 @@
-"""A word-pair language model that may be far larger than memory.
-
-Texts are packed into blocks, and the table of counts is cut into parts by the
-codes of words and word pairs. Every block sends each part the distinct codes
-that belong there, with how often its training texts hold them. The part adds
-up what all blocks sent and answers each of them with the totals it needs for
-scoring. So every word and pair counts, however rare, and the work grows in
-proportion to the texts.
+"""A word-pair language model whose counts stand in a log-frequency Bloom filter.
+
+How often the training texts hold a word is counted exactly. A pair of words
+has a level instead, the number of binary digits of its count, and the filter
+holds the pair once for each level up to its own. To read a count back, a pair
+is looked up level by level until one is missing. The filter never takes a
+pair for rarer than it is, and about one unseen pair in 150 for one seen once.
+
+Texts are packed into blocks, and words and pairs are dealt into parts by their
+codes. Every part has a segment of the filter, as large as its own pairs need,
+so no pair is left out, however many there are. Segments are broadcast in slices
+of bounded size. A slice is asked only for the pairs that belong to it, so every
+pair of a block is looked up in one slice, and the work grows in proportion to
+the texts.
 """
 
 from __future__ import annotations
@@ -20,18 +26,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from aerostar.config import scratch_folder
 from aerostar.llm.components import stored
 from aerostar.llm.words import mix, runs, span_sums, split_words
 
 # Texts are packed into blocks of about this many bytes; a longer text is a block of its own.
 BLOCK_BYTES = 1 << 23
-# The table of counts has at least this many parts, and one for so many bytes of text.
+# There are at least this many parts, and one for so many bytes of text.
 LEAST_PARTS, PART_BYTES = 1 << 9, 1 << 25
+# A task handles about this many bytes of text, or fewer where the session asks for more tasks.
+TASK_BYTES = 1 << 28
+# A pair's code within its part has this many bytes.
+PRINT_BYTES = 5
+# Bits of the filter for each level of each pair, and how many of them stand for it.
+BITS_PER_ENTRY, PROBES = 12, 4
+LEAST_SEGMENT_BYTES = 1 << 7
+# As many segments are broadcast at once as fit into this many bytes.
+SLICE_BYTES = 1 << 26
 # The share of probability that goes by pairs; single words have the rest.
 PAIR_SHARE = 0.3
 
 _END = mix(np.zeros(1, dtype=np.uint64), seed=31)[0]
-_PAIR = np.uint64(1)
 
 
 def tokens_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -45,14 +60,52 @@ def pair_codes(tokens: np.ndarray) -> np.ndarray:
     return mix(np.append(_END, tokens[:-1]) * np.uint64(3) + tokens, seed=33)
 
 
-def _planes(numbers: np.ndarray) -> bytes:
-    """Numbers as all their first bytes, then all their second bytes and so on, which compresses well."""
-    return numbers.view(np.uint8).reshape(len(numbers), -1).T.tobytes()
+def _planes(numbers: np.ndarray, width: int | None = None) -> bytes:
+    """Numbers as all their first bytes, then all their second bytes and so on, which compresses well.
+
+    With ``width``, only so many of the lowest bytes.
+    """
+    return numbers.view(np.uint8).reshape(len(numbers), numbers.itemsize)[:, :width].T.tobytes()
+
+
+def _numbers(planes: pa.Scalar, kind: type, width: int | None = None) -> np.ndarray:
+    data = np.frombuffer(planes.as_buffer(), dtype=np.uint8).reshape(width or np.dtype(kind).itemsize, -1)
+    whole = np.zeros((data.shape[1], np.dtype(kind).itemsize), dtype=np.uint8)
+    whole[:, : len(data)] = data.T
+    return whole.view(kind).ravel()
+
+
+def _places(pairs: np.ndarray, level: int, bits: int) -> np.ndarray:
+    """The bits of a segment that stand for each pair at a level."""
+    codes = mix(pairs, seed=40 + level)
+    step = (codes >> np.uint64(32)) | np.uint64(1)
+    return np.stack([((codes & np.uint64(0xFFFFFFFF)) + np.uint64(i) * step) % np.uint64(bits) for i in range(PROBES)])
+
+
+def filter_segment(pairs: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """A segment of the filter that holds distinct pairs with their counts, as large as they need."""
+    levels = np.frexp(counts)[1]
+    size = max(LEAST_SEGMENT_BYTES, -(-int(levels.sum()) * BITS_PER_ENTRY // 8))
+    bits = np.zeros(size * 8, dtype=bool)
+    for level in range(levels.max(initial=0)):
+        bits[_places(pairs[levels > level], level, len(bits))] = True
+    return np.packbits(bits, bitorder="little")
 
 
-def _numbers(planes: pa.Scalar, kind: type) -> np.ndarray:
-    data = np.frombuffer(planes.as_buffer(), dtype=np.uint8)
-    return np.ascontiguousarray(data.reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
+def filter_levels(pairs: np.ndarray, segment: np.ndarray) -> np.ndarray:
+    """The level of each pair's count: it is looked up level by level until one is missing. 0 if unseen."""
+    found, asked, level = np.zeros(len(pairs), dtype=np.uint8), np.arange(len(pairs)), 0
+    while len(asked):
+        at = _places(pairs[asked], level, len(segment) * 8)
+        hit = (segment[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1
+        asked, level = asked[hit.all(axis=0)], level + 1
+        found[asked] = level
+    return found
+
+
+def level_means(levels: np.ndarray) -> np.ndarray:
+    """The mean of all counts that have each level: 1, 2 to 3, 4 to 7 and so on; 0 for level 0."""
+    return np.where(levels > 0, 0.75 * 2.0 ** levels - 0.5, 0)
 
 
 def pack_texts(texts: DataFrame) -> DataFrame:
@@ -81,78 +134,130 @@ def pack_texts(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(work, "size long, rows binary").withColumn("block", F.monotonically_increasing_id())
 
 
-def _opened(rows: pa.Scalar) -> tuple[pa.Table, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """A block's rows, its tokens, the offsets between texts, and its distinct codes in order.
+def _opened(rows: pa.Scalar, parts: int) -> tuple[pa.Table, np.ndarray, tuple, tuple]:
+    """A block's rows, the offsets between its texts in tokens, and its words and its pairs.
 
-    Last comes where among those codes each token's word stands, and after
-    all words each token's pair. Codes of words are even, those of pairs odd.
+    Words and pairs are each given as the distinct codes in order, and which
+    of those stands at each token.
     """
     batches = list(pa.ipc.open_stream(rows.as_buffer()))
     found = [tokens_of(batch.column(0)) for batch in batches]
     tokens = np.concatenate([x[0] for x in found])
     offsets = np.append(0, np.cumsum(np.concatenate([np.diff(x[1]) for x in found])))
-    codes, where = np.unique(np.concatenate([tokens & ~_PAIR, pair_codes(tokens) | _PAIR]), return_inverse=True)
-    return pa.Table.from_batches(batches), tokens, offsets, codes, where
+    # The first bits of a pair's code name its part, the next ones tell it from others there.
+    pairs = pair_codes(tokens) >> np.uint64(64 - 8 * PRINT_BYTES - _bits(parts))
+    return (pa.Table.from_batches(batches), offsets,
+            np.unique(tokens, return_inverse=True), np.unique(pairs, return_inverse=True))
+
+
+def _bits(parts: int) -> int:
+    return parts.bit_length() - 1
 
 
-def count_codes(blocks: DataFrame, parts: int) -> DataFrame:
-    """How often the training texts of all blocks hold each block's distinct words and pairs.
+def count_codes(blocks: DataFrame, parts: int, tasks: int) -> DataFrame:
+    """What the training texts of all blocks hold, by part and block.
 
-    A row has the totals for one block and part, in the order of the codes.
-    The totals of a block's parts, one after another, are those of all its
-    codes. ``distinct`` and ``tokens`` add up to the training texts' distinct
-    words and their tokens.
+    ``words`` has the exact totals of the block's distinct words in this part,
+    in the order of their codes, and ``pairs`` the codes of its distinct pairs.
+    A part's first row also has its ``segment`` of the filter, and its numbers
+    of ``distinct`` words and of ``tokens`` in the training texts.
+    ``parts`` is a power of two.
     """
-    shift = np.uint64(65 - parts.bit_length())
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block, rows in zip(batch.column(0).to_pylist(), batch.column(1)):
-                table, _, offsets, codes, where = _opened(rows)
+                table, offsets, *kinds = _opened(rows, parts)
                 learned = np.repeat(table["learned"].to_numpy(), np.diff(offsets))
-                counts = np.bincount(where, weights=np.tile(learned, 2), minlength=len(codes)).astype(np.uint32)
-                part, starts = np.unique(codes >> shift, return_index=True)
-                pieces = [[_planes(x) for x in np.split(numbers, starts[1:])] for numbers in (codes, counts)]
+                pieces, sizes = [], []
+                for (codes, where), bits in zip(kinds, (64 - _bits(parts), 8 * PRINT_BYTES)):
+                    counts = np.bincount(where, weights=learned, minlength=len(codes)).astype(np.uint32)
+                    cuts = np.searchsorted(codes, np.arange(1, parts, dtype=np.uint64) << np.uint64(bits))
+                    pieces += [np.split(codes, cuts), np.split(counts, cuts)]
+                    sizes.append(np.diff(cuts, prepend=0, append=len(codes)))
+                held = np.flatnonzero(sum(sizes))
+                widths = None, None, PRINT_BYTES, None
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(part.astype(np.int32)), pa.array(np.full(len(part), block)),
-                     *(pa.array(x, pa.binary()) for x in pieces)], names=["part", "block", "codes", "counts"])
+                    [pa.array(held.astype(np.int32)), pa.array(np.full(len(held), block)),
+                     *(pa.array([_planes(x[i], width) for i in held], pa.binary()) for x, width in zip(pieces, widths))],
+                    names=["part", "block", "words", "word_counts", "pairs", "pair_counts"])
+
+    def total(codes: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        distinct, where = np.unique(np.concatenate(codes), return_inverse=True)
+        return distinct, where, np.bincount(where, weights=np.concatenate(counts), minlength=len(distinct)).astype(np.int64)
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(
-            batch.column(0).to_pylist(), batch.column(1).to_pylist(),
-            (_numbers(x, np.uint64) for x in batch.column(2)), (_numbers(x, np.uint32) for x in batch.column(3))))
+        rows = (row for batch in batches for row in zip(batch.column(0).to_pylist(), *batch.columns[1:]))
         for part, asked in groupby(rows, itemgetter(0)):
-            _, block, codes, counts = zip(*asked)
-            distinct, where = np.unique(np.concatenate(codes), return_inverse=True)
-            totals = np.bincount(where, weights=np.concatenate(counts)).astype(np.int64)
-            words = totals[(distinct & _PAIR) == 0]
-            # The figures of the whole part stand in its first row.
-            figures = np.zeros((2, len(block)), dtype=np.int64)
-            figures[:, 0] = np.count_nonzero(words), words.sum()
+            _, block, words, word_counts, pairs, pair_counts = zip(*asked)
+            codes = [_numbers(x, np.uint64) for x in words]
+            _, where, totals = total(codes, [_numbers(x, np.uint32) for x in word_counts])
             answers = np.split(totals[where], np.cumsum([len(x) for x in codes])[:-1])
+            learned = []
+            for x, n in zip(pairs, pair_counts):
+                counts = _numbers(n, np.uint32)
+                learned.append((_numbers(x, np.uint64, PRINT_BYTES)[counts > 0], counts[counts > 0]))
+            distinct, _, counts = total(*zip(*learned))
+            segment = filter_segment(distinct, counts).tobytes()
+            figures = np.zeros((2, len(block)), dtype=np.int64)
+            figures[:, 0] = np.count_nonzero(totals), totals.sum()
             yield pa.RecordBatch.from_arrays(
-                [pa.array(block), pa.array(np.full(len(block), part, np.int32)), *map(pa.array, figures),
-                 pa.array([_planes(x) for x in answers], pa.binary())],
-                names=["block", "part", "distinct", "tokens", "totals"])
-
-    asked = blocks.select("block", "rows").mapInArrow(ask, "part int, block long, codes binary, counts binary")
-    return asked.repartition("part").sortWithinPartitions("part").mapInArrow(
-        answer, "block long, part int, distinct long, tokens long, totals binary")
+                [pa.array(np.full(len(block), part, np.int32)), pa.array([x.as_py() for x in block]),
+                 pa.array([_planes(x) for x in answers], pa.binary()), pa.array([x.as_py() for x in pairs], pa.binary()),
+                 pa.array([segment] + [None] * (len(block) - 1), pa.binary()), *map(pa.array, figures)],
+                names=["part", "block", "words", "pairs", "segment", "distinct", "tokens"])
+
+    asked = blocks.select("block", "rows").mapInArrow(
+        ask, "part int, block long, words binary, word_counts binary, pairs binary, pair_counts binary")
+    # Neighbouring parts stay together, so that a slice of the filter is read from few files.
+    task = F.floor(F.col("part").cast("long") * tasks / parts).cast("int")
+    return asked.repartitionById(tasks, task).sortWithinPartitions("part").mapInArrow(
+        answer, "part int, block long, words binary, pairs binary, segment binary, distinct long, tokens long")
+
+
+def pair_levels(counts: DataFrame, parts: int) -> DataFrame:
+    """The filter's level for every distinct pair of every block (part, block, levels), by broadcasting slice after slice."""
+    spark = counts.sparkSession
+    folder = scratch_folder(spark, "pair-levels")
+    largest = counts.agg(F.max(F.length("segment"))).first()[0] or SLICE_BYTES
+    width = max(1, SLICE_BYTES // largest)
+    for low in range(0, parts, width):
+        within = counts.filter(F.col("part").between(low, low + width - 1))
+        held = within.filter("segment is not null").select("part", "segment").toArrow()
+        segments = {part: np.frombuffer(x.as_buffer(), dtype=np.uint8)
+                    for part, x in zip(held["part"].to_pylist(), held["segment"])}
+        shared = spark.sparkContext.broadcast(segments)
+
+        def look_up(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                levels = [filter_levels(_numbers(x, np.uint64, PRINT_BYTES), shared.value[part]).tobytes()
+                          for part, x in zip(batch.column(0).to_pylist(), batch.column(2))]
+                yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(levels, pa.binary())], names=["part", "block", "levels"])
+
+        found = within.select("part", "block", "pairs").mapInArrow(look_up, "part int, block long, levels binary")
+        found.write.mode("append").parquet(folder)
+        shared.unpersist()
+    return spark.read.schema("part int, block long, levels binary").parquet(folder)
 
 
 def _score(texts: DataFrame) -> DataFrame:
     """Score the rows (text, key, learned, scored) that are ``scored`` by a model of those that are ``learned``."""
     blocks = stored(pack_texts(texts), "text-blocks")
     size = blocks.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
-    counts = stored(count_codes(blocks, max(LEAST_PARTS, 1 << (size // PART_BYTES).bit_length())), "word-and-pair-counts")
+    parts = max(LEAST_PARTS, 1 << (size // PART_BYTES).bit_length())
+    tasks = max(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // TASK_BYTES)
+    counts = stored(count_codes(blocks, parts, tasks), "word-and-pair-counts")
     total, distinct = counts.agg(*(F.coalesce(F.sum(x), F.lit(0)) for x in ("tokens", "distinct"))).first()
+    levels = pair_levels(counts, parts)
     scale = total + distinct + 1
 
-    def scores(rows: pa.Scalar, totals: np.ndarray) -> pa.RecordBatch:
-        table, tokens, offsets, _, where = _opened(rows)
-        counts, pairs = np.split(totals[where], 2)
+    def scores(rows: pa.Scalar, totals: np.ndarray, levels: np.ndarray) -> pa.RecordBatch:
+        table, offsets, (_, word), (_, pair) = _opened(rows, parts)
+        counts = totals[word]
         # The first text follows the end of another one, as all others do.
         before = np.append(counts[-1], counts[:-1])
+        # No pair is more frequent than its words.
+        pairs = np.minimum(level_means(levels)[pair], np.minimum(counts, before))
         # How much likelier a token is after the one before it than on its own.
         ratio = PAIR_SHARE * pairs * float(scale) / (np.maximum(before, 1) * (counts + 1.0)) + 1 - PAIR_SHARE
         gain = np.where(before > 0, np.log10(ratio), 0)
@@ -162,16 +267,23 @@ def _score(texts: DataFrame) -> DataFrame:
         return made.filter(table["scored"].combine_chunks())
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(batch.column(0).to_pylist(), batch.column(2)))
+        rows = (row for batch in batches for row in zip(*(x.to_pylist() for x in batch.columns[:2]), batch.column(2)))
         for _, block in groupby(rows, itemgetter(0)):
-            packed = next(block)[1]
-            yield scores(packed, np.concatenate([_numbers(x, np.int64) for _, x in block]))
+            packed = next(block)[2]
+            totals, levels = [], []
+            for _, part, found in block:
+                if part < parts:
+                    totals.append(_numbers(found, np.int64))
+                else:
+                    levels.append(_numbers(found, np.uint8))
+            yield scores(packed, np.concatenate(totals), np.concatenate(levels))
 
     schema = T.StructType([texts.schema["key"], *T.StructType.fromDDL("n_tokens long, n_known long, base_score double, score double")])
     names = schema.fieldNames()
-    # Each block's texts come first, then its totals in the order of the parts.
-    both = blocks.select("block", F.lit(-1).alias("part"), "rows").unionAll(counts.select("block", "part", "totals"))
-    scored = both.repartition("block").sortWithinPartitions("block", "part").mapInArrow(work, schema)
+    # Each block's texts come first, then the totals of its words and the levels of its pairs, both in the order of the parts.
+    both = blocks.select("block", F.lit(-1).alias("part"), "rows").unionAll(
+        counts.select("block", "part", "words")).unionAll(levels.select("block", F.col("part") + parts, "levels"))
+    scored = both.repartition(tasks, "block").sortWithinPartitions("block", "part").mapInArrow(work, schema)
     return scored.withColumn("train_tokens", F.lit(total).cast("long"))
 
 

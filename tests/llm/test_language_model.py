@@ -30,7 +30,9 @@ def test_scores_equal_those_by_hand(table, monkeypatch, block_bytes):
     for i, text in enumerate(texts):
         tokens = lower(text)
         single = [(counts[x] + 1) / scale for x in tokens]
-        paired = [0.3 * pairs[a, b] / counts[a] + 0.7 * p if counts[a] else p
+        # A pair counts as the mean of all counts with as many binary digits, but never more than its words.
+        known = lambda a, b: min(0.75 * 2 ** pairs[a, b].bit_length() - 0.5, counts[a], counts[b]) if pairs[a, b] else 0
+        paired = [0.3 * known(a, b) / counts[a] + 0.7 * p if counts[a] else p
                   for a, b, p in zip([None] + tokens, tokens, single)]
         assert rows[i].base_score == pytest.approx(sum(map(math.log10, single)))
         assert rows[i].score == pytest.approx(sum(map(math.log10, paired)))
@@ -47,17 +49,41 @@ def test_word_order_counts(table):
     assert rows[1].score > rows[1].base_score > rows[2].score
 
 
-def test_pair_counts_are_read_back(spark):
+def test_the_filter_gives_back_the_level_of_every_count():
+    rng = np.random.default_rng(6)
+    pairs = np.unique(rng.integers(0, 1 << 40, 60_000, dtype=np.uint64))
+    seen, unseen = pairs[::2], pairs[1::2]
+    counts = rng.integers(1, 40, len(seen))
+    segment = language_model.filter_segment(seen, counts)
+    levels = language_model.filter_levels(seen, segment)
+    exact = np.array([int(n).bit_length() for n in counts])
+    assert (levels >= exact).all() and (levels > exact).mean() < 0.02
+    assert (language_model.filter_levels(unseen, segment) > 0).mean() < 0.02
+    assert language_model.level_means(np.array([0, 1, 2, 3])).tolist() == [0, 1, 2.5, 5.5]
+
+
+def test_scores_do_not_depend_on_how_the_filter_is_sliced(table, monkeypatch):
+    """Made-up texts, looked up in one slice and in many."""
+    random.seed(7)
+    texts = table([(i, " ".join(random.choices("abcdefghijkl", k=60))) for i in range(40)])
+    whole = score_texts(texts, texts).orderBy("doc_id").collect()
+    monkeypatch.setattr(language_model, "SLICE_BYTES", 1 << 14)
+    assert score_texts(texts, texts).orderBy("doc_id").collect() == whole
+
+
+def test_words_and_pairs_are_counted_across_blocks(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "BLOCK_BYTES", 10)
     texts = [("x y", True)] * 9 + [("p q", True), ("q x", False)]
-    rows = spark.createDataFrame(texts, "text string, learned boolean").coalesce(1)
-    blocks = stored(language_model.pack_texts(rows), "test-blocks")
-    parts = language_model.count_codes(blocks, 512).orderBy("part").toArrow()
-    totals = np.concatenate([language_model._numbers(x, np.int64) for x in parts["totals"]])
-    *_, where = language_model._opened(blocks.toArrow()["rows"][0])
-    words, pairs = np.split(totals[where], 2)
-    assert words.tolist() == [9, 9, 10] * 9 + [1, 1, 10] + [1, 9, 10]
-    assert pairs.tolist() == [9, 9, 9] * 9 + [1, 1, 1] + [0, 0, 0]
-    assert (sum(parts["distinct"].to_pylist()), sum(parts["tokens"].to_pylist())) == (5, 30)
+    blocks = stored(language_model.pack_texts(spark.createDataFrame(texts, "text string, learned boolean").coalesce(1)), "test-blocks")
+    parts = language_model.count_codes(blocks, 512, 4)
+    assert parts.selectExpr("sum(distinct)", "sum(tokens)").first() == (5, 30)
+    levels = language_model.pair_levels(stored(parts, "test-counts"), 512)
+    last = blocks.orderBy("block").toArrow()["rows"][-1]
+    table, offsets, _, (_, where) = language_model._opened(last, 512)
+    block = blocks.agg({"block": "max"}).first()[0]
+    found = b"".join(bytes(x.levels) for x in levels.filter(levels.block == block).orderBy("part").collect())
+    assert table["text"].to_pylist()[-1] == "q x"
+    assert np.frombuffer(found, np.uint8)[where][-3:].tolist() == [0, 0, 0]
 
 
 def test_pairs_seen_once_count_in_a_large_vocabulary(table):
