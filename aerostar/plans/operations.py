@@ -21,24 +21,31 @@ FORECAST_START = "2024-01-01"
 # What is known of a flight when it takes off.
 TAKE_OFF_FEATURES = {"dep_delay": "DepDelay", "taxi_out": "TaxiOut", "distance": "Distance"}
 
+# An aircraft's day, and the order of its flights.
+AIRCRAFT_DAY = ("Tail_Number", "FlightDate")
+LEG_ORDER = ("CRSDepTime", "member_id", "line_no")
 
-def delay_by_leg(cleaned: DataFrame) -> DataFrame:
-    """Mean delays by a flight's turn in its aircraft's day.
+
+def flights_by_leg(cleaned: DataFrame, minutes: tuple[str, ...], carried: tuple[str, ...] = ()) -> DataFrame:
+    """Completed flights, numbered by their turn in their aircraft's day as ``leg``.
 
     ``cleaned`` carries Tail_Number and CRSDepTime as text. The rows are dealt
     out once, by aircraft and day; copies of a line are dropped and turns
-    numbered within that partitioning.
+    numbered within that partitioning. ``minutes`` are kept as decimals and
+    ``carried`` as they are.
     """
-    aircraft_day = ["Tail_Number", "FlightDate"]
-    order = ["CRSDepTime", "member_id", "line_no"]
-    delays = {"avg_dep_delay": "DepDelay", "avg_arr_delay": "ArrDelay", "avg_late_aircraft_delay": "LateAircraftDelay"}
     flown = cleaned.where(
         (F.col("Cancelled") == 0) & (F.col("Diverted") == 0)
         & F.col("Tail_Number").isNotNull() & F.col("CRSDepTime").isNotNull()
-    ).select(*aircraft_day, *order, *[F.col(c).cast("decimal(9,2)").alias(c) for c in delays.values()])
-    flights = flown.repartition(*aircraft_day).dropDuplicates([*aircraft_day, *order])
-    leg = F.row_number().over(Window.partitionBy(*aircraft_day).orderBy(*order))
-    return flights.withColumn("leg", leg).groupBy("leg").agg(
+    ).select(*AIRCRAFT_DAY, *LEG_ORDER, *carried, *[F.col(c).cast("decimal(9,2)").alias(c) for c in minutes])
+    flights = flown.repartition(*AIRCRAFT_DAY).dropDuplicates([*AIRCRAFT_DAY, *LEG_ORDER])
+    return flights.withColumn("leg", F.row_number().over(Window.partitionBy(*AIRCRAFT_DAY).orderBy(*LEG_ORDER)))
+
+
+def delay_by_leg(cleaned: DataFrame) -> DataFrame:
+    """Mean delays by a flight's turn in its aircraft's day."""
+    delays = {"avg_dep_delay": "DepDelay", "avg_arr_delay": "ArrDelay", "avg_late_aircraft_delay": "LateAircraftDelay"}
+    return flights_by_leg(cleaned, tuple(delays.values())).groupBy("leg").agg(
         F.count(F.lit(1)).alias("flights"), *[exact_mean(c).alias(name) for name, c in delays.items()])
 
 

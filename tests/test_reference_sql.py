@@ -9,7 +9,7 @@ import pytest
 from support import assert_same_rows, data_dir, duck_over, normalize, rows_of, sql_types
 
 MODULES = ("reports", "slices", "modeling", "quality", "dashboards", "maintenance", "steps", "reconciliation",
-           "operations")
+           "operations", "delays")
 # Jobs whose function name differs from their SQL constant's name.
 RENAMED = {"run_full_refresh": "full_refresh_report"}
 
