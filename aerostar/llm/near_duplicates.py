@@ -3,9 +3,10 @@
 Documents are linked when their sets of word shingles are similar enough, and a group is whatever links connect. Documents with equal sets are handled
 as one. MinHash signatures are cut into bands; documents that share a band are
 candidates, and families of candidates are brought together once. Within a
-family, signatures are compared in batches: after each batch, a pair whose
-similarity is all but certainly too low is given up. Survivors are verified on
-their full sets, unless they are connected already.
+family, only sets that share one of their rarest shingles are compared, since
+similar ones always do. Their signatures are compared in batches: after each
+batch, a pair whose similarity is all but certainly too low is given up.
+Survivors are verified on their full sets, unless they are connected already.
 """
 
 from __future__ import annotations
@@ -97,12 +98,46 @@ def fewest_matches(hashes: int, percent: int, miss: float) -> int:
 _NEEDED = [(n, fewest_matches(n, SIMILAR_PERCENT, MISS_PROBABILITY)) for n in range(BATCH_HASHES, _HASHES + 1, BATCH_HASHES)]
 
 
-def links_within(codes: np.ndarray, offsets: np.ndarray, signature: np.ndarray) -> list[tuple[int, int]]:
-    """Links that connect whatever is similar enough among some sets; none that others make needless."""
+def shared_prefixes(codes: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, list[np.ndarray]]]:
+    """Which sets may be similar: for each set, smaller ones that share some of its rarest shingles.
+
+    With shingles ordered from rare to frequent, the first one that two similar
+    sets share stands early in both. So a set is found only by its first few, and
+    texts of one template do not meet by what all of them have. No similar pair is
+    missed. Yields a set and, for each shingle, the earlier sets in order of size.
+    """
+    sizes, count = np.diff(offsets), len(offsets) - 1
+    by_size = np.argsort(sizes, kind="stable")
+    turn = np.empty(count, dtype=np.int64)
+    turn[by_size] = np.arange(count)
+    _, shingle, often = np.unique(codes, return_inverse=True, return_counts=True)
+    rarity = np.empty(len(often), dtype=np.int64)
+    rarity[np.argsort(often, kind="stable")] = np.arange(len(often))
+    # Each entry is a shingle of a set: sets by size, and within them the rarest first.
+    entries = np.sort(np.repeat(turn, sizes) * len(often) + rarity[shingle])
+    owner, shingle = np.divmod(entries, max(1, len(often)))
+    sizes = sizes[by_size]
+    depth = np.arange(len(owner)) - (np.cumsum(sizes) - sizes)[owner]
+    # Of a set of n, a similar set shares 80 % at least, and 160/180 if it is no smaller.
+    asks = depth <= (sizes - -(-SIMILAR_PERCENT * sizes // 100))[owner]
+    held = depth <= (sizes - -(-2 * SIMILAR_PERCENT * sizes // (100 + SIMILAR_PERCENT)))[owner]
+    places = np.sort(shingle[held] * count + owner[held])
+    owner, shingle = owner[asks], shingle[asks]
+    low, high = np.searchsorted(places, shingle * count), np.searchsorted(places, shingle * count + owner)
+    owner, low, high = owner[low < high], low[low < high], high[low < high]
+    holders = by_size[places % max(1, count)]
+    cuts = np.flatnonzero(np.append(True, owner[1:] != owner[:-1])) if len(owner) else []
+    for first, last in zip(cuts, np.append(cuts[1:], len(owner))):
+        yield int(by_size[owner[first]]), [holders[x:y] for x, y in zip(low[first:last], high[first:last])]
+
+
+def links_within(codes: np.ndarray, offsets: np.ndarray, signature: np.ndarray, family: np.ndarray) -> list[tuple[int, int]]:
+    """Links that connect whatever is similar enough within each family of sets; none that others make needless."""
     sizes, links = np.diff(offsets), []
     group = np.arange(len(sizes))
-    for one in range(1, len(sizes)):
-        others = np.flatnonzero(group[:one] != group[one])
+    members = [[x] for x in range(len(sizes))]
+
+    def compare(one: int, others: np.ndarray) -> None:
         small, large = np.minimum(sizes[others], sizes[one]), np.maximum(sizes[others], sizes[one])
         others = others[100 * small >= SIMILAR_PERCENT * large]
         matches = np.zeros(len(others), dtype=np.int64)
@@ -120,9 +155,21 @@ def links_within(codes: np.ndarray, offsets: np.ndarray, signature: np.ndarray)
             for other in chosen[100 * shared >= SIMILAR_PERCENT * (sizes[chosen] + sizes[one] - shared)]:
                 if group[other] != group[one]:
                     links.append((one, int(other)))
-                    group[group == group[other]] = group[one]
+                    fewer, more = sorted((group[one], group[other]), key=lambda x: len(members[x]))
+                    group[members[fewer]] = more
+                    members[more] += members[fewer]
             others = others[group[others] != group[one]]
             step = min(2 * step, 64)
+
+    # A shingle counts as another one in every family.
+    own_codes = mix(codes ^ np.repeat(mix(family.astype(np.uint64), seed=12), sizes))
+    for one, holders in shared_prefixes(own_codes, offsets):
+        # The sets nearest in size come first: in a group of many copies, one link spares the rest.
+        nearest = np.unique([x[-1] for x in holders])
+        compare(one, nearest)
+        rest = np.concatenate([x[group[x] != group[one]] for x in holders])
+        if len(rest):
+            compare(one, np.setdiff1d(rest, nearest))
     return links
 
 
@@ -136,9 +183,7 @@ def _compare(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Record
         codes, signature = np.concatenate([x[0] for x in sets]), np.concatenate([signatures(*x) for x in sets])
         offsets = np.append(0, np.cumsum(np.concatenate([np.diff(x[1]) for x in sets])))
         node, unit = node.to_numpy(), unit.to_numpy(zero_copy_only=False)
-        cuts = np.append(np.flatnonzero(np.append(True, unit[1:] != unit[:-1])), len(unit))
-        found = [(low + one, low + other) for low, high in zip(cuts[:-1], cuts[1:])
-                 for one, other in links_within(codes, offsets[low : high + 1], signature[low:high])]
+        found = links_within(codes, offsets, signature, unit)
         ends = np.array(found, dtype=np.int64).reshape(-1, 2)
         return pa.RecordBatch.from_arrays([pa.array(node[ends[:, 0]]), pa.array(node[ends[:, 1]])], names=["a", "b"])
 
@@ -224,9 +269,11 @@ def drop_near_duplicates(spark: SparkSession, documents: DataFrame, folder: str)
     Rows are told apart by a number of their own, since a ``doc_id`` may be
     missing or delivered twice. A row without one gives way to those with one.
     """
-    rows = stored(documents.withColumn("row number", F.monotonically_increasing_id()), "numbered-documents")
-    groups = group_near_duplicates(rows, key="row number", shingle_words=TRAINING_SHINGLE_WORDS)
-    ranked = rows.select("row number", "doc_id").join(groups.select("row number", "component_id"), "row number")
-    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row number")).alias("first")
-    kept = ranked.groupBy("component_id").agg(first).select("first.row number")
-    return rows.join(kept, "row number", "left_semi").drop("row number")
+    # Whole rows stand in one column, so that their columns may have any names.
+    rows = stored(documents.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("document")), "numbered-documents")
+    doc_id = F.col("document.doc_id").alias("doc_id")
+    groups = group_near_duplicates(rows.select("row", "document.text"), key="row", shingle_words=TRAINING_SHINGLE_WORDS)
+    ranked = rows.select("row", doc_id).join(groups.select("row", "component_id"), "row")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("first")
+    kept = ranked.groupBy("component_id").agg(first).select("first.row")
+    return rows.join(kept, "row", "left_semi").select("document.*")

@@ -5,7 +5,12 @@ import pytest
 from by_hand import similar_groups
 
 from aerostar.llm.components import connected_components
-from aerostar.llm.near_duplicates import drop_near_duplicates, fewest_matches, group_near_duplicates
+from aerostar.llm.near_duplicates import (
+    drop_near_duplicates,
+    fewest_matches,
+    group_near_duplicates,
+    shared_prefixes,
+)
 
 
 def by_hand(documents, size=2):
@@ -49,6 +54,24 @@ def test_one_row_stays_whatever_its_key(spark, table):
         ("5", "a b c"), ("7", "d e"), ("7", "f g"), ("None", "h"), ("None", "stands only once")]
 
 
+def test_columns_of_any_name_stay(spark, table):
+    rows = table([(1, "a b c"), (2, "a b c"), (3, None)]).withColumnsRenamed({"n_words": "row", "key": "document"})
+    kept = drop_near_duplicates(spark, rows, "")
+    assert kept.columns == ["doc_id", "text", "row", "document"]
+    assert sorted(kept.collect()) == [(1, "a b c", "x", None), (3, None, "x", None)]
+
+
+def test_pages_of_one_template_do_not_meet():
+    rng = np.random.default_rng(4)
+    pages = np.tile(rng.integers(0, 1 << 63, 24, dtype=np.uint64), (3000, 1))
+    # A quarter of each page is its own, but for two pages that differ in one shingle.
+    pages[:, :6] = rng.integers(0, 1 << 63, (3000, 6), dtype=np.uint64)
+    pages[7] = pages[2900]
+    pages[7, 3] = 5
+    met = {frozenset((one, int(x))) for one, others in shared_prefixes(pages.ravel(), np.arange(3001) * 24) for x in np.concatenate(others)}
+    assert met == {frozenset((7, 2900))}
+
+
 def test_rows_without_a_key_and_no_rows(table):
     rows = group_near_duplicates(table([(None, "a b c"), (5, "a b c"), (5, "a b c"), (7, "a b c")])).collect()
     assert sorted((str(r.doc_id), str(r.component_id), r.kept) for r in rows) == [
