@@ -173,9 +173,9 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 def drop_poor_documents(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """Keep the documents that pass the quality rules, without their failing lines."""
-    others = [c for c in documents.columns if c != "text"]
-    judged = map_texts(documents, [documents[c] for c in others], documents["text"],
-                       lambda texts: judge_texts(texts, LineRules())[-2:], "`is kept` boolean, `clean text` string")
-    kept = judged.filter(F.col("is kept"))
-    fresh = {"text": F.col("clean text"), "n_chars": F.char_length("clean text").cast("long")}
-    return kept.select(*[fresh.get(c, F.col(f"`{c}`")).alias(c) for c in documents.columns])
+    # The other columns travel as one, so that they may have any names.
+    others = F.struct(*[documents[f"`{c}`"] for c in documents.columns if c != "text"]).alias("others")
+    judged = map_texts(documents, [others], documents["text"], lambda texts: judge_texts(texts, LineRules())[-2:],
+                       "is_kept boolean, clean_text string")
+    fresh = {"text": F.col("clean_text"), "n_chars": F.char_length("clean_text").cast("long")}
+    return judged.filter("is_kept").select(*[fresh.get(c, F.col(f"others.`{c}`")).alias(c) for c in documents.columns])

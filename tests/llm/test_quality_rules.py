@@ -47,5 +47,12 @@ def test_a_long_line_may_mention_a_boilerplate_phrase(table):
     assert (rows[2].kept, rows[2].clean_text) == (True, f"{PROSE}\n")
 
 
+def test_columns_of_any_name_stay(table):
+    rows = table([(1, PROSE), (2, None)]).withColumnsRenamed({"n_words": "is_kept", "key": "others"})
+    kept = drop_poor_documents(None, rows, "")
+    assert kept.columns == ["doc_id", "text", "is_kept", "others"]
+    assert kept.collect() == [(1, PROSE, "x", None)]
+
+
 def test_an_empty_table_gives_an_empty_one(table):
     assert clean_lines(table([])).count() == 0
