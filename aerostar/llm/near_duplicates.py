@@ -16,6 +16,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -173,6 +174,17 @@ def links_within(codes: np.ndarray, offsets: np.ndarray, signature: np.ndarray,
     return links
 
 
+def _whole_units(rows: pa.Table) -> Iterator[pa.Table]:
+    """Cut rows into runs of whole units, with about a megabyte of text each or one larger unit."""
+    unit = rows.column(0).to_numpy()
+    starts = np.flatnonzero(np.append(True, unit[1:] != unit[:-1]))
+    before = np.append(0, np.cumsum(pc.binary_length(rows.column(2)).to_numpy(), dtype=np.int64))
+    run = before[starts] >> 20
+    cuts = starts[np.append(True, run[1:] != run[:-1])]
+    for low, high in zip(cuts, np.append(cuts[1:], len(unit))):
+        yield rows.slice(low, high - low)
+
+
 def _compare(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     """Links within each unit; rows (unit, node, text) come sorted by unit."""
 
@@ -197,13 +209,13 @@ def _compare(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Record
         if whole and held + batch.nbytes > 4 << 20:
             rows = pa.Table.from_batches([*waiting, batch.slice(0, last)])
             if rows.num_rows:
-                yield links(rows)
+                yield from map(links, _whole_units(rows))
             waiting, held = [], 0
             batch = batch.slice(last)
         waiting.append(batch)
         held += batch.nbytes
     if waiting:
-        yield links(pa.Table.from_batches(waiting))
+        yield from map(links, _whole_units(pa.Table.from_batches(waiting)))
 
 
 def group_near_duplicates(
