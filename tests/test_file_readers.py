@@ -8,6 +8,7 @@ import zipfile
 
 import pytest
 
+from aerostar.schema import KEPT_COLUMNS
 from aerostar.sources.archives import scan_zip_csv
 from aerostar.sources.delimited import NoCsvFilesError, scan_csv
 
@@ -57,8 +58,6 @@ def made_up_archives() -> str:
     """Two deliveries of one monthly archive in two folders; the later one revises and adds a line."""
     import time
 
-    from aerostar.schema import KEPT_COLUMNS
-
     root = tempfile.mkdtemp(prefix="aerostar-archives-")
     header = ",".join(KEPT_COLUMNS)
 
@@ -139,3 +138,16 @@ def test_a_large_quoted_file_is_read_by_many_tasks(spark, tmp_path):
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
     tokens = {"NA"}
     assert sorted(rows) == sorted((f, i, *(None if v in tokens else v for v in row)) for f, i, *row in expected)
+
+
+def test_rows_stay_narrow_however_many_fields_a_file_has(spark):
+    """Spark generates no code for rows of over 100 columns, and each column taken from them is slow."""
+    folder = tempfile.mkdtemp(prefix="aerostar-csv-")
+    # A made-up flight line under a header as wide as the feed's.
+    write(f"{folder}/a.csv", ",".join([*KEPT_COLUMNS, *[f"Other{i}" for i in range(85)]]) + "\n2023-01-01,AA\n")
+    df = scan_csv(spark, folder)
+    nodes = [df._jdf.queryExecution().optimizedPlan()]
+    for node in nodes:
+        assert node.output().size() <= 100
+        nodes.extend(node.children().apply(i) for i in range(node.children().size()))
+    assert [(r["FlightDate"], r["Marketing_Airline_Network"], r["TaxiIn"]) for r in df.collect()] == [("2023-01-01", "AA", None)]
