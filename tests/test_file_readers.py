@@ -140,14 +140,32 @@ def test_a_large_quoted_file_is_read_by_many_tasks(spark, tmp_path):
     assert sorted(rows) == sorted((f, i, *(None if v in tokens else v for v in row)) for f, i, *row in expected)
 
 
-def test_rows_stay_narrow_however_many_fields_a_file_has(spark):
-    """Spark generates no code for rows of over 100 columns, and each column taken from them is slow."""
-    folder = tempfile.mkdtemp(prefix="aerostar-csv-")
-    # A made-up flight line under a header as wide as the feed's.
-    write(f"{folder}/a.csv", ",".join([*KEPT_COLUMNS, *[f"Other{i}" for i in range(85)]]) + "\n2023-01-01,AA\n")
-    df = scan_csv(spark, folder)
+def widest_row(df) -> int:
+    """The most columns that any step of a plan hands on."""
     nodes = [df._jdf.queryExecution().optimizedPlan()]
     for node in nodes:
-        assert node.output().size() <= 100
         nodes.extend(node.children().apply(i) for i in range(node.children().size()))
+    return max(node.output().size() for node in nodes)
+
+
+# Spark generates no code for rows of more columns, and each column taken from them is slow.
+MOST_COLUMNS = 100
+# A made-up flight line under a header as wide as the feed's.
+WIDE_CSV = ",".join([*KEPT_COLUMNS, *[f"Other{i}" for i in range(85)]]) + "\n2023-01-01,AA\n"
+
+
+def test_rows_stay_narrow_however_many_fields_a_csv_file_has(spark):
+    folder = tempfile.mkdtemp(prefix="aerostar-csv-")
+    write(f"{folder}/a.csv", WIDE_CSV)
+    df = scan_csv(spark, folder)
+    assert widest_row(df) <= MOST_COLUMNS
+    assert [(r["FlightDate"], r["Marketing_Airline_Network"], r["TaxiIn"]) for r in df.collect()] == [("2023-01-01", "AA", None)]
+
+
+def test_rows_stay_narrow_however_many_fields_an_archived_file_has(spark):
+    root = tempfile.mkdtemp(prefix="aerostar-zip-")
+    with zipfile.ZipFile(f"{root}/a.zip", "w") as z:
+        z.writestr("a.csv", WIDE_CSV)
+    df = scan_zip_csv(spark, root)
+    assert widest_row(df) <= MOST_COLUMNS
     assert [(r["FlightDate"], r["Marketing_Airline_Network"], r["TaxiIn"]) for r in df.collect()] == [("2023-01-01", "AA", None)]
