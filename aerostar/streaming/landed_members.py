@@ -141,21 +141,23 @@ def apply_batch(flight_rows: DataFrame, paths: StreamPaths, batch: DataFrame, ba
     earlier = _read_log(spark, paths.members, before_batch=batch_id)
     seen = arrived if earlier is None else earlier.select(*arrived.columns).unionByName(arrived)
     current_after = latest_members(seen).select("member_id")
-    current_before = (latest_members(earlier).select("member_id") if earlier is not None
-                      else spark.createDataFrame([], "member_id bigint"))
-    counted = arrived.join(current_after, "member_id", "left_semi")
+    # The short member lists are settled once, and the lines are read once for both logs.
+    counted = arrived.join(current_after, "member_id", "left_semi").checkpoint(eager=True)
     require_lines(flight_rows, counted)
-    superseded = current_before.join(current_after, "member_id", "left_anti")
 
-    new_facts = member_facts(flight_rows, counted)
-    # A superseded member's facts are rebuilt from its own lines, exactly as they were counted.
-    old_members = earlier.join(superseded, "member_id", "left_semi") if earlier is not None else None
+    new_facts = member_facts(flight_rows, counted).persist()
     deltas = monthly_deltas(new_facts, 1)
-    if old_members is not None:
-        deltas = deltas.unionByName(monthly_deltas(member_facts(flight_rows, old_members), -1))
+    if earlier is not None:
+        current_before = latest_members(earlier).select("member_id")
+        superseded = earlier.join(current_before.join(current_after, "member_id", "left_anti"), "member_id",
+                                  "left_semi").checkpoint(eager=True)
+        # A superseded member's facts are rebuilt from its own lines, exactly as they were counted.
+        if not superseded.isEmpty():
+            deltas = deltas.unionByName(monthly_deltas(member_facts(flight_rows, superseded), -1))
     _overwrite_batch(new_facts, paths.facts, batch_id, by_month=True)
     _overwrite_batch(deltas, paths.kpi_deltas, batch_id)
     _overwrite_batch(arrived, paths.members, batch_id)
+    new_facts.unpersist()
 
 
 def start_member_stream(

@@ -16,7 +16,7 @@ from aerostar.plans.incremental import apply_redeliveries, cutoff_literal
 from aerostar.plans.landing import build_key_for
 from aerostar.sources import warehouse as store
 from aerostar.sources.landed import read_landed
-from aerostar.streaming.landed_members import current_facts, monthly_kpis, start_member_stream
+from aerostar.streaming.landed_members import StreamPaths, apply_batch, current_facts, monthly_kpis, start_member_stream
 from landing import MEMBER_SCHEMA, line, member, small_landing, write_landing
 
 CUTOFF = "2023-03-10 00:00:00"
@@ -82,6 +82,25 @@ def test_stream_takes_lines_that_land_after_it_started(spark):
     assert sorted(r["member_id"] for r in current_facts(spark, state).collect()) == [1, 2]
 
 
+def test_a_batch_parses_its_lines_once(spark):
+    """The fact log and the monthly changes come from one pass over the lines (made up here)."""
+    lines = [line(1, n, FlightDate="2023-01-01", IATA_Code_Marketing_Airline="AA", Origin="JFK", Dest="LAX", ArrDelay="5.00")
+             for n in range(2, 12)]
+    folder = write_landing(spark, [member(1, "a.zip", "a.csv", "2023-02-05 10:00:00")], lines)
+    flight_rows, members = read_landed(spark, folder)
+    parsed = spark.sparkContext.accumulator(0)
+
+    def seen(text):
+        parsed.add(1)
+        return text
+
+    counted = flight_rows.withColumn("ArrDelay", F.udf(seen, "string").asNondeterministic()("ArrDelay"))
+    state = tempfile.mkdtemp(prefix="aerostar-state-")
+    apply_batch(counted, StreamPaths(state), members, 0)
+    assert parsed.value == len(lines)
+    assert [(r["flights"], r["avg_arr_delay"]) for r in monthly_kpis(spark, state).collect()] == [(10, 5.0)]
+
+
 def test_refresh_rewrites_only_touched_months(spark, landing):
     flight_rows, members = read_landed(spark, landing)
     earlier = members.where(F.col("landed_at") <= cutoff_literal(members, CUTOFF))
