@@ -27,7 +27,7 @@ def is_missing(c: str | Column) -> Column:
 def text_or_null(c: str | Column) -> Column:
     """The field verbatim, or null when it is missing."""
     c = _col(c)
-    return F.when(~is_missing(c), c)
+    return F.when(~c.isin(*NULL_TOKENS), c)
 
 
 def number_or_null(c: str | Column) -> Column:

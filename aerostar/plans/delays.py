@@ -102,11 +102,13 @@ def broken_connections(cleaned: DataFrame) -> DataFrame:
     airline = F.col("IATA_Code_Marketing_Airline")
     leaves, lands = clock_minutes("CRSDepTime"), clock_minutes("CRSArrTime")
     midnight = F.unix_date("FlightDate").cast("long") * DAY_MINUTES
+    # Incomplete flights are dropped after the copies: a filter on the clock times before them would
+    # repeat their parsing many times over, in more code than the JVM compiles.
     flights = cleaned.where((F.col("Cancelled") == 0) & (F.col("Diverted") == 0)).select(
         "member_id", "line_no", airline.alias("airline_code"), "Origin", "Dest", "DepDelay", "ArrDelay",
         (midnight + leaves).alias("departure"),
         (midnight + lands + F.when(lands < leaves, DAY_MINUTES).otherwise(0)).alias("arrival"),
-    ).dropna().dropDuplicates(["member_id", "line_no"])
+    ).dropDuplicates(["member_id", "line_no"]).dropna()
     span = LONGEST_CONNECTION - LEAST_CONNECTION + 1
     slot = F.floor((F.col("arrival") + LEAST_CONNECTION) / span)
     arrivals = flights.groupBy(

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
+import io
 import random
+import re
 from collections import defaultdict
 from types import SimpleNamespace
 
@@ -11,7 +14,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from aerostar.plans.delays import like_for_like, root_causes
+from aerostar.plans.delays import broken_connections, like_for_like, root_causes
+from aerostar.plans.landing import landed_cleaned
+from landing import small_landing
 
 CAUSES = ("carrier", "weather", "nas", "security")
 CLEANED = ("member_id long, line_no long, Tail_Number string, FlightDate date, CRSDepTime string, Cancelled int, Diverted int, "
@@ -71,3 +76,19 @@ def test_like_for_like_solves_the_penalised_least_squares(spark):
         assert (rows[code].flights, rows[code].avg_arr_delay) == (len(own), pytest.approx(own.mean()))
         assert rows[code].adjusted_arr_delay == pytest.approx((flown @ effects).mean())
     assert like_for_like(SimpleNamespace(fact=fact.limit(0), dim_airline=star.dim_airline)).count() == 0
+
+
+@pytest.mark.parametrize("job", [lambda cleaned: cleaned, broken_connections], ids=["cleaning", "connections"])
+def test_lines_are_parsed_by_compiled_code(spark, job):
+    """The JVM never compiles a method of over 8000 bytes, and interprets it for every line."""
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    # Generated code can only be listed for plans that do not adapt.
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    out = io.StringIO()
+    try:
+        with contextlib.redirect_stdout(out):
+            job(landed_cleaned(spark, small_landing(spark), extra_text=("CRSDepTime", "CRSArrTime"))).explain("codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", out.getvalue())]
+    assert sizes and max(sizes) <= 8000
