@@ -169,3 +169,22 @@ def test_rows_stay_narrow_however_many_fields_an_archived_file_has(spark):
     df = scan_zip_csv(spark, root)
     assert widest_row(df) <= MOST_COLUMNS
     assert [(r["FlightDate"], r["Marketing_Airline_Network"], r["TaxiIn"]) for r in df.collect()] == [("2023-01-01", "AA", None)]
+
+
+def test_regular_records_are_cut_by_the_thousand_and_odd_ones_one_by_one(spark):
+    from aerostar.sources.records import pick_fields
+
+    # Made-up lines of a file with four fields, of which the third and first are wanted, and one it lacks.
+    regular = ['a,b,c,d', '"a, x",,"c\n2",', ',,"",']
+    odd = ['"a ""b""",b,c,d', '"ab"c,b,c,d', 'a,b', 'a,"b']
+    rows = spark.createDataFrame([("4,3,1,0", x) for x in regular + odd], "layout string, value string")
+    picked = [r for batch in (regular, odd) for r in rows.where(rows.value.isin(batch)).coalesce(1).mapInArrow(
+        pick_fields, "layout string, value string, named array<string>").collect()]
+    assert [r.named for r in picked[:3]] == [["c", "a", None], ["c\n2", "a, x", None], [None, None, None]]
+    assert sorted(r.value for r in picked[3:]) == sorted(odd) and not any(r.named for r in picked[3:])
+
+    folder = tempfile.mkdtemp(prefix="aerostar-forms-")
+    write(f"{folder}/a.csv", "Origin,ArrDelay,FlightDate,x\n" + "\n".join(regular + odd) + "\n")
+    found = scan_csv(spark, folder, ("FlightDate", "Origin", "Dest")).orderBy("line_no").collect()
+    assert [tuple(r)[2:] for r in found] == [
+        ("c", "a", None), ("c\n2", "a, x", None), (None, None, None), ("c", 'a "b"', None), ("c", '"ab"c', None), (None, "a", None), (None, "a", None)]
