@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from aerostar.schema import NULL_TOKENS
 
-DATE_PATTERN = "^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+# Nothing may follow the day, not even a line break.
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def _col(c: str | Column) -> Column:
@@ -48,4 +49,4 @@ def flag(c: str | Column) -> Column:
 def parse_date(c: str | Column) -> Column:
     """A calendar date written exactly ``yyyy-MM-dd``; anything else gives null."""
     c = text_or_null(c)
-    return F.when(c.rlike(DATE_PATTERN), F.try_to_date(c, "yyyy-MM-dd"))
+    return F.when(c.rlike(DATE_PATTERN), c.try_cast("date"))

@@ -1,19 +1,15 @@
 """Date, airline and airport dimensions.
 
 Each cleaned line offers its date, its airline and its two airports as
-tagged occurrences, each with its source order packed into one long. Two
-passes build all three dimensions, both plain hash aggregations or broadcast
-joins, so no pass sorts the lines:
-
-1. one grouped aggregation reduces the occurrences to one row per date or
-   code with its first and last source order (map-side partial aggregation
-   ships only a few rows per code and task);
-2. a broadcast semi-join against that small table picks out the occurrences
-   at those positions, which carry the attributes that win: an airline's
-   name from its last line, an airport's place from its first occurrence.
+tagged occurrences, each with its source order packed into one long. One
+hash aggregation over the lines reduces them to the distinct offers, with the
+first and last source order of each (map-side partial aggregation ships only a
+few rows per code and task). That small table then gives each date or code its
+place in the order and the attributes that win: an airline's name from its last
+line, an airport's place from its first occurrence.
 
 Winners are chosen by explicit source order, never by arrival order, so the
-result does not depend on how the input is split. The small tables are
+result does not depend on how the input is split. The small table is
 staged once in the checkpoint folder and numbered by small windows.
 """
 
@@ -25,7 +21,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerostar.functions.calendar import calendar_parts
-from aerostar.operators.joins import lookup_join
 from aerostar.operators.keys import number_small
 from aerostar.schema import DIM_AIRLINE_COLUMNS, DIM_AIRPORT_COLUMNS, DIM_DATE_COLUMNS
 from aerostar.sources.landed import source_order
@@ -68,23 +63,18 @@ def dimension_occurrences(cleaned: DataFrame) -> DataFrame:
     return cleaned.select(F.inline(occurrences)).where((F.col("kind") == "date") | F.col("code").isNotNull())
 
 
-def first_and_last(occurrences: DataFrame) -> DataFrame:
-    """One row per date or code with the source order of its first and last occurrence."""
-    return occurrences.groupBy("kind", "code", "calendar_date").agg(
-        F.min("seen").alias("first_seen"), F.max("seen").alias("last_seen")
-    )
+def distinct_offers(occurrences: DataFrame) -> DataFrame:
+    """One row per date, or code with its attributes: how often it occurs, and the source order of the first and last time."""
+    return occurrences.groupBy("kind", "code", "calendar_date", "name", "city", "state_code", "state_name").agg(
+        F.count(F.lit(1)).alias("occurrences"), F.min("seen").alias("first_seen"), F.max("seen").alias("last_seen"))
 
 
-def winning_attributes(occurrences: DataFrame, reduced: DataFrame) -> DataFrame:
-    """Per airline, the name on its last line; per airport, the place of its first occurrence."""
-    target = reduced.where(F.col("kind") != "date").select(
-        "kind", "code", F.when(F.col("kind") == "airline", F.col("last_seen")).otherwise(F.col("first_seen")).alias("seen")
-    )
-    winners = lookup_join(
-        occurrences.where(F.col("kind") != "date"), target, ["kind", "code", "seen"], "left_semi"
-    )
+def winning_offers(offers: DataFrame) -> DataFrame:
+    """One row per date or code: an airline's name on its last line, an airport's place at its first occurrence."""
     # Occurrences at one position are copies of one line, so any of them will do.
-    return winners.select("kind", "code", "name", "city", "state_code", "state_name").dropDuplicates(["kind", "code"])
+    return offers.groupBy("kind", "code", "calendar_date").agg(
+        F.min("first_seen").alias("first_seen"), F.max_by("name", "last_seen").alias("name"),
+        *[F.min_by(c, "first_seen").alias(c) for c in ("city", "state_code", "state_name")])
 
 
 def dim_date_from(dates: DataFrame) -> DataFrame:
@@ -94,11 +84,10 @@ def dim_date_from(dates: DataFrame) -> DataFrame:
         *DIM_DATE_COLUMNS)
 
 
-def split_dimensions(reduced: DataFrame, attributes: DataFrame) -> Dimensions:
-    """The three numbered dimensions from the reduced table and the winning attributes."""
-    with_attributes = lookup_join(reduced.where(F.col("kind") != "date"), attributes, ["kind", "code"], "left")
-    airlines = with_attributes.where(F.col("kind") == "airline")
-    airports = with_attributes.where(F.col("kind") == "airport")
+def split_dimensions(winners: DataFrame) -> Dimensions:
+    """The three numbered dimensions from the dates and codes with their winning attributes."""
+    airlines = winners.where(F.col("kind") == "airline")
+    airports = winners.where(F.col("kind") == "airport")
     dim_airline = number_small(airlines, ["first_seen"], "airline_key").select(
         "airline_key", F.col("code").alias("airline_code"), F.col("name").alias("airline_name")
     )
@@ -106,7 +95,7 @@ def split_dimensions(reduced: DataFrame, attributes: DataFrame) -> Dimensions:
         "airport_key", F.col("code").alias("airport_code"), "city", "state_code", "state_name"
     )
     return Dimensions(
-        dim_date=dim_date_from(reduced.where(F.col("kind") == "date")),
+        dim_date=dim_date_from(winners.where(F.col("kind") == "date")),
         dim_airline=dim_airline.select(*DIM_AIRLINE_COLUMNS),
         dim_airport=dim_airport.select(*DIM_AIRPORT_COLUMNS),
     )
@@ -115,18 +104,12 @@ def split_dimensions(reduced: DataFrame, attributes: DataFrame) -> Dimensions:
 def build_dimensions(cleaned: DataFrame, materialize: bool = True) -> Dimensions:
     """Date, airline and airport dimensions from cleaned rows.
 
-    With ``materialize`` the small intermediate tables are staged in the
+    With ``materialize`` the small table of winners is staged in the
     checkpoint folder, so the dimensions are computed once however often they
     are joined, and their sizes can be checked cheaply.
     """
-    occurrences = dimension_occurrences(cleaned)
-    reduced = first_and_last(occurrences)
-    if materialize:
-        reduced = reduced.checkpoint(eager=True)
-    attributes = winning_attributes(occurrences, reduced)
-    if materialize:
-        attributes = attributes.checkpoint(eager=True)
-    return split_dimensions(reduced, attributes)
+    winners = winning_offers(distinct_offers(dimension_occurrences(cleaned)))
+    return split_dimensions(winners.checkpoint(eager=True) if materialize else winners)
 
 
 def dim_date(cleaned: DataFrame) -> DataFrame:

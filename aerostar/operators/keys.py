@@ -1,6 +1,6 @@
 """Surrogate keys: dense numbers 1..n in a given order.
 
-Two ways, by table size:
+Three ways, by table size and order:
 
 * ``number_small`` numbers a dimension after it has been reduced to one row
   per code, so the single ordered window runs over a bounded table.
@@ -13,6 +13,10 @@ Two ways, by table size:
   track of a block for every pair of map task and range, so a table that needs
   very many ranges is first stored by the column that leads the order, and each
   of that column's values is numbered in a shuffle of its own.
+* ``number_by_position`` numbers a fact whose order is a column of few values,
+  then a position. Rows are counted by blocks of positions, which reads those
+  two columns only; the counts tell where each block's numbers begin, so the
+  rows are dealt out and numbered in one shuffle and need not be stored first.
 """
 
 from __future__ import annotations
@@ -23,9 +27,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerostar.config import range_partitions, scratch_folder, staged
+from aerostar.operators.joins import lookup_join
 
 # More ranges than this are not dealt out in one shuffle.
 MAX_RANGES = 10_000
+# Positions are counted in blocks of two to this power.
+BLOCK_BITS = 18
+# A block with more rows than this holds masses of copies, which must be spread over tasks.
+MAX_BLOCK_ROWS = 2_000_000
 _POSITION_BITS = 33  # monotonically_increasing_id keeps the row's position in its low 33 bits
 
 
@@ -91,3 +100,25 @@ def number_large(
     return keyed.withColumn(name, (F.col("_number_offset") + within + 1).cast("long")).drop(
         "_number_pos", "_number_part", "_number_offset"
     )
+
+
+def number_by_position(df: DataFrame, leading: str, position: str, name: str) -> DataFrame:
+    """Add ``name`` = 1..n (bigint) in the order of ``leading``, then ``position``; neither may be null.
+
+    ``position`` is a whole number. Rows equal in both must be identical copies.
+    """
+    n = range_partitions(df)
+    rows = df.withColumn("_number_block", F.shiftright(position, BLOCK_BITS))
+    block = [leading, "_number_block"]
+    blocks = staged(rows.groupBy(*block).agg(F.count(F.lit(1)).alias("_number_rows")), "number-blocks")
+    total, largest = blocks.agg(F.sum("_number_rows"), F.max("_number_rows")).first()
+    if n > MAX_RANGES or (largest or 0) > MAX_BLOCK_ROWS:
+        return number_large(df, [leading, position], name, leading=leading)
+    # Neighbouring blocks make a range; its numbers begin where those of its first block do.
+    earlier = F.sum("_number_rows").over(Window.orderBy(*block).rowsBetween(Window.unboundedPreceding, -1))
+    placed = blocks.select(*block, F.coalesce(earlier, F.lit(0)).alias("_number_offset")).withColumn(
+        "_number_range", F.floor(F.col("_number_offset") * n / F.lit(total or 1)).cast("int"))
+    placed = placed.withColumn("_number_offset", F.min("_number_offset").over(Window.partitionBy("_number_range")))
+    ranged = lookup_join(rows, placed, block).repartitionById(n, F.col("_number_range")).sortWithinPartitions(leading, position)
+    within = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << _POSITION_BITS) - 1))
+    return ranged.withColumn(name, F.col("_number_offset") + within + 1).select(*df.columns, name)

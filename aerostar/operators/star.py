@@ -3,7 +3,7 @@
 Cleaned rows flow once into the dimensions (one aggregation) and once into the
 fact, where four size-checked broadcast joins look up the keys. The dense
 fact key is optional because most reports never read it, and numbering a
-fact of any size costs one extra staged write.
+fact of any size costs a count and a shuffle.
 """
 
 from __future__ import annotations
@@ -13,10 +13,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aerostar.config import staged
 from aerostar.functions.calendar import month_start
 from aerostar.operators.dimensions import Dimensions, build_dimensions
 from aerostar.operators.joins import lookup_join
-from aerostar.operators.keys import number_large
+from aerostar.operators.keys import number_by_position
 from aerostar.schema import FACT_TYPES, MEASURE_NAMES
 
 # Order in which fact keys are numbered: month, then source order.
@@ -83,7 +84,7 @@ def build_fact(cleaned: DataFrame, dims: Dimensions, keep_lineage: bool = False)
 
 def number_facts(fact_with_lineage: DataFrame) -> DataFrame:
     """Add flight_key 1..n by flight month, then source order."""
-    return number_large(fact_with_lineage, FACT_KEY_ORDER, "flight_key", leading="flight_month")
+    return number_by_position(fact_with_lineage, *FACT_KEY_ORDER, "flight_key")
 
 
 def conform_fact(fact: DataFrame, strict: bool = False) -> DataFrame:
@@ -101,18 +102,21 @@ def conform_fact(fact: DataFrame, strict: bool = False) -> DataFrame:
 
 
 def build_star(cleaned: DataFrame, with_flight_key: bool = True, dims: Dimensions | None = None,
-               strict: bool = False) -> Star:
+               strict: bool = False, stored: bool = True) -> Star:
     """Dimensions and fact from cleaned rows.
 
     The fact is numbered once, on unnarrowed values kept as ``fact_values``
     for the column-rule checks; ``fact`` is the same rows in warehouse types.
     Without ``with_flight_key`` flight_key stays null, which is all the
-    aggregate reports need, and nothing is staged.
+    aggregate reports need, and nothing is staged. Otherwise the numbered fact is
+    staged, since checks and the write all read it; a caller that reads it only
+    once turns that off with ``stored``.
     """
     dims = dims or build_dimensions(cleaned)
     values = build_fact(cleaned, dims, keep_lineage=with_flight_key)
     if with_flight_key:
         values = number_facts(values)
+        values = staged(values, "numbered") if stored else values
     else:
         values = values.withColumn("flight_key", F.lit(None).cast("long"))
     return Star(dims.dim_date, dims.dim_airline, dims.dim_airport, conform_fact(values, strict), values)

@@ -78,7 +78,7 @@ def warehouse_star(spark: SparkSession, input_dir: str, root: str | None = None)
     build_key = build_key_for(archive_members, flight_rows)
     run = committed_run(spark, root, build_key)
     if run is None:
-        star = build_star(cleaned_rows(flight_rows, archive_members), with_flight_key=True, strict=True)
+        star = build_star(cleaned_rows(flight_rows, archive_members), with_flight_key=True, strict=True, stored=False)
         run = write_star(star, root, build_key)
     return read_star(spark, root, run)
 

@@ -130,3 +130,38 @@ def test_many_ranges_are_numbered_month_by_month(spark, monkeypatch):
     by_month = keys.number_large(rows, ["month", "place"], "n", 40, leading="month").orderBy("n").select("place", "month", "n").collect()
     assert by_month == direct and [r.n for r in by_month] == list(range(1, 5001))
     assert keys.number_large(rows.limit(1), ["month", "place"], "n", 40, leading="month").first().n == 1
+
+
+def test_numbering_by_position_takes_one_shuffle_and_spreads_masses_of_copies(spark, monkeypatch):
+    from aerostar.operators import keys
+
+    places = [(i % 3, i * 7919 % 5000 * 1000) for i in range(5000)] + [(1, 2000)] * 500
+    rows = spark.createDataFrame(places, "month int, place long").repartition(5)
+    numbered = keys.number_by_position(rows, "month", "place", "n")
+    # The rows are dealt out as they come: nothing but the small table of counts was stored before.
+    assert plan_text(numbered).count("LogicalRDD") == 0 and "Scan ExistingRDD" in plan_text(numbered)
+    expected = [(*place, n) for n, place in enumerate(sorted(places), 1)]
+    assert sorted(map(tuple, numbered.collect()), key=lambda r: r[2]) == expected
+    monkeypatch.setattr(keys, "MAX_BLOCK_ROWS", 100)
+    assert sorted(map(tuple, keys.number_by_position(rows, "month", "place", "n").collect()), key=lambda r: r[2]) == expected
+    assert keys.number_by_position(rows.limit(0), "month", "place", "n").count() == 0
+
+
+def test_dimensions_read_the_lines_once(spark, monkeypatch):
+    from aerostar.operators import dimensions
+
+    read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    # Made-up lines: a code whose name and a place whose city change on the way.
+    lines = spark.sql("SELECT id AS source_position, DATE'2023-01-01' AS FlightDate, 'AA' AS IATA_Code_Marketing_Airline, "
+                      "concat('N', id) AS Marketing_Airline_Network, 'JFK' AS Origin, concat('C', id) AS OriginCityName, 'NY' AS OriginState, "
+                      "'x' AS OriginStateName, 'LAX' AS Dest, 'L' AS DestCityName, 'CA' AS DestState, 'y' AS DestStateName FROM range(2, 42, 2)")
+    dims = dimensions.build_dimensions(lines.mapInArrow(count, lines.schema))
+    assert dims.dim_airline.collect() == [(1, "AA", "N40")]
+    assert [tuple(r) for r in dims.dim_airport.collect()] == [(1, "JFK", "C2", "NY", "x"), (2, "LAX", "L", "CA", "y")]
+    assert read.value == 20
