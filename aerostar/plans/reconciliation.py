@@ -16,6 +16,7 @@ from aerostar.functions.measures import count_flag
 from aerostar.functions.values import is_missing, parse_date
 from aerostar.operators.clean import clean_lines
 from aerostar.operators.dashboard import selection_months
+from aerostar.operators.dimensions import dimension_occurrences, distinct_offers
 from aerostar.operators.joins import lookup_join
 from aerostar.operators.star import Star, fact_candidates
 from aerostar.plans.landing import STAR_SQL, landed_cleaned, panel_selections, warehouse_star
@@ -183,15 +184,15 @@ def restated_dashboard_figures(spark: SparkSession, input_dir: str) -> DataFrame
 def conflicting_values(cleaned: DataFrame, star: Star) -> DataFrame:
     """Every value of each airline or airport attribute that arrives with more than one, and which was kept."""
 
-    def offer(attribute: str, code: str, value: str):
-        return F.struct(F.lit(attribute).alias("attribute"), F.col(code).alias("code"), F.col(value).alias("value"))
+    # The few distinct airlines and places are counted first; only then are their attributes taken apart.
+    whole = distinct_offers(dimension_occurrences(cleaned).where(F.col("kind") != "date"))
 
-    offers = [offer("airline_name", "IATA_Code_Marketing_Airline", "Marketing_Airline_Network")]
-    for side in ("Origin", "Dest"):
-        offers += [offer("city", side, f"{side}CityName"), offer("state_code", side, f"{side}State"),
-                   offer("state_name", side, f"{side}StateName")]
-    counted = cleaned.select(F.inline(F.array(*offers))).where(F.col("code").isNotNull()).groupBy(
-        "attribute", "code", "value").agg(F.count(F.lit(1)).alias("occurrences"))
+    def offer(attribute: str, value: str):
+        return F.struct(F.lit(attribute).alias("attribute"), F.col("code"), F.col(value).alias("value"), F.col("occurrences"))
+
+    places = F.array(*[offer(c, c) for c in ("city", "state_code", "state_name")])
+    offers = F.when(F.col("kind") == "airline", F.array(offer("airline_name", "name"))).otherwise(places)
+    counted = whole.select(F.inline(offers)).groupBy("attribute", "code", "value").agg(F.sum("occurrences").alias("occurrences"))
     values = F.count(F.lit(1)).over(Window.partitionBy("attribute", "code"))
     conflicting = counted.withColumn("values", values).where(F.col("values") > 1)
     kept = star.dim_airline.select(F.lit("airline_name").alias("attribute"), F.col("airline_code").alias("code"),

@@ -91,3 +91,15 @@ def test_archives_sharing_a_member_path_interleave_by_line_number(spark):
     assert [int(r.arr_delay) for r in star.fact.orderBy("flight_key").collect()] == [50, 2, 3, 9, 9]
     union = [r.airport_code for r in airport_union(cleaned).orderBy("airport_key").collect()]
     assert union == ["OE", "OA", "OC", "OB", "OD", "DE", "DA", "DC", "DB", "DD"]
+
+
+def test_conflicts_are_counted_by_whole_airlines_and_places_first(spark):
+    from aerostar.plans.landing import landed_cleaned, lazy_star
+    from aerostar.plans.reconciliation import conflicting_values
+    from landing import small_landing
+
+    folder = small_landing(spark)
+    found = conflicting_values(landed_cleaned(spark, folder), lazy_star(spark, folder, with_flight_key=False))
+    assert "keys=[kind" in found._jdf.queryExecution().executedPlan().toString()
+    assert sorted(tuple(r) for r in found.where("attribute = 'airline_name'").collect()) == [
+        ("airline_name", "AA", "AA", 2, False), ("airline_name", "AA", "AA2", 1, True)]
