@@ -77,17 +77,18 @@ def scanned_file_bytes(df) -> int:
     return total
 
 
-def range_partitions(df) -> int:
+def range_partitions(df, most_bytes: int | None = None) -> int:
     """How many ranges to cut a whole table into when sorting or numbering it.
 
     At least the session's shuffle partitions, and one range per
     ``aerostar.partition.inputBytes`` of stored input (128 MB by default), so
-    each range stays a task-sized piece however large the input grows.
+    each range stays a task-sized piece however large the input grows. A job that
+    keeps more of its rows in memory names the ``most_bytes`` for a range.
     """
     spark = df.sparkSession
     base = int(spark.conf.get("spark.sql.shuffle.partitions"))
     per_range = int(spark.conf.get(PARTITION_INPUT_BYTES_CONF, str(DEFAULT_PARTITION_INPUT_BYTES)))
-    wanted = -(-scanned_file_bytes(df) // per_range)
+    wanted = -(-scanned_file_bytes(df) // min(per_range, most_bytes or per_range))
     return max(base, wanted)
 
 

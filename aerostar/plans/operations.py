@@ -8,6 +8,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from aerostar.config import range_partitions
 from aerostar.functions.measures import exact_mean
 from aerostar.functions.values import flag, is_missing, number_or_zero, parse_date
 from aerostar.operators.joins import lookup_join
@@ -24,22 +25,28 @@ TAKE_OFF_FEATURES = {"dep_delay": "DepDelay", "taxi_out": "TaxiOut", "distance":
 # An aircraft's day, and the order of its flights.
 AIRCRAFT_DAY = ("Tail_Number", "FlightDate")
 LEG_ORDER = ("CRSDepTime", "member_id", "line_no")
+# Stored bytes of landed lines whose flights one task sorts: some hundred thousand lines.
+STORED_BYTES_PER_PART = 16 << 20
 
 
 def flights_by_leg(cleaned: DataFrame, minutes: tuple[str, ...], carried: tuple[str, ...] = ()) -> DataFrame:
     """Completed flights, numbered by their turn in their aircraft's day as ``leg``.
 
     ``cleaned`` carries Tail_Number and CRSDepTime as text. The rows are dealt
-    out once, by aircraft and day; copies of a line are dropped and turns
-    numbered within that partitioning. ``minutes`` are kept as decimals and
+    out once, by aircraft and day, in parts that stay small however much has
+    landed. One sort of each part gives the turns and brings the copies of a
+    line together, of which one is kept. ``minutes`` are kept as decimals and
     ``carried`` as they are.
     """
     flown = cleaned.where(
         (F.col("Cancelled") == 0) & (F.col("Diverted") == 0)
         & F.col("Tail_Number").isNotNull() & F.col("CRSDepTime").isNotNull()
     ).select(*AIRCRAFT_DAY, *LEG_ORDER, *carried, *[F.col(c).cast("decimal(9,2)").alias(c) for c in minutes])
-    flights = flown.repartition(*AIRCRAFT_DAY).dropDuplicates([*AIRCRAFT_DAY, *LEG_ORDER])
-    return flights.withColumn("leg", F.row_number().over(Window.partitionBy(*AIRCRAFT_DAY).orderBy(*LEG_ORDER)))
+    parts = range_partitions(flown, STORED_BYTES_PER_PART)
+    turns = Window.partitionBy(*AIRCRAFT_DAY).orderBy(*LEG_ORDER)
+    legs = flown.repartition(parts, *AIRCRAFT_DAY).select(
+        "*", F.dense_rank().over(turns).alias("leg"), F.lag(F.struct(*LEG_ORDER)).over(turns).alias("before"))
+    return legs.where(~F.struct(*LEG_ORDER).eqNullSafe(F.col("before"))).drop("before")
 
 
 def delay_by_leg(cleaned: DataFrame) -> DataFrame:

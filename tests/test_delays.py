@@ -92,3 +92,18 @@ def test_lines_are_parsed_by_compiled_code(spark, job):
         spark.conf.set("spark.sql.adaptive.enabled", adaptive)
     sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", out.getvalue())]
     assert sizes and max(sizes) <= 8000
+
+
+def test_legs_are_numbered_in_parts_that_follow_the_stored_size(spark, monkeypatch, tmp_path):
+    from aerostar.plans import operations
+
+    # Made-up flights of one aircraft and day; one line was delivered in three copies.
+    flights = [(1, i, "N1", dt.date(2023, 5, 1), f"{i % 24:02}00", 0, 0, "AA", *[1.0] * 6) for i in range(40)]
+    spark.createDataFrame(flights + flights[5:6] * 2, CLEANED).write.parquet(f"{tmp_path}/flights")
+    monkeypatch.setattr(operations, "STORED_BYTES_PER_PART", 50)
+    legs = operations.flights_by_leg(spark.read.parquet(f"{tmp_path}/flights"), ("ArrDelay",))
+    assert legs.rdd.getNumPartitions() > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Copies are dropped where the turns are numbered, without a table of all lines in memory.
+    assert "Aggregate" not in legs._jdf.queryExecution().executedPlan().toString()
+    expected = sorted(flights, key=lambda f: (f[4], f[1]))
+    assert [(r.leg, r.line_no) for r in legs.orderBy("leg").collect()] == [(n, f[1]) for n, f in enumerate(expected, 1)]
