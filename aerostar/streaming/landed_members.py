@@ -104,13 +104,17 @@ def member_facts(flight_rows: DataFrame, members: DataFrame) -> DataFrame:
     )
 
 
-def require_lines(flight_rows: DataFrame, members: DataFrame) -> None:
-    """Fail when a CSV member that is longer than its header line has no lines in the table yet."""
+def require_lines(flight_rows: DataFrame, members: DataFrame, facts: DataFrame) -> None:
+    """Fail when a CSV member that is longer than its header line has no lines in the table yet.
+
+    Only members without any fact are looked up in the table.
+    """
     header_bytes = F.octet_length("header_line") + F.lit(len("\r\n"))
-    ids = [r["member_id"] for r in members.where(F.col("byte_size") > header_bytes).select("member_id").collect()]
+    with_facts = {r["member_id"] for r in facts.select("member_id").distinct().collect()}
+    ids = {r["member_id"] for r in members.where(F.col("byte_size") > header_bytes).select("member_id").collect()} - with_facts
     landed = {r["member_id"] for r in flight_rows.where(F.col("member_id").isin(ids)).select("member_id")
-              .distinct().collect()}
-    absent = sorted(set(ids) - landed)
+              .distinct().collect()} if ids else set()
+    absent = sorted(ids - landed)
     if absent:
         raise LinesNotLandedError("lines not landed yet for members: " + ", ".join(map(str, absent)))
 
@@ -143,21 +147,26 @@ def apply_batch(flight_rows: DataFrame, paths: StreamPaths, batch: DataFrame, ba
     current_after = latest_members(seen).select("member_id")
     # The short member lists are settled once, and the lines are read once for both logs.
     counted = arrived.join(current_after, "member_id", "left_semi").checkpoint(eager=True)
-    require_lines(flight_rows, counted)
-
-    new_facts = member_facts(flight_rows, counted).persist()
-    deltas = monthly_deltas(new_facts, 1)
+    members, gone = counted, []
     if earlier is not None:
         current_before = latest_members(earlier).select("member_id")
-        superseded = earlier.join(current_before.join(current_after, "member_id", "left_anti"), "member_id",
-                                  "left_semi").checkpoint(eager=True)
-        # A superseded member's facts are rebuilt from its own lines, exactly as they were counted.
-        if not superseded.isEmpty():
-            deltas = deltas.unionByName(monthly_deltas(member_facts(flight_rows, superseded), -1))
+        superseded = earlier.select(*arrived.columns).join(
+            current_before.join(current_after, "member_id", "left_anti"), "member_id", "left_semi").checkpoint(eager=True)
+        gone = [r["member_id"] for r in superseded.select("member_id").distinct().collect()]
+        members = counted.unionByName(superseded) if gone else counted
+
+    facts = member_facts(flight_rows, members).persist()
+    require_lines(flight_rows, counted, facts)
+    is_gone = F.col("member_id").isin(gone)
+    new_facts = facts.where(~is_gone)
+    deltas = monthly_deltas(new_facts, 1)
+    # A superseded member's facts are rebuilt from its own lines, exactly as they were counted.
+    if gone:
+        deltas = deltas.unionByName(monthly_deltas(facts.where(is_gone), -1))
     _overwrite_batch(new_facts, paths.facts, batch_id, by_month=True)
     _overwrite_batch(deltas, paths.kpi_deltas, batch_id)
     _overwrite_batch(arrived, paths.members, batch_id)
-    new_facts.unpersist()
+    facts.unpersist()
 
 
 def start_member_stream(

@@ -150,3 +150,22 @@ def test_refresh_renames_airlines_and_moves_airports(spark):
     # A reader that began before the refresh still reads the old star.
     assert before.fact.count() == old_rows
     assert {r["airline_name"] for r in before.dim_airline.collect()} == {"Old"}
+
+
+def test_a_batch_reads_the_lines_once(spark, tmp_path):
+    from aerostar.streaming.landed_members import StreamPaths, apply_batch, monthly_kpis
+
+    read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    # The second batch redelivers a member of the first, whose figures it takes back.
+    rows, members = read_landed(spark, small_landing(spark))
+    lines = rows.mapInArrow(count, rows.schema)
+    for number, ids in enumerate(([1, 2], [3, 4])):
+        apply_batch(lines, StreamPaths(str(tmp_path)), members.where(members.member_id.isin(ids)), number)
+        assert read.value == (number + 1) * rows.count()
+    assert [tuple(r)[:3] for r in monthly_kpis(spark, str(tmp_path)).collect()] == [(2023, 1, 4), (2023, 2, 2)]
